@@ -56,3 +56,25 @@ def is_published(spark: SparkSession, folder: str) -> bool:
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_PUBLISHED"))
     return bool(target.getFileSystem(hconf).exists(target))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(hconf).exists(p))
+
+
+def append_new(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append to a keyed table only the rows whose key it does not hold yet.
+
+    Re-running a job on the same input therefore adds nothing. Returns the
+    rows that were appended.
+    """
+    spark = df.sparkSession
+    fresh = df
+    if path_exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*key)
+        fresh = df.join(held, key, "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return fresh
