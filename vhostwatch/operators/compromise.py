@@ -33,7 +33,7 @@ _LISTED_PLUGIN_PATH = rf"{R.PLUGINS_SEGMENT}({_SLUG_ALTERNATION})(/|$)"
 _CONFIG_SUFFIX = "/wp-config.php"
 
 
-def file_facts(files: DataFrame) -> DataFrame:
+def file_facts(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One narrow row per distinct inventory entry, content reduced to flags.
 
     ``c2`` (command host named), ``chain`` and ``loader`` are evaluated on PHP
@@ -55,7 +55,7 @@ def file_facts(files: DataFrame) -> DataFrame:
         F.when(php & in_module & (F.col("kind") == "file"),
                F.filter(sig_hits, lambda s: s.isNotNull())).alias("sigs"),
     )
-    return unique_by_key(facts, "server", "path")
+    return unique_by_key(facts, "server", "path") if deduplicate else facts
 
 
 def discover_sites(facts: DataFrame) -> DataFrame:

@@ -38,9 +38,12 @@ def sites_from_targets(targets: DataFrame) -> DataFrame:
     """Audit sites: targets with one trailing '/' removed, one row per site.
 
     ``reachable`` is true when any copy says true, false when one says false
-    and none true, and null when unknown.
+    and none true, and null when unknown. ``extra_paths`` is the smallest
+    non-null list among the copies (copies normally agree).
     """
     return (targets
-            .select(C.strip_one_trailing_slash("target").alias("target"), "reachable")
+            .select(C.strip_one_trailing_slash("target").alias("target"), "reachable",
+                    "extra_paths")
             .groupBy("target")
-            .agg(F.bool_or("reachable").alias("reachable")))
+            .agg(F.bool_or("reachable").alias("reachable"),
+                 F.min("extra_paths").alias("extra_paths")))
