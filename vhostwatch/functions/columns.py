@@ -96,5 +96,5 @@ def setting_status(c) -> Column:
 def header_lines(c) -> Column:
     """Raw header text split at LF, one CR before each LF removed, blanks dropped."""
     lines = F.split(col_or(c), "\n")
-    return F.filter(F.transform(lines, lambda s: F.regexp_replace(s, "\r$", "")),
+    return F.filter(F.transform(lines, lambda s: F.regexp_replace(s, "\r\\z", "")),
                     lambda s: s != "")

@@ -84,7 +84,7 @@ def probe_plan(sites: DataFrame) -> DataFrame:
 # --- header lines ----------------------------------------------------------
 
 def _blank_trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def header_name(line: Column) -> Column:
@@ -96,7 +96,7 @@ def header_name(line: Column) -> Column:
 def header_value(line: Column) -> Column:
     """Text after the first ':', trimmed of blanks; null without ':'."""
     return F.when(F.contains(line, F.lit(":")),
-                  _blank_trim(F.regexp_extract(line, r"(?s)^[^:]*:(.*)$", 1)))
+                  _blank_trim(F.regexp_extract(line, r"(?s)^[^:]*:(.*)\z", 1)))
 
 
 def _starts(line: Column, name: str) -> Column:
@@ -162,7 +162,7 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     feats = captures.select(
         "target", "method", "path", lines.alias("lines"))
     if rules.client_side and with_body:
-        trimmed_len = F.length(F.regexp_replace(body, r"[\r\n]+$", ""))
+        trimmed_len = F.length(F.regexp_replace(body, r"[\r\n]+\z", ""))
         srcs = F.regexp_extract_all(body, F.lit(R.SCRIPT_SRC), 1)
         feats = captures.select(
             "target", "method", "path", lines.alias("lines"),
@@ -216,7 +216,7 @@ def _cookie_lines(lines: Column, rules: RuleSet) -> Column:
 
 def cookie_name(line: Column) -> Column:
     """Cookie name: after the header name and ':' up to the first '=', trimmed."""
-    rest = F.regexp_extract(line, r"(?s)^[^:]*:(.*)$", 1)
+    rest = F.regexp_extract(line, r"(?s)^[^:]*:(.*)\z", 1)
     return _blank_trim(F.substring_index(rest, "=", 1))
 
 

@@ -41,7 +41,7 @@ WITH c AS (SELECT DISTINCT target, method, path, raw_headers FROM http_captures)
 l AS (
     SELECT target, method, path,
            list_filter(string_split(coalesce(raw_headers, ''), chr(10)),
-                       x -> starts_with(x, 'HTTP/')) AS st
+                       lambda x: starts_with(x, 'HTTP/')) AS st
     FROM c
 )
 SELECT target, method, path, CAST(len(st) AS INTEGER) AS hops,
