@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
-from vhostwatch.sources.tables import unique_by_key
+from vhostwatch.sources.tables import spread_small_scan, unique_by_key
 
 INDICATOR_COLUMNS = ["server", "site_dir", "indicator", "slug", "path", "detail"]
 
@@ -46,6 +46,8 @@ def file_facts(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     config = path.endswith(_CONFIG_SUFFIX)
     in_module = F.contains(path, F.lit(f"/{R.MODULE_DIR}/"))
     sig_hits = F.array(*[F.when(C.rlike(content, "(?d)" + s), F.lit(s)) for s in R.SIGNATURES])
+    if not files.isStreaming:
+        files = spread_small_scan(files)
     facts = files.select(
         "server", "path", "kind", "size_bytes", "mtime",
         (php & C.contains(content, R.C2_DOMAIN)).alias("c2"),

@@ -6,9 +6,10 @@ Plan shape:
 * ``capture_features`` reduces each capture at the scan: header text becomes
   an array of lines and the body becomes a few flags, the first script
   sources and the first cookie writes. Bodies never reach a shuffle.
-* Captures are hash-partitioned by ``target`` once. Repeats are dropped, the
-  probe plan is joined and the per-site rules are aggregated on that same
-  partitioning, so the audit costs one shuffle of narrow rows per input.
+* The probe plan is generated per site row (no shuffle) and joined to the
+  narrow capture features; the per-site rules are one aggregation keyed by
+  ``target``. Repeated captures need no shuffle of their own, because every
+  per-site aggregate ignores repeats.
 * Every rule is evaluated in one pass: each planned request yields an array
   of findings, the per-site rules are added in the grouped step, and a single
   ``explode`` produces the findings table.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
-from vhostwatch.sources.tables import sites_from_targets
+from vhostwatch.sources.tables import sites_from_targets, spread_small_scan
 
 FINDING_COLUMNS = ["target", "rule", "method", "path", "ordinal", "severity", "detail"]
 
@@ -59,26 +60,42 @@ WINDOWS = RuleSet("windows", False, False, R.WINDOWS_SERVER_LEAK, True, False,
 
 # --- probe plan ------------------------------------------------------------
 
+def _requests(distinct_gets: bool) -> Column:
+    """Array of planned requests of one site (columns ``target``, ``extra_paths``).
+
+    HEAD on each default path, GET on every entry of the path list (defaults
+    then extra paths; with ``distinct_gets`` only the first entry of each
+    distinct path), and the one POST. Built per row, so the plan needs no
+    shuffle and the sites table is read once.
+    """
+    n = len(R.DEFAULT_PATHS)
+    defaults = F.array(*[F.lit(p) for p in R.DEFAULT_PATHS])
+    paths = F.concat(defaults, F.coalesce(F.col("extra_paths"), F.array().cast("array<string>")))
+
+    def request(method, index, path):
+        category = (F.when(index >= n, "extra").when(path.isin(*R.PUBLIC_PATHS), "public")
+                    .otherwise("sensitive"))
+        return F.struct(F.lit(method).alias("method"), index.cast("int").alias("path_index"),
+                        path.alias("path"), category.alias("category"))
+
+    heads = F.transform(defaults, lambda p, i: request("HEAD", i, p))
+    if distinct_gets:
+        gets = F.transform(F.array_distinct(paths),
+                           lambda p: request("GET", F.array_position(paths, p) - 1, p))
+    else:
+        gets = F.transform(paths, lambda p, i: request("GET", i, p))
+    post = F.array(F.struct(F.lit("POST").alias("method"),
+                            F.lit(R.DEFAULT_PATHS.index(R.POST_PATH)).cast("int").alias("path_index"),
+                            F.lit(R.POST_PATH).alias("path"), F.lit("post").alias("category")))
+    return F.concat(heads, gets, post)
+
+
 def probe_plan(sites: DataFrame) -> DataFrame:
     """Ordered requests per site: HEAD on each default path, GET on every path
     of the list (defaults then extra paths, repeats kept), one POST.
     """
-    defaults = F.array(*[F.lit(p) for p in R.DEFAULT_PATHS])
-    paths = F.concat(defaults, F.coalesce(F.col("extra_paths"), F.array().cast("array<string>")))
-    listed = sites.select("target", F.posexplode(paths).alias("path_index", "path"))
-    n = len(R.DEFAULT_PATHS)
-    category = (F.when(F.col("path_index") >= n, "extra")
-                .when(F.col("path").isin(*R.PUBLIC_PATHS), "public")
-                .otherwise("sensitive"))
-    listed = listed.withColumn("category", category)
-    head = listed.filter(F.col("path_index") < n).withColumn("method", F.lit("HEAD"))
-    get = listed.withColumn("method", F.lit("GET"))
-    post = sites.select("target", F.lit(R.DEFAULT_PATHS.index(R.POST_PATH)).alias("path_index"),
-                        F.lit(R.POST_PATH).alias("path"), F.lit("post").alias("category"),
-                        F.lit("POST").alias("method"))
-    cols = ["target", "method", F.col("path_index").cast("int").alias("path_index"), "path",
-            "category"]
-    return head.select(*cols).unionByName(get.select(*cols)).unionByName(post.select(*cols))
+    return sites.select("target", F.explode(_requests(False)).alias("r")).select(
+        "target", "r.method", "r.path_index", "r.path", "r.category")
 
 
 # --- header lines ----------------------------------------------------------
@@ -159,22 +176,35 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     """
     body = F.col("body")
     lines = C.header_lines(F.coalesce(F.col("raw_headers"), F.lit("")))
+    if with_body and rules.client_side and not captures.isStreaming:
+        captures = spread_small_scan(captures)
     feats = captures.select(
         "target", "method", "path", lines.alias("lines"))
     if rules.client_side and with_body:
-        trimmed_len = F.length(F.regexp_replace(body, r"[\r\n]+\z", ""))
-        srcs = F.regexp_extract_all(body, F.lit(R.SCRIPT_SRC), 1)
+        # Body rules only look at eligible GET pages; every other body is
+        # replaced by null before any regular expression runs. Cheap literal
+        # tests guard the costlier patterns.
+        trimmed_len = F.length(F.rtrim(body, F.lit("\r\n")))
+        eligible = (F.col("method") == "GET") & F.coalesce(trimmed_len >= R.MIN_PAGE_CHARS,
+                                                           F.lit(False))
+        page = F.when(eligible, body)
+        sbjs = C.rlike(page, R.SBJS)
+        want_srcs = sbjs | C.rlike(page, "(?i)" + R.WPF_SCRIPT)
+        srcs = F.when(want_srcs, F.regexp_extract_all(page, F.lit(R.SCRIPT_SRC), 1))
+        wpf_body = F.when(C.rlike(page, "(?i)" + R.WPF_COOKIE),
+                          C.rlike(page, r"(?imd)^(?!.*(?:src=|/\*|<!--)).*" + R.WPF_COOKIE))
         feats = captures.select(
             "target", "method", "path", lines.alias("lines"),
-            F.coalesce(trimmed_len >= R.MIN_PAGE_CHARS, F.lit(False)).alias("eligible"),
-            F.slice(F.regexp_extract_all(body, F.lit(R.JS_WRITE), 0), 1, R.MAX_JS_WRITES)
+            eligible.alias("eligible"),
+            F.slice(F.regexp_extract_all(page, F.lit(R.JS_WRITE), 0), 1, R.MAX_JS_WRITES)
             .alias("js_writes"),
-            C.rlike(body, R.SBJS).alias("sbjs"),
-            F.try_element_at(F.filter(srcs, lambda s: s.rlike(R.SBJS)), F.lit(1)).alias("sb_src"),
-            C.rlike(body, R.SBJS_SECURE).alias("sb_body_secure"),
+            sbjs.alias("sbjs"),
+            F.when(sbjs, F.try_element_at(F.filter(srcs, lambda s: s.rlike(R.SBJS)), F.lit(1)))
+            .alias("sb_src"),
+            (sbjs & C.rlike(page, R.SBJS_SECURE)).alias("sb_body_secure"),
             F.coalesce(F.exists(srcs, lambda s: F.contains(F.lower(s), F.lit(R.WPF_SCRIPT))),
                        F.lit(False)).alias("wpf_script"),
-            C.rlike(body, r"(?imd)^(?!.*(?:src=|/\*|<!--)).*" + R.WPF_COOKIE).alias("wpf_body"),
+            F.coalesce(wpf_body, F.lit(False)).alias("wpf_body"),
         )
     return feats
 
@@ -363,13 +393,13 @@ def is_cookie_request(rules: RuleSet) -> Column:
 
 
 def planned_requests(sites: DataFrame, features: DataFrame) -> DataFrame:
-    """Planned requests of audited sites joined to their (deduplicated) captures.
+    """Planned requests of audited sites joined to their captures.
 
-    GET requests are kept once per distinct path, at its first position.
+    GET requests are kept once per distinct path, at its first position. A
+    capture listed twice joins twice; callers aggregate duplicate-insensitively.
     """
-    plan = probe_plan(sites)
-    plan = (plan.groupBy("target", "method", "path")
-            .agg(F.min("path_index").alias("path_index")))
+    plan = sites.select("target", F.explode(_requests(True)).alias("r")).select(
+        "target", "r.method", "r.path_index", "r.path", "r.category")
     return plan.join(features, ["target", "method", "path"], "left") \
         .withColumn("lines", F.coalesce(F.col("lines"), F.array().cast("array<string>")))
 
@@ -378,15 +408,19 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
                    rules: RuleSet = LINUX) -> DataFrame:
     """The findings table of the audit for every reachable site.
 
-    Shuffles: captures once on (target, method, path) to drop repeats (the
-    plan join reuses it), then the narrow per-request rows once on target.
+    Repeated captures are not removed with a shuffle of their own: a repeat
+    yields an identical array of findings, and the per-site step collects
+    those arrays as a set, while its other aggregates ignore repeats anyway.
+    Shuffles: the narrow capture features once for the plan join (or none
+    when the runtime size allows a broadcast), and the per-request rows once
+    on ``target``.
     """
     spark = targets.sparkSession
     sites = sites_from_targets(targets).filter(F.col("reachable"))
-    feats = capture_features(captures, rules).dropDuplicates(["target", "method", "path"])
+    feats = capture_features(captures, rules)
     rows = planned_requests(sites, feats).withColumn("_f", request_findings(rules))
 
-    aggs = [F.flatten(F.collect_list("_f")).alias("_req"),
+    aggs = [F.flatten(F.collect_set("_f")).alias("_req"),
             F.bool_or(is_cookie_request(rules) & (F.col("method") == "GET")
                       & (F.size(_cookie_lines(F.col("lines"), rules)) > 0)).alias("_get_cookie")]
     if rules.client_side:
@@ -418,9 +452,11 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
         resolved = (F.when(url.startswith("//"), F.concat(F.lit("https:"), url))
                     .when(url.startswith("/"), F.concat(F.col("target"), url))
                     .otherwise(url))
-        per_site = per_site.withColumn("sb_url", resolved).join(
-            F.broadcast(script_flags(scripts)) if scripts is not None else
-            spark.createDataFrame([], "sb_url string, script_secure boolean"), "sb_url", "left")
+        flags = script_flags(scripts) if scripts is not None else \
+            spark.createDataFrame([], "sb_url string, script_secure boolean")
+        # Scripts grow with the fleet: the join strategy is left to the
+        # runtime size (adaptive execution broadcasts only a small side).
+        per_site = per_site.withColumn("sb_url", resolved).join(flags, "sb_url", "left")
         secure = F.col("_sb.sb_body_secure") | F.coalesce(F.col("script_secure"), F.lit(False))
         site_rows.append(F.when(F.col("_sb").isNotNull(), F.array(_finding(
             "sourcebuster", "GET", F.col("_sb.path"), 0, F.when(secure, "PASS").otherwise("FAIL"),
