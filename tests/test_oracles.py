@@ -19,6 +19,8 @@ def _sql(name):
         return f.read()
 
 
+VERDICT = ["server", "site_dir", "has_plugin", "has_backdoor", "is_compromised", "status"]
+
 CASES = [
     ("compromise_indicators", lambda s, d: CJ._indicators(s, d), _sql("compromise_indicators.sql"),
      ["server", "site_dir", "indicator", "slug", "path", "detail"]),
@@ -38,6 +40,38 @@ CASES = [
      ["target", "method", "path_index", "path", "category"]),
     ("capture_final_status", HJ.capture_final_status, HJ.CAPTURE_FINAL_STATUS_SQL,
      ["target", "method", "path", "hops", "final_status", "redirected"]),
+    ("discover_sites", CJ.discover_sites, CJ.DISCOVER_SITES_SQL, ["server", "site_dir"]),
+    ("site_verdicts", CJ.site_verdicts, CJ.site_verdicts_sql(), VERDICT),
+    ("compromise_fleet_summary", CJ.compromise_fleet_summary, CJ.compromise_fleet_summary_sql(),
+     ["server", "sites_scanned", "with_plugin", "with_backdoor", "compromised", "headline"]),
+    ("signature_prevalence", CJ.signature_prevalence, CJ.signature_prevalence_sql(),
+     ["signature", "files", "sites"]),
+    ("wp_config_size_outliers", CJ.wp_config_size_outliers, CJ.wp_config_size_outliers_sql(),
+     ["server", "site_dir", "size_bytes", "baseline", "score", "outlier"]),
+    ("current_settings", MJ.current_settings, MJ.CURRENT_SETTINGS_SQL,
+     ["server", "domain", "dom_id", "raw_value", "status"]),
+    ("unmonitored_watchlist", MJ.unmonitored_watchlist, MJ.UNMONITORED_WATCHLIST_SQL,
+     ["server", "domain", "polls", "in_panel"]),
+    ("setting_outage_durations", MJ.setting_outage_durations, MJ.SETTING_OUTAGE_DURATIONS_SQL,
+     ["server", "domain", "alert_seq", "alert_at", "resolved_at", "duration_seconds"]),
+    ("open_setting_outages", MJ.open_setting_outages, MJ.OPEN_SETTING_OUTAGES_SQL,
+     ["server", "domain", "since", "last_seen"]),
+    ("alert_outbox", MJ.alert_outbox, MJ.ALERT_OUTBOX_SQL,
+     ["server", "domain", "observed_at", "seq", "alert_type", "recipient", "sender", "subject",
+      "body"]),
+    ("observation_load", MJ.observation_load, MJ.OBSERVATION_LOAD_SQL,
+     ["server", "domain", "observed_at", "seq", "raw_value", "status", "valid"]),
+    ("retention_what_if", RJ.retention_what_if, RJ.RETENTION_WHAT_IF_SQL,
+     ["server", "days", "expired_files", "expired_bytes"]),
+    ("expired_backup_bytes_by_site", RJ.expired_backup_bytes_by_site,
+     RJ.EXPIRED_BACKUP_BYTES_BY_SITE_SQL, ["server", "vhost", "files", "bytes", "oldest"]),
+    ("retention_unreadable_files", RJ.retention_unreadable_files,
+     RJ.RETENTION_UNREADABLE_FILES_SQL, ["server", "path", "size_bytes"]),
+    ("user_databases", DJ.user_databases, DJ.USER_DATABASES_SQL, ["server", "db_name"]),
+    ("user_databases_windows", DJ.user_databases_windows, DJ.USER_DATABASES_WINDOWS_SQL,
+     ["server", "db_name"]),
+    ("databases_without_backup", DJ.databases_without_backup, DJ.DATABASES_WITHOUT_BACKUP_SQL,
+     ["server", "db_name"]),
 ]
 
 

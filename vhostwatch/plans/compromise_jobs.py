@@ -144,3 +144,84 @@ def file_inventory_load(spark: SparkSession, data_dir: str,
     write_table(bad, f"{folder}/files_quarantine")
     publish(spark, folder, {"tables": ["files", "files_quarantine"]})
     return files
+
+
+def _indicator_sql() -> str:
+    import os
+    with open(os.path.join(os.path.dirname(__file__), "compromise_indicators.sql"),
+              encoding="utf-8") as f:
+        return f.read()
+
+
+# Reference SQL (DuckDB) built on the indicator query, used by the tests.
+_SITES_SQL = r"""
+SELECT DISTINCT server, left(path, length(path) - 14) AS site_dir
+FROM (SELECT DISTINCT server, path FROM file_inventory)
+WHERE starts_with(path, '/var/www/vhosts/') AND ends_with(path, '/wp-config.php')
+  AND NOT regexp_matches(path, '/(wp-admin|wp-includes|\.cache|cache|backup[^/]*)/')
+"""
+DISCOVER_SITES_SQL = _SITES_SQL
+
+
+def site_verdicts_sql() -> str:
+    return f"""
+WITH sites AS ({_SITES_SQL}), ind AS ({_indicator_sql()}),
+flags AS (
+    SELECT server, site_dir,
+           bool_or(indicator = 'affected_plugin') AS has_plugin,
+           bool_or(indicator = 'backdoor_module') AS has_backdoor,
+           bool_or(indicator IN ('dropper', 'config_size', 'config_c2', 'config_chain',
+                                 'config_loader', 'c2_reference')) AS is_compromised
+    FROM ind GROUP BY server, site_dir
+)
+SELECT s.server, s.site_dir, coalesce(has_plugin, false) AS has_plugin,
+       coalesce(has_backdoor, false) AS has_backdoor,
+       coalesce(is_compromised, false) AS is_compromised,
+       CASE WHEN coalesce(is_compromised, false) THEN 'ACTIVELY COMPROMISED'
+            WHEN coalesce(has_backdoor, false) THEN 'BACKDOOR PRESENT'
+            WHEN coalesce(has_plugin, false) THEN 'AFFECTED PLUGIN DETECTED'
+            ELSE 'CLEAN' END AS status
+FROM sites s LEFT JOIN flags f USING (server, site_dir)
+"""
+
+
+def compromise_fleet_summary_sql() -> str:
+    return f"""
+SELECT server, count(*) AS sites_scanned, count(*) FILTER (WHERE has_plugin) AS with_plugin,
+       count(*) FILTER (WHERE has_backdoor) AS with_backdoor,
+       count(*) FILTER (WHERE is_compromised) AS compromised,
+       CASE WHEN count(*) FILTER (WHERE is_compromised) > 0 THEN 'CRITICAL'
+            WHEN count(*) FILTER (WHERE has_backdoor) > 0 THEN 'WARNING'
+            WHEN count(*) FILTER (WHERE has_plugin) > 0 THEN 'INFO' ELSE 'CLEAN' END AS headline
+FROM ({site_verdicts_sql()}) v GROUP BY server
+"""
+
+
+def signature_prevalence_sql() -> str:
+    return f"""
+WITH sigs AS (SELECT unnest(['fetch_ver_info', 'version_info_clean', 'wpos_analytics_anl',
+                             'Plugin Wpos Analytics Data Starts',
+                             'analytics.essentialplugin.com']) AS signature),
+hits AS (SELECT * FROM ({_indicator_sql()}) i WHERE indicator = 'signature')
+SELECT g.signature,
+       (SELECT count(DISTINCT (server, path)) FROM hits WHERE detail = g.signature) AS files,
+       (SELECT count(DISTINCT (server, site_dir)) FROM hits WHERE detail = g.signature) AS sites
+FROM sigs g
+"""
+
+
+def wp_config_size_outliers_sql() -> str:
+    return f"""
+WITH sites AS ({_SITES_SQL}),
+cfg AS (
+    SELECT s.server, s.site_dir, f.size_bytes
+    FROM sites s JOIN (SELECT DISTINCT server, path, size_bytes FROM file_inventory) f
+      ON f.server = s.server AND f.path = s.site_dir || '/wp-config.php'
+), m AS (SELECT server, median(size_bytes) AS baseline FROM cfg GROUP BY server),
+d AS (SELECT c.*, m.baseline, abs(c.size_bytes - m.baseline) AS dev FROM cfg c JOIN m USING (server)),
+mad AS (SELECT server, median(dev) AS mad FROM d GROUP BY server)
+SELECT d.server, d.site_dir, d.size_bytes, CAST(d.baseline AS DOUBLE) AS baseline,
+       (d.size_bytes - d.baseline) / greatest(mad.mad, 1.0) AS score,
+       (d.size_bytes - d.baseline) / greatest(mad.mad, 1.0) > 5 AND d.size_bytes > 8000 AS outlier
+FROM d JOIN mad USING (server)
+"""

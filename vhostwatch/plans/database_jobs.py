@@ -106,3 +106,23 @@ def databases_without_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server: user databases, with and without a dump, and orphan dumps."""
     return DB.backup_coverage(_catalog(spark, data_dir), _backups(spark, data_dir))
+
+
+USER_DATABASES_SQL = """
+SELECT DISTINCT server, db_name FROM db_catalog
+WHERE db_name <> ''
+  AND NOT regexp_matches(db_name,
+      '^Database|information_schema|performance_schema|phpmyadmin|^mysql$|^sys$')
+"""
+
+USER_DATABASES_WINDOWS_SQL = """
+SELECT DISTINCT server, db_name FROM db_catalog
+WHERE db_name <> '' AND lower(db_name) NOT IN
+    ('information_schema', 'performance_schema', 'phpmyadmin', 'mysql', 'sys')
+"""
+
+DATABASES_WITHOUT_BACKUP_SQL = f"""
+SELECT u.server, u.db_name FROM ({USER_DATABASES_SQL}) u
+WHERE NOT EXISTS (SELECT 1 FROM db_backups b
+                  WHERE b.server = u.server AND b.file_name = u.db_name || '.sql')
+"""

@@ -175,3 +175,79 @@ def daily_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not steps:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*steps)
+
+
+# Reference SQL (DuckDB) for the derived monitor queries, used by the tests.
+_NORMALISE = r"""CASE lower(regexp_replace({v}, '^[ \t]+', ''))
+                     WHEN 'true' THEN 'enabled' WHEN 'false' THEN 'disabled' END"""
+
+CURRENT_SETTINGS_SQL = f"""
+WITH w AS (SELECT DISTINCT server, domain FROM watchlist),
+d AS (SELECT DISTINCT server, name, id FROM domains),
+h AS (SELECT DISTINCT server, dom_id, asp_dot_net FROM hosting)
+SELECT w.server, w.domain, d.id AS dom_id, h.asp_dot_net AS raw_value,
+       {_NORMALISE.format(v="h.asp_dot_net")} AS status
+FROM w LEFT JOIN d ON d.server = w.server AND d.name = w.domain
+LEFT JOIN h ON h.server = w.server AND h.dom_id = d.id
+"""
+
+UNMONITORED_WATCHLIST_SQL = f"""
+WITH w AS (SELECT DISTINCT server, domain FROM watchlist),
+o AS (SELECT DISTINCT * FROM observations)
+SELECT w.server, w.domain,
+       (SELECT count(*) FROM o WHERE o.server = w.server AND o.domain = w.domain) AS polls,
+       EXISTS (SELECT 1 FROM domains d WHERE d.server = w.server AND d.name = w.domain) AS in_panel
+FROM w
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.server = w.server AND o.domain = w.domain
+                  AND {_NORMALISE.format(v="o.raw_value")} IS NOT NULL)
+"""
+
+SETTING_OUTAGE_DURATIONS_SQL = f"""
+WITH t AS ({SETTING_TRANSITIONS_SQL}),
+n AS (SELECT *, lead(observed_at) OVER (PARTITION BY server, domain ORDER BY observed_at, seq)
+                AS next_at FROM t)
+SELECT server, domain, seq AS alert_seq, observed_at AS alert_at, next_at AS resolved_at,
+       CAST(floor(date_diff('microsecond', observed_at, next_at) / 1e6) AS BIGINT)
+           AS duration_seconds
+FROM n WHERE alert_type = 'ALERT'
+"""
+
+OPEN_SETTING_OUTAGES_SQL = f"""
+WITH p AS (
+    SELECT server, domain, observed_at, seq, {_NORMALISE.format(v="raw_value")} AS status
+    FROM (SELECT DISTINCT * FROM observations)
+), v AS (SELECT * FROM p WHERE status IS NOT NULL),
+last AS (SELECT server, domain, arg_max(status, (observed_at, seq)) AS status,
+                max(observed_at) AS last_seen FROM v GROUP BY server, domain),
+t AS ({SETTING_TRANSITIONS_SQL})
+SELECT l.server, l.domain,
+       (SELECT max(observed_at) FROM t WHERE t.server = l.server AND t.domain = l.domain
+          AND t.alert_type = 'ALERT') AS since,
+       l.last_seen
+FROM last l WHERE l.status = 'disabled'
+"""
+
+ALERT_OUTBOX_SQL = f"""
+WITH t AS ({SETTING_TRANSITIONS_SQL}),
+w AS (SELECT DISTINCT ON (server, domain) * FROM watchlist)
+SELECT t.server, t.domain, t.observed_at, t.seq, t.alert_type, w.recipient,
+       coalesce(w.sender, 'aspnet-monitor@' || t.domain) AS sender,
+       CASE WHEN t.alert_type = 'ALERT'
+            THEN 'ALERT: ASP.NET disabled on ' || t.domain || ' [' || t.server || ']'
+            ELSE 'RESOLVED: ASP.NET re-enabled on ' || t.domain || ' [' || t.server || ']' END
+           AS subject,
+       CASE WHEN t.alert_type = 'ALERT'
+            THEN 'ASP.NET support was found disabled for ' || t.domain || ' on server '
+                 || t.server || ' at ' || strftime(t.observed_at, '%Y-%m-%d %H:%M:%S') || ' UTC.'
+            ELSE 'ASP.NET support is enabled again for ' || t.domain || ' on server '
+                 || t.server || ' since ' || strftime(t.observed_at, '%Y-%m-%d %H:%M:%S')
+                 || ' UTC.' END AS body
+FROM t JOIN w ON w.server = t.server AND w.domain = t.domain
+"""
+
+OBSERVATION_LOAD_SQL = f"""
+SELECT server, domain, observed_at, seq, raw_value,
+       {_NORMALISE.format(v="raw_value")} AS status,
+       {_NORMALISE.format(v="raw_value")} IS NOT NULL AS valid
+FROM (SELECT DISTINCT * FROM observations)
+"""

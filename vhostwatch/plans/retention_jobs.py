@@ -84,3 +84,33 @@ def expired_backup_bytes_by_site(spark: SparkSession, data_dir: str,
 def retention_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backup files with unknown modification time, as errors."""
     return RT.unreadable_backups(_files(spark, data_dir))
+
+
+RETENTION_WHAT_IF_SQL = """
+WITH f AS (SELECT DISTINCT server, path, kind, size_bytes, mtime FROM file_inventory),
+b AS (SELECT * FROM f WHERE kind = 'file'
+      AND regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups/')
+      AND mtime IS NOT NULL),
+s AS (SELECT DISTINCT server FROM f),
+d AS (SELECT unnest([30, 90, 180, 365, 730]) AS days)
+SELECT s.server, CAST(d.days AS INTEGER) AS days,
+       (SELECT count(*) FROM b WHERE b.server = s.server
+          AND b.mtime <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - (d.days + 1) * INTERVAL 1 DAY)
+           AS expired_files,
+       (SELECT coalesce(sum(size_bytes), 0) FROM b WHERE b.server = s.server
+          AND b.mtime <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - (d.days + 1) * INTERVAL 1 DAY)
+           AS expired_bytes
+FROM s CROSS JOIN d
+"""
+
+EXPIRED_BACKUP_BYTES_BY_SITE_SQL = f"""
+SELECT server, regexp_extract(path, '^/var/www/vhosts/([^/]+)/', 1) AS vhost,
+       count(*) AS files, sum(size_bytes) AS bytes, min(mtime) AS oldest
+FROM ({BACKUP_RETENTION_PLAN_SQL}) p GROUP BY 1, 2
+"""
+
+RETENTION_UNREADABLE_FILES_SQL = """
+SELECT DISTINCT server, path, size_bytes FROM file_inventory
+WHERE kind = 'file' AND regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups/')
+  AND mtime IS NULL
+"""
