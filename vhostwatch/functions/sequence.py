@@ -31,9 +31,12 @@ def chunked_lag(df: DataFrame, keys: list[str], bucket: str, order: list[str],
         "*",
         *[F.lag(v).over(w_in).alias(f"_lag_{v}") for v in values],
         (F.row_number().over(w_in) == 1).alias("_first"),
-        F.lead(F.lit(1)).over(w_in).isNull().alias("_last"),
     )
-    last_rows = tagged.filter("_last").select(*keys, bucket, *values)
+    # Last row of each (key, bucket): an aggregate with a map-side partial
+    # step, so the large input is sorted once (for the window above) only.
+    last = F.max_by(F.struct(*values), F.struct(*order))
+    last_rows = df.groupBy(*keys, bucket).agg(last.alias("_last")).select(
+        *keys, bucket, *[F.col(f"_last.{v}").alias(v) for v in values])
     if seed is not None:
         lowest = F.lit(-(1 << 62)).cast("long")
         last_rows = last_rows.unionByName(seed.select(*keys, lowest.alias(bucket), *values))

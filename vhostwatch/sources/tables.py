@@ -26,12 +26,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def unique_by_key(df: DataFrame, *key: str) -> DataFrame:
     """Drop exact repeats of rows that are copies whenever their key is equal.
 
-    The inputs promise that rows sharing these key columns are copies, so
-    de-duplicating on the key equals a full-row distinct while shuffling and
-    comparing only the key. Callers project wide text columns away (or reduce
-    them to flags) before calling this, so bodies never cross a shuffle twice.
+    The inputs promise that rows sharing these key columns are copies, so a
+    full-row ``distinct`` keeps exactly one row per key. Callers project wide
+    text away (or reduce it to flags) first, so the rows are narrow; a
+    ``distinct`` over them plans as a hash aggregate with a map-side partial
+    step, where keeping non-key columns with ``dropDuplicates`` would need a
+    sort-based aggregate. Rows holding map columns (not comparable) fall back
+    to ``dropDuplicates`` on the key.
     """
-    return df.dropDuplicates(list(key))
+    from pyspark.sql.types import MapType
+    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def sites_from_targets(targets: DataFrame) -> DataFrame:
