@@ -11,6 +11,7 @@ from vhostwatch.plans import http_jobs as HJ
 from vhostwatch.plans import monitor_jobs as MJ
 from vhostwatch.plans import retention_jobs as RJ
 from vhostwatch.plans import compromise_jobs as CJ
+from vhostwatch.plans import fleet_jobs as FJ
 
 
 def _sql(name):
@@ -72,6 +73,20 @@ CASES = [
      ["server", "db_name"]),
     ("databases_without_backup", DJ.databases_without_backup, DJ.DATABASES_WITHOUT_BACKUP_SQL,
      ["server", "db_name"]),
+    ("assign_files_to_sites", CJ.assign_files_to_sites, CJ.ASSIGN_FILES_TO_SITES_SQL,
+     ["server", "site_dir", "path", "rel_path", "kind"]),
+    ("affected_plugin_prevalence", CJ.affected_plugin_prevalence,
+     CJ.affected_plugin_prevalence_sql(), ["slug", "sites", "with_module", "compromised"]),
+    ("audit_coverage_gaps", FJ.audit_coverage_gaps, FJ.audit_coverage_gaps_sql(),
+     ["server", "site_dir", "host"]),
+    ("fleet_risk_by_server", FJ.fleet_risk_by_server, FJ.fleet_risk_by_server_sql(),
+     ["server", "sites", "compromised", "expired_files", "expired_bytes", "orphans",
+      "open_outages"]),
+    ("advance_setting_state", MJ.advance_setting_state, MJ.ADVANCE_SETTING_STATE_SQL,
+     ["server", "domain", "status", "observed_at", "seq"]),
+    ("aspnet_setting_monitor", MJ.aspnet_setting_monitor, MJ.ASPNET_SETTING_MONITOR_SQL,
+     ["server", "domain", "observed_at", "seq", "alert_type", "recipient", "sender", "subject",
+      "body"]),
 ]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vhostwatch.functions import rules as R
 from vhostwatch.operators import compromise as M
 from vhostwatch.sinks import report as rep
 from vhostwatch.sinks.tables import publish, run_dir, write_table
@@ -225,3 +226,26 @@ SELECT d.server, d.site_dir, d.size_bytes, CAST(d.baseline AS DOUBLE) AS baselin
        (d.size_bytes - d.baseline) / greatest(mad.mad, 1.0) > 5 AND d.size_bytes > 8000 AS outlier
 FROM d JOIN mad USING (server)
 """
+
+
+ASSIGN_FILES_TO_SITES_SQL = f"""
+WITH sites AS ({_SITES_SQL}), f AS (SELECT DISTINCT server, path, kind FROM file_inventory)
+SELECT s.server, s.site_dir, f.path, substr(f.path, length(s.site_dir) + 2) AS rel_path, f.kind
+FROM sites s JOIN f ON f.server = s.server AND starts_with(f.path, s.site_dir || '/')
+"""
+
+
+def affected_plugin_prevalence_sql() -> str:
+    return f"""
+WITH ind AS ({_indicator_sql()}), v AS ({site_verdicts_sql()}),
+slugs AS (SELECT unnest([{", ".join("'" + x + "'" for x in R.SLUGS)}]) AS slug)
+SELECT g.slug,
+       (SELECT count(DISTINCT (server, site_dir)) FROM ind
+          WHERE ind.slug = g.slug AND indicator = 'affected_plugin') AS sites,
+       (SELECT count(DISTINCT (server, site_dir)) FROM ind
+          WHERE ind.slug = g.slug AND indicator = 'backdoor_module') AS with_module,
+       (SELECT count(DISTINCT (i.server, i.site_dir)) FROM ind i JOIN v USING (server, site_dir)
+          WHERE i.slug = g.slug AND i.indicator = 'affected_plugin' AND v.is_compromised)
+           AS compromised
+FROM slugs g
+"""

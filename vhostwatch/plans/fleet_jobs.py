@@ -86,3 +86,33 @@ def fleet_risk_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in
           ("sites", "compromised", "expired_files", "expired_bytes", "orphans", "open_outages")])
     return out
+
+
+def audit_coverage_gaps_sql() -> str:
+    from vhostwatch.plans.compromise_jobs import DISCOVER_SITES_SQL
+    return f"""
+WITH s AS (SELECT server, site_dir, regexp_extract(site_dir, '^/var/www/vhosts/([^/]+)', 1) AS host
+           FROM ({DISCOVER_SITES_SQL})),
+t AS (SELECT DISTINCT lower(regexp_extract(target, '://([^/:]*)', 1)) AS host FROM targets)
+SELECT server, site_dir, host FROM s WHERE host NOT IN (SELECT host FROM t)
+"""
+
+
+def fleet_risk_by_server_sql() -> str:
+    from vhostwatch.plans.compromise_jobs import site_verdicts_sql
+    from vhostwatch.plans.database_jobs import ORPHANED_BACKUPS_SQL
+    from vhostwatch.plans.monitor_jobs import OPEN_SETTING_OUTAGES_SQL
+    from vhostwatch.plans.retention_jobs import BACKUP_RETENTION_PLAN_SQL
+    return f"""
+WITH v AS ({site_verdicts_sql()}), p AS ({BACKUP_RETENTION_PLAN_SQL}),
+o AS ({ORPHANED_BACKUPS_SQL}), u AS ({OPEN_SETTING_OUTAGES_SQL}),
+s AS (SELECT server FROM file_inventory UNION SELECT server FROM db_catalog)
+SELECT s.server,
+       (SELECT count(*) FROM v WHERE v.server = s.server) AS sites,
+       (SELECT count(*) FROM v WHERE v.server = s.server AND v.is_compromised) AS compromised,
+       (SELECT count(*) FROM p WHERE p.server = s.server) AS expired_files,
+       (SELECT coalesce(sum(size_bytes), 0) FROM p WHERE p.server = s.server) AS expired_bytes,
+       (SELECT count(*) FROM o WHERE o.server = s.server) AS orphans,
+       (SELECT count(*) FROM u WHERE u.server = s.server) AS open_outages
+FROM s
+"""

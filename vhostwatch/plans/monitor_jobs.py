@@ -251,3 +251,49 @@ SELECT server, domain, observed_at, seq, raw_value,
        {_NORMALISE.format(v="raw_value")} IS NOT NULL AS valid
 FROM (SELECT DISTINCT * FROM observations)
 """
+
+
+_SEEDED = f"""
+st AS (SELECT DISTINCT server, domain, status, observed_at, seq FROM setting_state),
+p AS (
+    SELECT server, domain, observed_at, seq, {_NORMALISE.format(v="raw_value")} AS status
+    FROM (SELECT DISTINCT * FROM observations)
+),
+later AS (
+    SELECT p.* FROM p LEFT JOIN st USING (server, domain)
+    WHERE p.status IS NOT NULL AND (st.seq IS NULL OR p.observed_at > st.observed_at
+          OR (p.observed_at = st.observed_at AND p.seq > st.seq))
+),
+chain AS (
+    SELECT server, domain, observed_at, seq, status, 0 AS seed FROM later
+    UNION ALL SELECT server, domain, observed_at, seq, status, 1 FROM st
+),
+v AS (
+    SELECT *, lag(status) OVER (PARTITION BY server, domain
+                                ORDER BY seed DESC, observed_at, seq) AS previous
+    FROM chain
+),
+t AS (
+    SELECT server, domain, observed_at, seq, previous, status,
+           CASE WHEN status = 'disabled' AND (previous IS NULL OR previous = 'enabled')
+                THEN 'ALERT' ELSE 'RESOLVED' END AS alert_type
+    FROM v WHERE seed = 0 AND ((status = 'disabled' AND (previous IS NULL OR previous = 'enabled'))
+                               OR (status = 'enabled' AND previous = 'disabled'))
+)"""
+
+
+ADVANCE_SETTING_STATE_SQL = f"""
+WITH {_SEEDED},
+newest AS (SELECT server, domain, arg_max(status, (observed_at, seq)) AS status,
+                  arg_max(observed_at, (observed_at, seq)) AS observed_at,
+                  arg_max(seq, (observed_at, seq)) AS seq
+           FROM later GROUP BY server, domain)
+SELECT coalesce(n.server, st.server) AS server, coalesce(n.domain, st.domain) AS domain,
+       coalesce(n.status, st.status) AS status,
+       CASE WHEN n.seq IS NOT NULL THEN n.observed_at ELSE st.observed_at END AS observed_at,
+       coalesce(n.seq, st.seq) AS seq
+FROM newest n FULL OUTER JOIN st ON n.server = st.server AND n.domain = st.domain
+"""
+
+ASPNET_SETTING_MONITOR_SQL = ALERT_OUTBOX_SQL.replace(
+    f"WITH t AS ({SETTING_TRANSITIONS_SQL}),", f"WITH {_SEEDED},")
