@@ -106,7 +106,7 @@ def audit(data_dir: str) -> list[tuple]:
                 any_cookie = True
             for i, x in enumerate(cl):
                 ok = HTTPONLY.search(x) and SECURE.search(x) and SAMESITE.search(x)
-                out.append((t, "cookie_flags", method, path, i, "PASS" if ok else "FAIL", None))
+                out.append((t, "cookie_flags", method, path, i, "PASS" if ok else "FAIL", x))
         if not any_cookie:
             out.append((t, "no_cookies", None, None, 0, "WARN", None))
 
@@ -171,3 +171,30 @@ def audit(data_dir: str) -> list[tuple]:
         if not (js_any or sb or wpf):
             out.append((t, "no_client_side", None, None, 0, "WARN", None))
     return out
+
+
+def site_reachability(data_dir: str) -> dict:
+    """Normalised target -> True, False or None, as the audit decides it."""
+    targets = pd.read_parquet(f"{data_dir}/targets.parquet")
+    out = {}
+    for r in targets.itertuples(index=False):
+        t = r.target[:-1] if r.target.endswith("/") else r.target
+        v = None if pd.isna(r.reachable) else bool(r.reachable)
+        prev = out.get(t, None)
+        out[t] = True if (prev is True or v is True) else (False if (prev is False or v is False) else None)
+    return out
+
+
+def server_values(data_dir: str) -> dict:
+    """Reachable site -> set of Server values on its HEAD '/' capture."""
+    caps = pd.read_parquet(f"{data_dir}/http_captures.parquet")
+    head = {}
+    for r in caps.itertuples(index=False):
+        if r.method == "HEAD" and r.path == "/":
+            head.setdefault(r.target, r.raw_headers)
+    out = {}
+    for t, reach in site_reachability(data_dir).items():
+        if reach is True:
+            out[t] = {x.split(":", 1)[1].strip(" \t") for x in lines_of(head.get(t))
+                      if name_of(x) == "server"}
+    return out
