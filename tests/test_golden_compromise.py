@@ -144,3 +144,16 @@ def test_containment_is_prefix_exact(spark):
                    M.assign_to_sites(facts, M.discover_sites(facts)).collect())
     assert pairs == [("/var/www/vhosts/a", "/var/www/vhosts/a/wp-config.php", "wp-config.php"),
                      ("/var/www/vhosts/a", "/var/www/vhosts/a/x.php", "x.php")]
+
+
+def test_site_at_vhost_root_pairs_with_everything_below(spark):
+    rows = [("s", "/var/www/vhosts/wp-config.php", "file"),
+            ("s", "/var/www/vhosts/a/x.php", "file"),
+            ("t", "/var/www/vhosts/b/wp-config.php", "file"),
+            ("t", "/var/www/vhosts/b/y.php", "file"),
+            ("t", "/var/www/vhosts/c/z.php", "file")]
+    facts = M.file_facts(inv(spark, rows))
+    pairs = sorted((r.server, r.site_dir, r.rel_path) for r in
+                   M.assign_to_sites(facts, M.discover_sites(facts)).collect())
+    assert pairs == [("s", "/var/www/vhosts", "a/x.php"), ("s", "/var/www/vhosts", "wp-config.php"),
+                     ("t", "/var/www/vhosts/b", "wp-config.php"), ("t", "/var/www/vhosts/b", "y.php")]

@@ -81,10 +81,20 @@ def assign_to_sites(facts: DataFrame, sites: DataFrame) -> DataFrame:
     Adds ``site_dir`` and ``rel_path`` (path relative to the site). The site's
     own directory row is not paired. Only ancestors inside the vhost root can
     be sites, so the others are dropped before the join.
+
+    The vhost root itself is an ancestor of every entry of a server, so as a
+    join key it would send a server's whole inventory to one task. It is kept
+    only for servers that really have a site there, found with a broadcast
+    of at most one row per server.
     """
+    root_sites = (sites.filter(F.col("site_dir") == R.VHOSTS_ROOT)
+                  .select("server", F.lit(True).alias("_root_site")).distinct())
     exploded = (facts
                 .withColumn("site_dir", F.explode(C.ancestors("path")))
-                .filter(F.col("site_dir").startswith(R.VHOSTS_ROOT)))
+                .filter(F.col("site_dir").startswith(R.VHOSTS_ROOT))
+                .join(F.broadcast(root_sites), "server", "left")
+                .filter((F.col("site_dir") != R.VHOSTS_ROOT) | F.col("_root_site").isNotNull())
+                .drop("_root_site"))
     return (exploded.join(sites, ["server", "site_dir"])
             .withColumn("rel_path", C.relative_to("path", "site_dir")))
 

@@ -81,11 +81,13 @@ def fleet_risk_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    servers = files.select("server").union(catalog.select("server")).distinct()
-    out = allp.join(servers, "server", "left_semi").groupBy("server").agg(
+    # Aggregate first (map-side partial sums), then keep the servers of the
+    # fleet: the semi-join sees one row per server, never a hot server's rows.
+    per_server = allp.groupBy("server").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in
           ("sites", "compromised", "expired_files", "expired_bytes", "orphans", "open_outages")])
-    return out
+    servers = files.select("server").union(catalog.select("server")).distinct()
+    return per_server.join(servers, "server", "left_semi")
 
 
 def audit_coverage_gaps_sql() -> str:
