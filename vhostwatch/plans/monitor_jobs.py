@@ -142,12 +142,13 @@ def daily_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
                        last_day: dt.date | None = None) -> DataFrame:
     """Replay the history one UTC day at a time through the scheduled state step.
 
-    Each step's state is checkpointed to the shared checkpoint folder, which
-    cuts the lineage so step N does not re-run steps 1..N-1. The days default
-    to the span of the polls. Output: every transition with its step's day.
+    Each day's state is written as a table in the run folder (under the
+    shared checkpoint folder unless ``out_dir`` is given) and read back,
+    which cuts the lineage: step N never re-runs steps 1..N-1, and a lost
+    executor only recomputes the current step. Each step's transitions are
+    stored in the same table as its state (column ``part``), so a step is one
+    Spark job. The days default to the span of the polls.
     """
-    from vhostwatch.session import checkpoint_root
-    checkpoint_root(spark)
     folder = run_dir(spark, "daily_state_replay", out_dir)
     obs = _obs(spark, data_dir)
     if first_day is None or last_day is None:
@@ -156,25 +157,33 @@ def daily_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
         first_day = first_day or span["a"]
         last_day = last_day or span["b"]
     state = read_table(spark, data_dir, "setting_state")
+    state_cols = ["server", "domain", "status", "observed_at", "seq"]
     steps = []
     day = first_day
     while first_day is not None and day <= last_day:
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         todays = obs.filter((F.col("observed_at") >= F.lit(start))
                             & (F.col("observed_at") < F.lit(start + dt.timedelta(days=1))))
-        state, trans = MO.advance_state(state, todays)
-        state = state.checkpoint(eager=True)
-        path = f"{folder}/transitions/{day.isoformat()}"
-        write_table(trans.select(F.lit(day).alias("day"), *MO.TRANSITION_COLUMNS), path)
+        new_state, trans = MO.advance_state(state, todays)
+        # One table per step holds both outputs, so each step is one job.
+        step = (trans.select(F.lit("transition").alias("part"), *MO.TRANSITION_COLUMNS)
+                .unionByName(new_state.select(F.lit("state").alias("part"), *state_cols),
+                             allowMissingColumns=True)
+                .withColumn("day", F.lit(day)))
+        path = f"{folder}/steps/{day.isoformat()}"
+        step.write.mode("errorifexists").parquet(path)
         steps.append(path)
+        state = (spark.read.schema(step.schema).parquet(path)
+                 .filter(F.col("part") == "state").select(*state_cols))
         day += dt.timedelta(days=1)
-    write_table(state, f"{folder}/final_state")
-    publish(spark, folder, {"tables": ["transitions", "final_state"], "days": len(steps)})
-    schema = "day date, server string, domain string, observed_at timestamp, seq bigint, " \
-             "previous string, status string, alert_type string"
     if not steps:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*steps)
+        return spark.createDataFrame([], "day date, server string, domain string, "
+                                         "observed_at timestamp, seq bigint, previous string, "
+                                         "status string, alert_type string")
+    publish(spark, folder, {"steps": len(steps), "final_state": steps[-1]})
+    return (spark.read.schema(step.schema).parquet(*steps)
+            .filter(F.col("part") == "transition")
+            .select("day", *MO.TRANSITION_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the derived monitor queries, used by the tests.
