@@ -84,6 +84,10 @@ CASES = [
       "open_outages"]),
     ("advance_setting_state", MJ.advance_setting_state, MJ.ADVANCE_SETTING_STATE_SQL,
      ["server", "domain", "status", "observed_at", "seq"]),
+    ("stale_site_backups", RJ.stale_site_backups, RJ.STALE_SITE_BACKUPS_SQL,
+     ["server", "vhost", "backup_files", "newest", "age_days", "stale"]),
+    ("setting_flapping_domains", MJ.setting_flapping_domains, MJ.SETTING_FLAPPING_DOMAINS_SQL,
+     ["server", "domain", "day", "transitions", "alerts"]),
     ("aspnet_setting_monitor", MJ.aspnet_setting_monitor, MJ.ASPNET_SETTING_MONITOR_SQL,
      ["server", "domain", "observed_at", "seq", "alert_type", "recipient", "sender", "subject",
       "body"]),

@@ -204,3 +204,16 @@ def polled_domains_hourly(observations: DataFrame, lg_config_k: int = 14) -> Dat
     return (observations.groupBy(hour.alias("window_start"))
             .agg(F.hll_sketch_agg(pair, lg_config_k).alias("sk"))
             .select("window_start", F.hll_sketch_estimate("sk").cast("bigint").alias("domains")))
+
+
+def flapping_domains(trans: DataFrame, min_transitions: int = 4) -> DataFrame:
+    """Domains whose setting changed at least ``min_transitions`` times in one
+    UTC day: a noisy check or an unstable host, worth a look before paging.
+
+    A grouped count over the (much smaller) transitions, merged map-side.
+    """
+    day = F.to_date("observed_at")
+    per = trans.groupBy(*KEY, day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_if(F.col("alert_type") == R.ALERT).alias("alerts"))
+    return per.filter(F.col("transitions") >= min_transitions)

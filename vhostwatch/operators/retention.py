@@ -31,10 +31,10 @@ def _utc(ts: dt.datetime) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
-def age_days(as_of: dt.datetime) -> Column:
-    """Whole days between ``mtime`` and ``as_of`` (a fraction of a day is dropped)."""
+def age_days(as_of: dt.datetime, ts: str = "mtime") -> Column:
+    """Whole days between column ``ts`` and ``as_of`` (a fraction of a day is dropped)."""
     as_of_us = int(_utc(as_of).timestamp() * 1_000_000)
-    return F.floor((F.lit(as_of_us) - F.unix_micros("mtime")) / F.lit(DAY_MICROS)).cast("bigint")
+    return F.floor((F.lit(as_of_us) - F.unix_micros(ts)) / F.lit(DAY_MICROS)).cast("bigint")
 
 
 def expired_condition(as_of: dt.datetime, days: int) -> Column:
@@ -73,7 +73,7 @@ def _server_rows(files: DataFrame) -> DataFrame:
     narrow = unique_by_key(files.select("server", "path", "kind", "size_bytes", "mtime"),
                            "server", "path")
     return narrow.select(
-        "server", "size_bytes", "mtime",
+        "server", "path", "size_bytes", "mtime",
         ((F.col("kind") == "file") & F.col("path").rlike(R.BACKUP_PATH)).alias("is_backup"),
         F.col("path").rlike(R.BACKUP_DIR).alias("in_backup_dir"))
 
@@ -120,3 +120,22 @@ def expired_bytes_by_vhost(plan: DataFrame) -> DataFrame:
     return plan.groupBy("server", vhost.alias("vhost")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
         F.min("mtime").alias("oldest"))
+
+
+def stale_backups(files: DataFrame, as_of: dt.datetime, max_age_days: int = 7) -> DataFrame:
+    """Per site folder with a wordpress-backups directory: its archive count,
+    the newest archive time and age, and ``stale`` when that archive is older
+    than ``max_age_days`` or there is none with a known time.
+
+    The opposite failure of the retention plan: a site whose backups stopped.
+    One aggregation per (server, vhost) with a map-side partial step.
+    """
+    validate_days(max_age_days)
+    vhost = F.regexp_extract("path", r"^/var/www/vhosts/([^/]+)", 1)
+    per = (_server_rows(files).filter("in_backup_dir")
+           .groupBy("server", vhost.alias("vhost"))
+           .agg(F.count_if("is_backup").alias("backup_files"),
+                F.max(F.when(F.col("is_backup"), F.col("mtime"))).alias("newest")))
+    age = age_days(as_of, "newest")
+    return per.select("server", "vhost", "backup_files", "newest", age.alias("age_days"),
+                      F.coalesce(age > max_age_days, F.lit(True)).alias("stale"))

@@ -306,3 +306,16 @@ FROM newest n FULL OUTER JOIN st ON n.server = st.server AND n.domain = st.domai
 
 ASPNET_SETTING_MONITOR_SQL = ALERT_OUTBOX_SQL.replace(
     f"WITH t AS ({SETTING_TRANSITIONS_SQL}),", f"WITH {_SEEDED},")
+
+
+def setting_flapping_domains(spark: SparkSession, data_dir: str,
+                             min_transitions: int = 4) -> DataFrame:
+    """Domains whose ASP.NET setting flipped at least ``min_transitions`` times a day."""
+    return MO.flapping_domains(setting_transitions(spark, data_dir), min_transitions)
+
+
+SETTING_FLAPPING_DOMAINS_SQL = f"""
+SELECT server, domain, CAST(observed_at AS DATE) AS day, count(*) AS transitions,
+       count(*) FILTER (WHERE alert_type = 'ALERT') AS alerts
+FROM ({SETTING_TRANSITIONS_SQL}) t GROUP BY 1, 2, 3 HAVING count(*) >= 4
+"""

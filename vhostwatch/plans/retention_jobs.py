@@ -114,3 +114,26 @@ SELECT DISTINCT server, path, size_bytes FROM file_inventory
 WHERE kind = 'file' AND regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups/')
   AND mtime IS NULL
 """
+
+
+def stale_site_backups(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                       max_age_days: int = 7) -> DataFrame:
+    """Sites whose newest backup archive is older than ``max_age_days`` or missing."""
+    return RT.stale_backups(_files(spark, data_dir), as_of, max_age_days)
+
+
+STALE_SITE_BACKUPS_SQL = """
+WITH f AS (SELECT DISTINCT server, path, kind, mtime FROM file_inventory),
+d AS (SELECT server, regexp_extract(path, '^/var/www/vhosts/([^/]+)', 1) AS vhost,
+             kind = 'file' AND regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups/')
+                 AS is_backup, mtime
+      FROM f WHERE regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups(/|$)')),
+g AS (SELECT server, vhost, count(*) FILTER (WHERE is_backup) AS backup_files,
+             max(mtime) FILTER (WHERE is_backup) AS newest FROM d GROUP BY 1, 2)
+SELECT server, vhost, backup_files, newest,
+       CAST(floor(date_diff('microsecond', newest, TIMESTAMPTZ '2027-01-01 00:00:00+00')
+                  / 86400000000.0) AS BIGINT) AS age_days,
+       coalesce(floor(date_diff('microsecond', newest, TIMESTAMPTZ '2027-01-01 00:00:00+00')
+                      / 86400000000.0) > 7, true) AS stale
+FROM g
+"""
