@@ -131,3 +131,17 @@ def test_stream_equals_brute_force_across_batches_and_restart(spark, scratch, pa
     rows = [(r.server, r.domain, r.seq, r.previous, r.status, r.alert_type) for r in got.collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == brute_force_stream(raw)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from vhostwatch.plans import monitor_jobs as MJ
+    d = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted((r.window_start, r.domains) for r in
+                     MJ.approx_polled_domains_hourly(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = sorted((r.window_start, r.domains) for r in
+                  MJ.approx_polled_domains_hourly(spark, d).collect())
+    assert got == want

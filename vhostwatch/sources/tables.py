@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from vhostwatch import schemas
 from vhostwatch.functions import columns as C
-from vhostwatch.session import table_path
+from vhostwatch.session import configure, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read fleet table ``name`` from ``data_dir`` with its declared schema."""
+    """Read fleet table ``name`` from ``data_dir`` with its declared schema.
+
+    All fleet timestamps are UTC, and day and hour boundaries are taken in
+    the session time zone, so the session is pinned to UTC first.
+    """
+    configure(spark)
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(data_dir, name))
 
 
@@ -64,7 +69,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     round-robin over that many partitions before the expensive projection.
     A large table already has at least that many splits, so this is a no-op.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
