@@ -87,3 +87,15 @@ def test_snapshot_export_logs_failure_and_publishes_success(spark, scratch):
     assert is_published(spark, os.path.join(scratch, "run=r1", "server=s", "db=good"))
     assert not is_published(spark, os.path.join(scratch, "run=r1", "server=s", "db=bad"))
     assert spark.read.parquet(os.path.join(scratch, "run=r1", "server=s", "db=good", "t1")).count() == 3
+
+
+def test_batch_sink_writes_each_batch_once(spark, scratch):
+    from vhostwatch.sinks.tables import read_batches, write_batch
+    root = os.path.join(scratch, "sink")
+    assert write_batch(spark.range(3), root, 0) is True
+    assert write_batch(spark.range(5), root, 0) is False      # a replay of batch 0
+    # A failed attempt leaves files but no publish marker.
+    spark.range(100).write.parquet(os.path.join(root, "batch=1", "attempt=zzz"))
+    assert write_batch(spark.range(2), root, 1) is True
+    assert read_batches(spark, root, "id bigint").count() == 5
+    assert read_batches(spark, root, "id bigint", below=1).count() == 3

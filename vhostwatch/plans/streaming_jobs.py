@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vhostwatch import schemas
 from vhostwatch.functions import rules as R
 from vhostwatch.operators import monitor as MO
-from vhostwatch.sinks.tables import run_dir
+from vhostwatch.sinks.tables import read_batches, run_dir, write_batch
 from vhostwatch.sources.tables import read_table
 from vhostwatch.streaming import runner
 from vhostwatch.streaming.cookie_stream import stream_cookie_findings
@@ -65,8 +65,8 @@ def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
 
     Two chained queries: the transitions stream writes its file sink, and a
     windowed aggregation streams from that sink. The aggregation runs in
-    update mode: each micro-batch writes the hours it changed to its own
-    folder; an hour's current value is the one from the latest batch. The
+    update mode: each micro-batch writes the hours it changed once, to its own
+    published folder; an hour's current value is the one from the latest batch. The
     watermark bounds the aggregation state to recent hours.
     """
     folder = run_dir(spark, "setting_alerts_hourly_stream", out_dir)
@@ -79,10 +79,11 @@ def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
               .select(F.col("w.start").alias("window_start"), "alerts", "resolved"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/hourly/batch={batch_id}")
+        write_batch(batch.withColumn("batch", F.lit(batch_id).cast("long")),
+                    f"{folder}/hourly", batch_id)
 
     runner.run(runner.to_batches(hourly, write, f"{folder}/_checkpoints/hourly", mode="update"))
-    rows = spark.read.schema(HOURLY_SCHEMA).parquet(f"{folder}/hourly")
+    rows = read_batches(spark, f"{folder}/hourly", HOURLY_SCHEMA)
     latest = F.max_by(F.struct("alerts", "resolved"), "batch")
     return rows.groupBy("window_start").agg(latest.alias("v")).select(
         "window_start", F.col("v.alerts").alias("alerts"), F.col("v.resolved").alias("resolved"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,49 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> DataFrame:
         fresh = df.join(held, key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def published_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Micro-batch id -> the one published attempt folder written for it."""
+    pattern, fs = _fs(spark, f"{root}/batch=*/attempt=*/_PUBLISHED")
+    found = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return chosen
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows exactly once, for ``foreachBatch`` sinks.
+
+    A batch replayed after a failure finds its published attempt and writes
+    nothing; an attempt that failed half-way is never published, so readers
+    ignore it. Nothing is overwritten or deleted. Returns True when written.
+    """
+    spark = df.sparkSession
+    if batch_id in published_batches(spark, root):
+        return False
+    attempt = f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    publish(spark, attempt, {"batch": batch_id})
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: str,
+                 below: int | None = None) -> DataFrame:
+    """The published micro-batches under ``root`` (only ids < ``below`` if given)."""
+    chosen = published_batches(spark, root) if path_exists(spark, root) else {}
+    paths = [p for b, p in sorted(chosen.items()) if below is None or b < below]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

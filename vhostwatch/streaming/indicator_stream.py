@@ -10,9 +10,10 @@ depends on rows existing, so the set of indicators only grows. Each batch:
 2. recomputes the indicators over all kept facts and appends those not
    produced by earlier batches under ``indicators/batch=<id>``.
 
-Both folders are overwritten when a batch is replayed after a failure and
-step 2 compares only with earlier batches, so a restart neither loses nor
-repeats rows. The kept facts are a small fraction of the inventory (listed
+Each batch is written once into its own attempt folder and published; a
+batch replayed after a failure finds its published attempt and writes
+nothing, and step 2 compares only with earlier batches, so a restart neither
+loses nor repeats rows. The kept facts are a small fraction of the inventory (listed
 plugin trees, configs, droppers and files naming the command host).
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vhostwatch.operators import compromise as M
-from vhostwatch.sinks.tables import path_exists
+from vhostwatch.sinks.tables import read_batches, write_batch
 
 FACT_SCHEMA = ("server string, path string, kind string, size_bytes bigint, mtime timestamp, "
                "c2 boolean, chain boolean, loader boolean, sigs array<string>")
@@ -41,25 +42,18 @@ def indicator_batch_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         facts_dir, ind_dir = f"{folder}/facts", f"{folder}/indicators"
-        M.scan_relevant(batch).write.mode("overwrite").parquet(f"{facts_dir}/batch={batch_id}")
-        facts = spark.read.schema(FACT_SCHEMA + ", batch long").parquet(facts_dir) \
-            .filter(F.col("batch") <= batch_id).drop("batch") \
+        write_batch(M.scan_relevant(batch), facts_dir, batch_id)
+        facts = read_batches(spark, facts_dir, FACT_SCHEMA, below=batch_id + 1) \
             .dropDuplicates(["server", "path"])
         current = M.compromise_indicators(facts)
-        if path_exists(spark, ind_dir):
-            earlier = spark.read.schema(INDICATOR_SCHEMA + ", batch long").parquet(ind_dir) \
-                .filter(F.col("batch") < batch_id).drop("batch")
-            cur, old = current.alias("cur"), earlier.alias("old")
-            same = [F.col(f"cur.{c}").eqNullSafe(F.col(f"old.{c}")) for c in M.INDICATOR_COLUMNS]
-            current = cur.join(old, same, "left_anti")
-        current.write.mode("overwrite").parquet(f"{ind_dir}/batch={batch_id}")
+        earlier = read_batches(spark, ind_dir, INDICATOR_SCHEMA, below=batch_id)
+        cur, old = current.alias("cur"), earlier.alias("old")
+        same = [F.col(f"cur.{c}").eqNullSafe(F.col(f"old.{c}")) for c in M.INDICATOR_COLUMNS]
+        write_batch(cur.join(old, same, "left_anti"), ind_dir, batch_id)
 
     return write
 
 
 def read_indicators(spark, folder: str) -> DataFrame:
-    ind_dir = f"{folder}/indicators"
-    if not path_exists(spark, ind_dir):
-        return spark.createDataFrame([], INDICATOR_SCHEMA)
-    return spark.read.schema(INDICATOR_SCHEMA + ", batch long").parquet(ind_dir) \
-        .select(*M.INDICATOR_COLUMNS)
+    return read_batches(spark, f"{folder}/indicators", INDICATOR_SCHEMA).select(
+        *M.INDICATOR_COLUMNS)
