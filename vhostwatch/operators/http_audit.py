@@ -176,37 +176,35 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     """
     body = F.col("body")
     lines = C.header_lines(F.coalesce(F.col("raw_headers"), F.lit("")))
-    if with_body and rules.client_side and not captures.isStreaming:
+    if not (rules.client_side and with_body):
+        return captures.select("target", "method", "path", lines.alias("lines"))
+    if not captures.isStreaming:
         captures = spread_small_scan(captures)
-    feats = captures.select(
-        "target", "method", "path", lines.alias("lines"))
-    if rules.client_side and with_body:
-        # Body rules only look at eligible GET pages; every other body is
-        # replaced by null before any regular expression runs. Cheap literal
-        # tests guard the costlier patterns.
-        trimmed_len = F.length(F.rtrim(body, F.lit("\r\n")))
-        eligible = (F.col("method") == "GET") & F.coalesce(trimmed_len >= R.MIN_PAGE_CHARS,
-                                                           F.lit(False))
-        page = F.when(eligible, body)
-        sbjs = C.rlike(page, R.SBJS)
-        want_srcs = sbjs | C.rlike(page, "(?i)" + R.WPF_SCRIPT)
-        srcs = F.when(want_srcs, F.regexp_extract_all(page, F.lit(R.SCRIPT_SRC), 1))
-        wpf_body = F.when(C.rlike(page, "(?i)" + R.WPF_COOKIE),
-                          C.rlike(page, r"(?imd)^(?!.*(?:src=|/\*|<!--)).*" + R.WPF_COOKIE))
-        feats = captures.select(
-            "target", "method", "path", lines.alias("lines"),
-            eligible.alias("eligible"),
-            F.slice(F.regexp_extract_all(page, F.lit(R.JS_WRITE), 0), 1, R.MAX_JS_WRITES)
-            .alias("js_writes"),
-            sbjs.alias("sbjs"),
-            F.when(sbjs, F.try_element_at(F.filter(srcs, lambda s: s.rlike(R.SBJS)), F.lit(1)))
-            .alias("sb_src"),
-            (sbjs & C.rlike(page, R.SBJS_SECURE)).alias("sb_body_secure"),
-            F.coalesce(F.exists(srcs, lambda s: F.contains(F.lower(s), F.lit(R.WPF_SCRIPT))),
-                       F.lit(False)).alias("wpf_script"),
-            F.coalesce(wpf_body, F.lit(False)).alias("wpf_body"),
-        )
-    return feats
+    # Body rules only look at eligible GET pages; every other body is
+    # replaced by null before any regular expression runs. Cheap literal
+    # tests guard the costlier patterns.
+    trimmed_len = F.length(F.rtrim(body, F.lit("\r\n")))
+    eligible = (F.col("method") == "GET") & F.coalesce(trimmed_len >= R.MIN_PAGE_CHARS,
+                                                       F.lit(False))
+    page = F.when(eligible, body)
+    sbjs = C.rlike(page, R.SBJS)
+    want_srcs = sbjs | C.rlike(page, "(?i)" + R.WPF_SCRIPT)
+    srcs = F.when(want_srcs, F.regexp_extract_all(page, F.lit(R.SCRIPT_SRC), 1))
+    wpf_body = F.when(C.rlike(page, "(?i)" + R.WPF_COOKIE),
+                      C.rlike(page, r"(?imd)^(?!.*(?:src=|/\*|<!--)).*" + R.WPF_COOKIE))
+    return captures.select(
+        "target", "method", "path", lines.alias("lines"),
+        eligible.alias("eligible"),
+        F.slice(F.regexp_extract_all(page, F.lit(R.JS_WRITE), 0), 1, R.MAX_JS_WRITES)
+        .alias("js_writes"),
+        sbjs.alias("sbjs"),
+        F.when(sbjs, F.try_element_at(F.filter(srcs, lambda s: s.rlike(R.SBJS)), F.lit(1)))
+        .alias("sb_src"),
+        (sbjs & C.rlike(page, R.SBJS_SECURE)).alias("sb_body_secure"),
+        F.coalesce(F.exists(srcs, lambda s: F.contains(F.lower(s), F.lit(R.WPF_SCRIPT))),
+                   F.lit(False)).alias("wpf_script"),
+        F.coalesce(wpf_body, F.lit(False)).alias("wpf_body"),
+    )
 
 
 def script_flags(scripts: DataFrame) -> DataFrame:
