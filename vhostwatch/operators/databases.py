@@ -59,12 +59,13 @@ def orphaned_backups(backups: DataFrame, catalog: DataFrame, profile: str = LINU
     users = user_databases(catalog, profile)
     d = dumps(backups, profile).join(users.select("server").distinct(), "server", "left_semi")
     if profile == LINUX:
-        return d.join(users, ["server", "db_name"], "left_anti")
+        return d.join(users, ["server", "db_name"], "left_anti") \
+            .select("server", "file_name", "db_name")
     names = catalog.select("server", F.lower("db_name").alias("key")).distinct()
     return (d.filter(F.lower("db_name") != R.WINDOWS_DB_LIST)
             .withColumn("key", F.lower("db_name"))
             .join(names, ["server", "key"], "left_anti")
-            .drop("key"))
+            .select("server", "file_name", "db_name"))
 
 
 def databases_without_backup(catalog: DataFrame, backups: DataFrame) -> DataFrame:

@@ -15,10 +15,12 @@ transition is written exactly once across micro-batches and restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,11 @@ from vhostwatch.functions import rules as R
 
 STATE_SCHEMA = "status string, observed_us long, seq long"
 
+# The state function runs in Python workers. Its module is shipped by value
+# and refers only to these plain values, so workers need numpy and pandas
+# but not this package.
+_ENABLED, _DISABLED, _ALERT, _RESOLVED = R.ENABLED, R.DISABLED, R.ALERT, R.RESOLVED
+
 
 def fold_polls(prev_status, prev_us, prev_seq, polls: pd.DataFrame) -> tuple[pd.DataFrame, tuple]:
     """Fold one key's valid polls into its state.
@@ -56,10 +63,10 @@ def fold_polls(prev_status, prev_us, prev_seq, polls: pd.DataFrame) -> tuple[pd.
     previous = acc["status"].shift(1).astype(object)
     previous.iloc[0] = prev_status
     cur = acc["status"]
-    alert = (cur == R.DISABLED) & (previous.isna() | (previous == R.ENABLED))
-    resolved = (cur == R.ENABLED) & (previous == R.DISABLED)
+    alert = (cur == _DISABLED) & (previous.isna() | (previous == _ENABLED))
+    resolved = (cur == _ENABLED) & (previous == _DISABLED)
     out = acc.assign(previous=previous,
-                     alert_type=np.where(alert, R.ALERT, np.where(resolved, R.RESOLVED, None)))
+                     alert_type=np.where(alert, _ALERT, np.where(resolved, _RESOLVED, None)))
     out = out[(alert | resolved).to_numpy()]
     last = acc.iloc[-1]
     return out, (last["status"], int(last["at_us"]), int(last["seq"]))
@@ -93,3 +100,6 @@ def stream_transitions(polls: DataFrame) -> DataFrame:
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     return out.select("server", "domain", F.timestamp_micros("at_us").alias("observed_at"),
                       "seq", "previous", "status", "alert_type")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
