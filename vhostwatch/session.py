@@ -48,12 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must point at shared storage and is read from the
-    session. Only when it is unset (a local run or a test) is a private folder
-    created and registered.
+    session. Only a local-mode session without the setting (a laptop run or a
+    test) gets a private folder; a cluster session without it is an error,
+    because a machine-local folder is not visible to the other executors.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="vhostwatch-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
