@@ -9,7 +9,6 @@ from vhostwatch import schemas
 from vhostwatch.operators import compromise as M
 from vhostwatch.plans import snapshot_jobs as S
 from vhostwatch.sinks import report as rep
-from vhostwatch.sinks.tables import is_published
 from vhostwatch.sources.files import read_files
 from vhostwatch.sources.loaders import load_file_inventory, load_observations
 
@@ -74,19 +73,28 @@ def test_report_text_per_server_in_site_order(spark, scratch):
 
 
 def test_snapshot_export_logs_failure_and_publishes_success(spark, scratch):
-    dbs = spark.createDataFrame([("s", "good"), ("s", "bad")], "server string, db_name string")
+    import glob
 
-    def reader(sp, server, db):
+    import pyarrow as pa
+    dbs = spark.createDataFrame([("s", "good"), ("s", "bad"), ("t", "other")],
+                                "server string, db_name string")
+
+    def reader(server, db):
         if db == "bad":
             raise LookupError("no such database")
-        return {"t1": sp.range(3), "t2": sp.range(2)}
-
-    log = {r.db_name: (r.ok, r.error) for r in S.export_snapshots(spark, dbs, reader, scratch,
-                                                                  run_id="r1").collect()}
-    assert log["good"] == (True, None) and log["bad"][0] is False
-    assert is_published(spark, os.path.join(scratch, "run=r1", "server=s", "db=good"))
-    assert not is_published(spark, os.path.join(scratch, "run=r1", "server=s", "db=bad"))
-    assert spark.read.parquet(os.path.join(scratch, "run=r1", "server=s", "db=good", "t1")).count() == 3
+        return {"t1": pa.table({"x": [1, 2, 3]}),
+                "t2": iter([pa.record_batch({"y": ["a", "b"]})])}
+
+    log = {r.db_name: (r.ok, r.error) for r in
+           S.export_snapshots(dbs, reader, scratch, run_id="r1").collect()}
+    assert log["good"] == (True, None) and log["other"] == (True, None)
+    assert log["bad"][0] is False and "LookupError" in log["bad"][1]
+    good = glob.glob(os.path.join(scratch, "run=r1", "server=s", "db=good", "attempt=*"))
+    assert len(good) == 1 and os.path.exists(os.path.join(good[0], "_PUBLISHED"))
+    assert spark.read.parquet(os.path.join(good[0], "t1.parquet")).count() == 3
+    assert spark.read.parquet(os.path.join(good[0], "t2.parquet")).count() == 2
+    bad = glob.glob(os.path.join(scratch, "run=r1", "server=s", "db=bad", "attempt=*"))
+    assert not any(os.path.exists(os.path.join(b, "_PUBLISHED")) for b in bad)
 
 
 def test_batch_sink_writes_each_batch_once(spark, scratch):

@@ -1,12 +1,14 @@
 """Database snapshot export, nightly backup run, catalog load and report export.
 
-``export_snapshots`` copies each user database's tables to Parquet. Each
-database is a separate source connection, so the databases are driven from
-the Spark driver as concurrent jobs (a bounded thread pool); the copying
-itself is done by Spark. A database is written to a staging folder of a new
-run and gets its ``_PUBLISHED`` marker only after every table was written:
-a failed export never replaces the last good snapshot, and one failure is
-logged while the others continue.
+``export_snapshots`` copies each user database's tables to Parquet as a
+distributed job: the database list is grouped by server and split into a few
+hash lanes per server, and each (server, lane) group is exported inside an
+executor by ``applyInPandas`` through a caller-supplied reader. A server that
+holds a large share of all databases is therefore exported by several tasks,
+each with its own connection, and nothing but the log passes through the
+driver. Each database is written to a new attempt folder and published only
+after all its tables were written: a failed export never replaces the last
+good snapshot, and one failure is logged while the others continue.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,56 +24,44 @@ from vhostwatch.operators import compromise as M
 from vhostwatch.operators import databases as DB
 from vhostwatch.operators import http_audit as H
 from vhostwatch.sinks import report as rep
+from vhostwatch.sinks import snapshots as snap
 from vhostwatch.sinks.tables import publish, run_dir, write_table
 from vhostwatch.sources.tables import read_table, unique_by_key
 
-Reader = Callable[[SparkSession, str, str], dict]
+Reader = Callable[[str, str], dict]
 SNAPSHOT_LOG_SCHEMA = "server string, db_name string, run_id string, ok boolean, error string"
 
 
-def _safe(name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name) or "_"
-
-
-def export_snapshots(spark: SparkSession, databases: DataFrame, reader: Reader, dest: str,
-                     run_id: str | None = None, parallel: int = 8) -> DataFrame:
+def export_snapshots(databases: DataFrame, reader: Reader, dest: str,
+                     run_id: str | None = None, lanes_per_server: int = 4) -> DataFrame:
     """Export every (server, db_name) of ``databases`` through ``reader``.
 
-    Returns the snapshot log: one row per database with ``ok`` and ``error``.
-    The list of database names (not their data) is brought to the driver to
-    schedule one export job per database.
+    ``reader(server, db_name)`` runs on executors and returns ``{table:
+    pyarrow.Table or iterable of RecordBatches}``. Returns the snapshot log,
+    one row per database with ``ok`` and ``error``, written under the run
+    folder (the export runs exactly once, when the log is written).
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + \
         "-" + uuid.uuid4().hex[:6]
-    names = [(r["server"], r["db_name"]) for r in
-             databases.select("server", "db_name").distinct().toLocalIterator()]
-
-    def export(item):
-        server, db = item
-        folder = f"{dest}/run={run_id}/server={_safe(server)}/db={_safe(db)}"
-        try:
-            tables = reader(spark, server, db)
-            for table, df in sorted(tables.items()):
-                df.write.mode("errorifexists").parquet(f"{folder}/{_safe(table)}")
-            publish(spark, folder, {"server": server, "db_name": db, "run_id": run_id,
-                                    "tables": sorted(tables)})
-            return (server, db, run_id, True, None)
-        except Exception as exc:  # one failed database must not stop the others
-            return (server, db, run_id, False, f"{type(exc).__name__}: {str(exc)[:500]}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        log = list(pool.map(export, names))
-    out = spark.createDataFrame(log, SNAPSHOT_LOG_SCHEMA)
-    return write_table(out, f"{dest}/run={run_id}/_snapshot_log")
-
-
-def mysql_backup_run(spark: SparkSession, catalog: DataFrame, backups: DataFrame,
-                     reader: Reader, dest: str, profile: str = DB.LINUX) -> DataFrame:
+    base = f"{dest.rstrip('/')}/run={run_id}"
+    export_group = snap.export_group
+
+    def export(pdf):
+        return export_group(pdf, reader, base, run_id)
+
+    work = (databases.select("server", "db_name").distinct()
+            .withColumn("_lane", F.pmod(F.xxhash64("db_name"), F.lit(lanes_per_server))))
+    log = work.groupBy("server", "_lane").applyInPandas(export, SNAPSHOT_LOG_SCHEMA)
+    return write_table(log, f"{base}/snapshot_log")
+
+
+def mysql_backup_run(catalog: DataFrame, backups: DataFrame, reader: Reader, dest: str,
+                     profile: str = DB.LINUX) -> DataFrame:
     """The nightly run: user databases, orphan removal plan, export, summary."""
     users = DB.user_databases(catalog, profile)
     orphans = write_table(DB.orphaned_backups(backups, catalog, profile),
                           f"{dest}/orphan_plan-{uuid.uuid4().hex[:8]}")
-    log = export_snapshots(spark, users, reader, dest)
+    log = export_snapshots(users, reader, dest)
     return DB.backup_summary(log, orphans)
 
 

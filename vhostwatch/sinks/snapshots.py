@@ -1,0 +1,72 @@
+"""Executor-side writing of database snapshots.
+
+This module runs inside Python workers. It is shipped by value and imports
+only pandas and pyarrow, so workers need neither this package nor a Spark
+session. Every database is written to its own attempt folder and marked
+``_PUBLISHED`` only after all its tables were written: a task retried after
+a lost executor writes a new attempt, and nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+import uuid
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+
+LOG_COLUMNS = ["server", "db_name", "run_id", "ok", "error"]
+
+
+def safe_name(name: str) -> str:
+    """A folder-safe form of a server or database name."""
+    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name) or "_"
+
+
+def _write_tables(fs, folder: str, tables: dict) -> list[str]:
+    fs.create_dir(folder, recursive=True)
+    for name, data in sorted(tables.items()):
+        path = f"{folder}/{safe_name(name)}.parquet"
+        if isinstance(data, pa.Table):
+            pq.write_table(data, path, filesystem=fs)
+            continue
+        writer = None
+        try:
+            for batch in data:
+                if writer is None:
+                    writer = pq.ParquetWriter(path, batch.schema, filesystem=fs)
+                writer.write_batch(batch)
+        finally:
+            if writer is not None:
+                writer.close()
+    return sorted(tables)
+
+
+def export_group(pdf: pd.DataFrame, reader, base: str, run_id: str) -> pd.DataFrame:
+    """Export the databases of one (server, lane) group; one log row each.
+
+    ``reader(server, db_name)`` returns ``{table: pyarrow.Table or iterable of
+    RecordBatches}``. A failure is logged for its database and the group
+    continues with the next one.
+    """
+    fs, root = pafs.FileSystem.from_uri(base) if "://" in base else (pafs.LocalFileSystem(), base)
+    rows = []
+    for server, db in zip(pdf["server"], pdf["db_name"]):
+        folder = (f"{root}/server={safe_name(server)}/db={safe_name(db)}"
+                  f"/attempt={uuid.uuid4().hex}")
+        try:
+            names = _write_tables(fs, folder, reader(server, db))
+            with fs.open_output_stream(f"{folder}/_PUBLISHED") as out:
+                out.write(json.dumps({"server": server, "db_name": db, "run_id": run_id,
+                                      "tables": names}).encode("utf-8"))
+            rows.append((server, db, run_id, True, None))
+        except Exception as exc:  # one failed database must not stop the others
+            rows.append((server, db, run_id, False, f"{type(exc).__name__}: {str(exc)[:500]}"))
+    return pd.DataFrame(rows, columns=LOG_COLUMNS)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

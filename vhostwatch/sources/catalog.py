@@ -1,4 +1,5 @@
-"""Control-panel and database catalogs read over JDBC, tagged by server.
+"""Control-panel and database catalogs read over JDBC, tagged by server, and a
+DB-API reader that streams one database's tables for the snapshot export.
 
 Every server exposes the same tables; each read is tagged with the server's
 name and the reads are combined with ``unionByName``. Filters on the result
@@ -30,20 +31,45 @@ def read_fleet_catalog(spark: SparkSession, servers: Iterable[tuple[str, str]],
     return out
 
 
-def database_reader(url_of_server, properties: dict | None = None, tables_query: str | None = None):
-    """A reader for ``export_snapshots``: the tables of one database over JDBC.
+def dbapi_reader(connect, batch_rows: int = 50_000):
+    """A reader for ``export_snapshots`` over any DB-API driver, run on executors.
 
-    ``url_of_server(server, db_name)`` gives the JDBC URL of that database.
-    Table names come from ``information_schema.tables`` unless a query is
-    given; each table is read with its own JDBC scan.
+    ``connect(server, db_name)`` returns a DB-API connection to that database
+    (the driver is the caller's choice; none ships with this package). Table
+    names come from ``information_schema.tables``; each table is streamed in
+    record batches of ``batch_rows`` rows, so no table is held whole in memory.
     """
-    query = tables_query or ("(SELECT table_name FROM information_schema.tables "
-                             "WHERE table_schema = '{db}' AND table_type = 'BASE TABLE') t")
-
-    def read(spark: SparkSession, server: str, db_name: str) -> dict[str, DataFrame]:
-        url = url_of_server(server, db_name)
-        names = [r[0] for r in spark.read.jdbc(url, query.format(db=db_name),
-                                               properties=properties or {}).collect()]
-        return {n: spark.read.jdbc(url, n, properties=properties or {}) for n in names}
+    import pyarrow as pa
+
+    tables_sql = ("SELECT table_name FROM information_schema.tables "
+                  "WHERE table_schema = %s AND table_type = 'BASE TABLE'")
+
+    def batches(server, db_name, table):
+        conn = connect(server, db_name)
+        try:
+            cur = conn.cursor()
+            cur.execute("SELECT * FROM `" + table.replace("`", "``") + "`")
+            cols = [d[0] for d in cur.description]
+            schema = None
+            while True:
+                rows = cur.fetchmany(batch_rows)
+                if not rows:
+                    break
+                data = [dict(zip(cols, r)) for r in rows]
+                batch = pa.RecordBatch.from_pylist(data, schema=schema)
+                schema = batch.schema
+                yield batch
+        finally:
+            conn.close()
+
+    def read(server: str, db_name: str) -> dict:
+        conn = connect(server, db_name)
+        try:
+            cur = conn.cursor()
+            cur.execute(tables_sql, (db_name,))
+            names = [r[0] for r in cur.fetchall()]
+        finally:
+            conn.close()
+        return {name: batches(server, db_name, name) for name in names}
 
     return read
