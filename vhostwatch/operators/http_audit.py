@@ -454,7 +454,13 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
             spark.createDataFrame([], "sb_url string, script_secure boolean")
         # Scripts grow with the fleet: the join strategy is left to the
         # runtime size (adaptive execution broadcasts only a small side).
-        per_site = per_site.withColumn("sb_url", resolved).join(flags, "sb_url", "left")
+        # Most sites have no tracker script; their null key is replaced by
+        # one that names the site and matches no URL, so they spread over
+        # the cluster instead of meeting in one partition.
+        key = F.coalesce(resolved, F.concat(F.lit("\u0000no-script "), F.col("target")))
+        per_site = (per_site.withColumn("sb_url", resolved).withColumn("_sb_key", key)
+                    .join(flags.withColumnRenamed("sb_url", "_sb_key"), "_sb_key", "left")
+                    .drop("_sb_key"))
         secure = F.col("_sb.sb_body_secure") | F.coalesce(F.col("script_secure"), F.lit(False))
         site_rows.append(F.when(F.col("_sb").isNotNull(), F.array(_finding(
             "sourcebuster", "GET", F.col("_sb.path"), 0, F.when(secure, "PASS").otherwise("FAIL"),

@@ -113,9 +113,14 @@ def current_settings(domains: DataFrame, hosting: DataFrame, watchlist: DataFram
     watch = watchlist.select("server", "domain").distinct()
     doms = domains.select("server", F.col("name").alias("domain"), F.col("id").alias("dom_id")) \
         .distinct()
-    host = unique_by_key(hosting.select("server", "dom_id", "asp_dot_net"), "server", "dom_id")
+    host = unique_by_key(hosting.select("server", "dom_id", "asp_dot_net"), "server", "dom_id") \
+        .select("server", F.col("dom_id").cast("string").alias("_key"), "asp_dot_net")
+    # Watched names missing from the panel have no id; a key naming the domain
+    # (never a valid id) keeps them from all meeting in one partition.
+    key = F.coalesce(F.col("dom_id").cast("string"), F.concat(F.lit("\u0000"), F.col("domain")))
     return (watch.join(doms, ["server", "domain"], "left")
-            .join(host, ["server", "dom_id"], "left")
+            .withColumn("_key", key)
+            .join(host, ["server", "_key"], "left")
             .select("server", "domain", "dom_id", F.col("asp_dot_net").alias("raw_value"),
                     C.setting_status("asp_dot_net").alias("status")))
 
