@@ -145,3 +145,17 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     want = sorted((r.window_start, r.domains) for r in
                   MJ.approx_polled_domains_hourly(spark, d).collect())
     assert got == want
+
+
+def test_monitor_rerun_adds_no_message(spark, scratch):
+    import glob
+    from vhostwatch.plans import monitor_jobs as MJ
+    d = data_dir("sf0.001")
+    first = MJ.aspnet_setting_monitor(spark, d, out_dir=scratch).count()
+    outbox = os.path.join(scratch, "outbox")
+    held = spark.read.parquet(outbox).count()
+    assert held == first > 0
+    MJ.aspnet_setting_monitor(spark, d, out_dir=scratch)
+    assert spark.read.parquet(outbox).count() == held
+    states = glob.glob(os.path.join(scratch, "setting_state", "*", "_PUBLISHED"))
+    assert len(states) == 2
