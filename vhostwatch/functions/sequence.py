@@ -32,8 +32,10 @@ def chunked_lag(df: DataFrame, keys: list[str], bucket: str, order: list[str],
         *[F.lag(v).over(w_in).alias(f"_lag_{v}") for v in values],
         (F.row_number().over(w_in) == 1).alias("_first"),
     )
-    # Last row of each (key, bucket): an aggregate with a map-side partial
-    # step, so the large input is sorted once (for the window above) only.
+    # Last row of each (key, bucket), taken by an aggregate over the input
+    # (partial step map-side) instead of a second pass over the window output,
+    # which Spark would recompute. The per-key window below sees one row per
+    # bucket, so even the hottest key stays small there.
     last = F.max_by(F.struct(*values), F.struct(*order))
     last_rows = df.groupBy(*keys, bucket).agg(last.alias("_last")).select(
         *keys, bucket, *[F.col(f"_last.{v}").alias(v) for v in values])
