@@ -509,3 +509,12 @@ def scorecard(targets: DataFrame, findings: DataFrame) -> DataFrame:
             for c in ("pass_count", "fail_count", "warn_count")]
     compliant = F.when(reach, F.coalesce(F.col("fail_count"), F.lit(0)) == 0)
     return out.select("target", *cols, compliant.alias("compliant"))
+
+
+def audit_http(targets: DataFrame, captures: DataFrame, scripts: DataFrame | None = None,
+               profile: str = "linux") -> DataFrame:
+    """The whole audit under the ``"linux"`` (default) or ``"windows"`` rule set."""
+    rules = {"linux": LINUX, "windows": WINDOWS}.get(profile)
+    if rules is None:
+        raise ValueError(f"profile must be 'linux' or 'windows', got {profile!r}")
+    return audit_findings(targets, captures, scripts, rules)
