@@ -173,3 +173,23 @@ def test_probe_plan_shape(spark):
     assert counts == {"HEAD": 8, "GET": 10, "POST": 1}
     extra = plan.filter((F.col("method") == "GET") & (F.col("path_index") == 9)).collect()[0]
     assert (extra.path, extra.category) == ("/", "extra")
+
+
+def test_windows_rule_set(spark):
+    head = ("HTTP/1.1 200 OK\r\nServer: Microsoft-IIS/10.0\r\nServer: nginx/1.2\r\n"
+            "Via: x X-Powered-By: ASP.NET\r\nX-AspNet-Version: 4.0\r\n")
+    caps = [("HEAD", "/", head, None),
+            ("HEAD", "/wp-login.php", "HTTP/1.1 200 OK\r\nX-Cache-Control: no-store, no-cache, private\r\n", None),
+            ("HEAD", "/cart/", "HTTP/1.1 301 Moved\r\nX-Note: 404 page HTTP\r\n", None),
+            ("HEAD", "/checkout/", "HTTP/1.1 403 Forbidden\r\n", None),
+            ("GET", "/wp-login.php", "HTTP/1.1 200 OK\r\n", "<p>" + "x" * 700 + "document.cookie='abcdef'")]
+    w = findings(spark, "https://a.example", caps, rules=H.WINDOWS)
+    assert [w[("server_banner", "HEAD", "/", i)] for i in range(2)] == ["FAIL", "FAIL"]
+    assert w[("x_powered_by", "HEAD", "/", 0)] == "FAIL"
+    assert not any(k[0] == "aspnet_version" for k in w)
+    assert w[("sensitive_cache", "HEAD", "/wp-login.php", 0)] == "PASS"
+    assert ("sensitive_cache", "HEAD", "/cart/", 0) not in w
+    assert w[("sensitive_cache", "HEAD", "/checkout/", 0)] == "FAIL"
+    assert ("sensitive_cache", "HEAD", "/wp-admin/admin-ajax.php", 0) not in w
+    assert not any(k[0] in ("js_cookie_write", "no_client_side", "reachable") for k in w)
+    assert w[("no_cookies", None, None, 0)] == "WARN"
