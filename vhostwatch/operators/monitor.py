@@ -34,11 +34,15 @@ OUTBOX_COLUMNS = ["server", "domain", "observed_at", "seq", "alert_type", "recip
 
 
 def valid_polls(observations: DataFrame) -> DataFrame:
-    """Distinct polls with a valid value, normalised to 'enabled' / 'disabled'."""
-    polls = unique_by_key(observations.select("server", "domain", "observed_at", "seq",
-                                              "raw_value"), "seq")
-    return (polls.select("server", "domain", "observed_at", "seq",
-                         C.setting_status("raw_value").alias("status"))
+    """Polls with a valid value, normalised to 'enabled' / 'disabled'.
+
+    Exact repeats are kept: they cannot change any result built on this.
+    A repeat sorts next to its twin, so its previous status is its own and it
+    never emits a transition; latest-status aggregates and joins on the key
+    ignore it too. This saves a shuffle of every poll.
+    """
+    return (observations.select("server", "domain", "observed_at", "seq",
+                                C.setting_status("raw_value").alias("status"))
             .filter(F.col("status").isNotNull()))
 
 
