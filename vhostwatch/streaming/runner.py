@@ -13,14 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+DEFAULT_BATCH_BYTES = 256 * 1024 * 1024
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
-                name: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` if given)."""
+                name: str | None = None, files_per_batch: int | None = None,
+                bytes_per_batch: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` if given).
+
+    Micro-batches are capped at ``files_per_batch`` files when given, else at
+    about ``bytes_per_batch`` of input (whole files). The cap also bounds how
+    many rows of one key a stateful step sees at once, however hot the key.
+    """
     r = spark.readStream.schema(schema)
     if name:
         r = r.option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        r = r.option("maxBytesPerTrigger", bytes_per_batch)
     return r.parquet(folder)
 
 
