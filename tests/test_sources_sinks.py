@@ -107,3 +107,14 @@ def test_batch_sink_writes_each_batch_once(spark, scratch):
     assert write_batch(spark.range(2), root, 1) is True
     assert read_batches(spark, root, "id bigint").count() == 5
     assert read_batches(spark, root, "id bigint", below=1).count() == 3
+
+
+def test_observation_load_appends_only_new_polls(spark, scratch):
+    from tests.conftest import data_dir
+    from vhostwatch.plans import monitor_jobs as MJ
+    d = data_dir("sf0.001")
+    n = MJ.observation_load(spark, d, out_dir=scratch).count()
+    MJ.observation_load(spark, d, out_dir=scratch)
+    assert spark.read.parquet(os.path.join(scratch, "observations_clean")).count() == n
+    bad = spark.read.parquet(os.path.join(scratch, "observations_quarantine"))
+    assert bad.filter("reason is null").count() == 0

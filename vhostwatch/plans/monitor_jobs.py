@@ -128,13 +128,17 @@ def approx_polled_domains_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def observation_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean, normalised polls; invalid ones also quarantined with their raw value."""
+    """Clean, normalised polls; invalid ones also quarantined with their raw value.
+
+    Both tables are appended to, keyed by ``seq``: loading the same polls
+    again, or a later export that repeats some, adds only polls not held yet.
+    Returns this input's distinct polls with their status.
+    """
     folder = run_dir(spark, "observation_load", out_dir)
     clean, bad = load_observations(_obs(spark, data_dir))
-    out = write_table(clean, f"{folder}/observations_clean")
-    write_table(bad, f"{folder}/observations_quarantine")
-    publish(spark, folder, {"tables": ["observations_clean", "observations_quarantine"]})
-    return out
+    append_new(clean, f"{folder}/observations_clean", ["seq"])
+    append_new(bad, f"{folder}/observations_quarantine", ["seq"])
+    return clean
 
 
 def daily_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None,
