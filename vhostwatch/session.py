@@ -16,7 +16,8 @@ def build_session(app_name: str = "vhostwatch", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time zone (all inputs are UTC), adaptive execution with
-    partition coalescing and skew-join splitting, and no web UI.
+    partition coalescing and skew-join splitting, RocksDB streaming state,
+    and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,11 @@ def build_session(app_name: str = "vhostwatch", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (one status per domain, one key per capture) can
+        # outgrow executor memory; RocksDB keeps it on local disk, while the
+        # checkpoint holds the durable copy.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
