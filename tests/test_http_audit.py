@@ -129,3 +129,25 @@ def test_parse_headers_matches_line_model(spark, scale):
     got = {(r.target, r.method, r.path, r.line_no, r.hop, r.name, r.value, r.line)
            for r in HJ.parse_headers(spark, d).collect()}
     assert got == want
+
+
+RULES_OF_FAMILY = {
+    "reachable": {"reachable"},
+    "banners": {"x_powered_by", "server_banner", "aspnet_version", "x_generator"},
+    "security_headers": {"x-frame-options", "x-content-type-options", "strict-transport-security",
+                         "content-security-policy", "referrer-policy", "permissions-policy"},
+    "public_cache": {"public_cache"}, "sensitive_cache": {"sensitive_cache"},
+    "cookies": {"cookie_flags"}, "no_cookies": {"no_cookies"},
+    "js_writes": {"js_cookie_write"}, "sourcebuster": {"sourcebuster"}, "wpforms": {"wpforms"},
+    "no_client_side": {"no_client_side"},
+}
+
+
+@pytest.mark.parametrize("family", sorted(RULES_OF_FAMILY))
+def test_each_family_alone_equals_full_audit(spark, family):
+    d = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.01")
+    args = [read_table(spark, d, n) for n in ("targets", "http_captures", "script_bodies")]
+    full = Counter(tuple(r) for r in H.audit_findings(*args).collect()
+                   if r.rule in RULES_OF_FAMILY[family])
+    alone = Counter(tuple(r) for r in H.audit_findings(*args, families=[family]).collect())
+    assert alone == full

@@ -58,6 +58,12 @@ WINDOWS = RuleSet("windows", False, False, R.WINDOWS_SERVER_LEAK, True, False,
                   R.WINDOWS_SENSITIVE_PATHS, False, False, False)
 
 
+# Rule families the audit can be limited to; all of them by default.
+FAMILIES = ("reachable", "banners", "security_headers", "public_cache", "sensitive_cache",
+            "cookies", "no_cookies", "js_writes", "sourcebuster", "wpforms", "no_client_side")
+CLIENT_SIDE = {"js_writes", "sourcebuster", "wpforms", "no_client_side"}
+
+
 # --- probe plan ------------------------------------------------------------
 
 def _requests(distinct_gets: bool) -> Column:
@@ -363,21 +369,45 @@ def _js_write_findings() -> Column:
                               F.substring(m, 1, R.JS_DETAIL_CHARS)))).otherwise(_none())
 
 
-def request_findings(rules: RuleSet) -> Column:
+def request_findings(rules: RuleSet, families=FAMILIES) -> Column:
     """Array of findings for one planned request joined to its capture."""
     method, path = F.col("method"), F.col("path")
     head = method == "HEAD"
-    parts = [
-        F.when(head & (path == "/"), F.concat(_banner_findings(rules),
-                                             _security_header_findings())).otherwise(_none()),
-        F.when(head & path.isin(*R.PUBLIC_PATHS), _public_cache_finding(rules)).otherwise(_none()),
-        F.when(head & path.isin(*rules.sensitive_paths), _sensitive_cache_finding(rules))
-        .otherwise(_none()),
-        F.when(is_cookie_request(rules), cookie_request_findings(rules)).otherwise(_none()),
-    ]
-    if rules.client_side:
+    fam = set(families)
+    parts = []
+    if "banners" in fam:
+        parts.append(F.when(head & (path == "/"), _banner_findings(rules)).otherwise(_none()))
+    if "security_headers" in fam:
+        parts.append(F.when(head & (path == "/"), _security_header_findings()).otherwise(_none()))
+    if "public_cache" in fam:
+        parts.append(F.when(head & path.isin(*R.PUBLIC_PATHS), _public_cache_finding(rules))
+                     .otherwise(_none()))
+    if "sensitive_cache" in fam:
+        parts.append(F.when(head & path.isin(*rules.sensitive_paths),
+                            _sensitive_cache_finding(rules)).otherwise(_none()))
+    if "cookies" in fam:
+        parts.append(F.when(is_cookie_request(rules), cookie_request_findings(rules))
+                     .otherwise(_none()))
+    if rules.client_side and "js_writes" in fam:
         parts.append(F.when(method == "GET", _js_write_findings()).otherwise(_none()))
-    return F.concat(*parts)
+    return F.concat(*parts) if parts else _none()
+
+
+def _needed_requests(rules: RuleSet, fam: set) -> Column:
+    """The planned requests the selected families read (HEAD '/' always, so
+    every audited site keeps at least one row)."""
+    method, path = F.col("method"), F.col("path")
+    head = method == "HEAD"
+    need = head & (path == "/")
+    if "public_cache" in fam:
+        need = need | (head & path.isin(*R.PUBLIC_PATHS))
+    if "sensitive_cache" in fam:
+        need = need | (head & path.isin(*rules.sensitive_paths))
+    if fam & {"cookies", "no_cookies"}:
+        need = need | is_cookie_request(rules)
+    if rules.client_side and fam & CLIENT_SIDE:
+        need = need | (method == "GET")
+    return need
 
 
 def is_cookie_request(rules: RuleSet) -> Column:
@@ -403,9 +433,13 @@ def planned_requests(sites: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame | None,
-                   rules: RuleSet = LINUX) -> DataFrame:
+                   rules: RuleSet = LINUX, families=FAMILIES) -> DataFrame:
     """The findings table of the audit for every reachable site.
 
+    ``families`` limits the audit to some rule families (see ``FAMILIES``):
+    only the requests, body facts and per-site aggregates they need are
+    computed, so a single-rule report does not pay for the whole audit.
+
     Repeated captures are not removed with a shuffle of their own: a repeat
     yields an identical array of findings, and the per-site step collects
     those arrays as a set, while its other aggregates ignore repeats anyway.
@@ -414,38 +448,49 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
     on ``target``.
     """
     spark = targets.sparkSession
+    fam = set(families)
+    unknown = fam - set(FAMILIES)
+    if unknown:
+        raise ValueError(f"unknown rule families: {sorted(unknown)}")
+    client = fam & CLIENT_SIDE if rules.client_side else set()
+    need = _needed_requests(rules, fam)
     sites = sites_from_targets(targets).filter(F.col("reachable"))
-    feats = capture_features(captures, rules)
-    rows = planned_requests(sites, feats).withColumn("_f", request_findings(rules))
-
-    aggs = [F.flatten(F.collect_set("_f")).alias("_req"),
-            F.bool_or(is_cookie_request(rules) & (F.col("method") == "GET")
-                      & (F.size(_cookie_lines(F.col("lines"), rules)) > 0)).alias("_get_cookie")]
-    if rules.client_side:
+    feats = capture_features(captures.filter(need), rules, with_body=bool(client))
+    rows = planned_requests(sites, feats).filter(need) \
+        .withColumn("_f", request_findings(rules, fam))
+
+    aggs = [F.flatten(F.collect_set("_f")).alias("_req")]
+    if "no_cookies" in fam:
+        aggs.append(F.bool_or(is_cookie_request(rules) & (F.col("method") == "GET")
+                              & (F.size(_cookie_lines(F.col("lines"), rules)) > 0))
+                    .alias("_get_cookie"))
+    if client:
         get_ok = (F.col("method") == "GET") & F.coalesce(F.col("eligible"), F.lit(False))
         sb_cond = get_ok & F.col("sbjs")
         cookie_lines = _cookie_lines(F.col("lines"), rules)
         wpf_lines = F.filter(cookie_lines, lambda l: F.contains(F.lower(l), F.lit(R.WPF_COOKIE)))
         has_a = F.size(wpf_lines) > 0
         wpf_cond = get_ok & (has_a | F.col("wpf_script") | F.col("wpf_body"))
-        aggs += [
-            F.bool_or(get_ok & (F.size(F.col("js_writes")) > 0)).alias("_js"),
-            F.min_by(F.when(sb_cond, F.struct("path", "sb_src", "sb_body_secure")),
-                     F.when(sb_cond, F.col("path_index"))).alias("_sb"),
-            F.min_by(F.when(wpf_cond, F.struct(
+        if client & {"js_writes", "no_client_side"}:
+            aggs.append(F.bool_or(get_ok & (F.size(F.col("js_writes")) > 0)).alias("_js"))
+        if client & {"sourcebuster", "no_client_side"}:
+            aggs.append(F.min_by(F.when(sb_cond, F.struct("path", "sb_src", "sb_body_secure")),
+                                 F.when(sb_cond, F.col("path_index"))).alias("_sb"))
+        if client & {"wpforms", "no_client_side"}:
+            aggs.append(F.min_by(F.when(wpf_cond, F.struct(
                 "path", has_a.alias("a"),
                 F.exists(wpf_lines, lambda l: l.rlike(R.COOKIE_SECURE)).alias("a_secure"))),
-                F.when(wpf_cond, F.col("path_index"))).alias("_wpf"),
-        ]
+                F.when(wpf_cond, F.col("path_index"))).alias("_wpf"))
     per_site = rows.groupBy("target").agg(*aggs)
 
     site_rows = []
-    if rules.count_reachable:
+    if rules.count_reachable and "reachable" in fam:
         site_rows.append(F.array(_finding("reachable", None, None, 0, "PASS", "site answered")))
-    site_rows.append(F.when(~F.coalesce(F.col("_get_cookie"), F.lit(False)), F.array(
-        _finding("no_cookies", None, None, 0, "WARN", "no Set-Cookie on any GET response")))
-        .otherwise(_none()))
-    if rules.client_side:
+    if "no_cookies" in fam:
+        site_rows.append(F.when(~F.coalesce(F.col("_get_cookie"), F.lit(False)), F.array(
+            _finding("no_cookies", None, None, 0, "WARN", "no Set-Cookie on any GET response")))
+            .otherwise(_none()))
+    if "sourcebuster" in client:
         url = F.col("_sb.sb_src")
         resolved = (F.when(url.startswith("//"), F.concat(F.lit("https:"), url))
                     .when(url.startswith("/"), F.concat(F.col("target"), url))
@@ -466,11 +511,13 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
             "sourcebuster", "GET", F.col("_sb.path"), 0, F.when(secure, "PASS").otherwise("FAIL"),
             F.concat(F.lit("script "), F.coalesce(F.col("sb_url"), F.lit("inline"))))))
             .otherwise(_none()))
+    if "wpforms" in client:
         wpf_sev = F.when(F.col("_wpf.a") & ~F.col("_wpf.a_secure"), "FAIL").otherwise("WARN")
         site_rows.append(F.when(F.col("_wpf").isNotNull(), F.array(_finding(
             "wpforms", "GET", F.col("_wpf.path"), 0, wpf_sev,
             F.when(F.col("_wpf.a"), "_wpfuuid cookie").otherwise("WPForms tracker on page"))))
             .otherwise(_none()))
+    if "no_client_side" in client:
         none_found = (~F.coalesce(F.col("_js"), F.lit(False)) & F.col("_sb").isNull()
                       & F.col("_wpf").isNull())
         site_rows.append(F.when(none_found, F.array(_finding(
@@ -512,9 +559,9 @@ def scorecard(targets: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def audit_http(targets: DataFrame, captures: DataFrame, scripts: DataFrame | None = None,
-               profile: str = "linux") -> DataFrame:
-    """The whole audit under the ``"linux"`` (default) or ``"windows"`` rule set."""
+               profile: str = "linux", families=FAMILIES) -> DataFrame:
+    """The audit under the ``"linux"`` (default) or ``"windows"`` rule set."""
     rules = {"linux": LINUX, "windows": WINDOWS}.get(profile)
     if rules is None:
         raise ValueError(f"profile must be 'linux' or 'windows', got {profile!r}")
-    return audit_findings(targets, captures, scripts, rules)
+    return audit_findings(targets, captures, scripts, rules, families)

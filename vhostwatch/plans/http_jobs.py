@@ -56,12 +56,9 @@ def _inputs(spark, data_dir):
             read_table(spark, data_dir, "script_bodies"))
 
 
-def _findings(spark, data_dir, rules=H.LINUX, rule_names=None):
+def _findings(spark, data_dir, rules=H.LINUX, families=H.FAMILIES):
     targets, captures, scripts = _inputs(spark, data_dir)
-    f = H.audit_findings(targets, captures, scripts, rules)
-    if rule_names:
-        f = f.filter(F.col("rule").isin(*rule_names))
-    return f
+    return H.audit_findings(targets, captures, scripts, rules, families)
 
 
 def probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,53 +113,52 @@ def reachability_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def banner_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four banner-disclosure findings per reachable site."""
-    return _findings(spark, data_dir, rule_names=["x_powered_by", "server_banner",
-                                                  "aspnet_version", "x_generator"])
+    return _findings(spark, data_dir, families=["banners"])
 
 
 def cookie_attribute_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """HttpOnly / Secure / SameSite grading of every Set-Cookie line."""
-    return _findings(spark, data_dir, rule_names=["cookie_flags"])
+    return _findings(spark, data_dir, families=["cookies"])
 
 
 def cookie_absence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One WARN per reachable site that set no cookie on any GET."""
-    return _findings(spark, data_dir, rule_names=["no_cookies"])
+    return _findings(spark, data_dir, families=["no_cookies"])
 
 
 def sensitive_cache_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensitive pages must forbid caching."""
-    return _findings(spark, data_dir, rule_names=["sensitive_cache"])
+    return _findings(spark, data_dir, families=["sensitive_cache"])
 
 
 def public_cache_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public pages should send Cache-Control."""
-    return _findings(spark, data_dir, rule_names=["public_cache"])
+    return _findings(spark, data_dir, families=["public_cache"])
 
 
 def security_header_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six recommended security headers on the home page."""
-    return _findings(spark, data_dir, rule_names=list(R.RECOMMENDED_HEADERS))
+    return _findings(spark, data_dir, families=["security_headers"])
 
 
 def js_cookie_write_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookie writes in page scripts, graded for the Secure attribute."""
-    return _findings(spark, data_dir, rule_names=["js_cookie_write"])
+    return _findings(spark, data_dir, families=["js_writes"])
 
 
 def sourcebuster_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sourcebuster tracker configured for secure cookies?"""
-    return _findings(spark, data_dir, rule_names=["sourcebuster"])
+    return _findings(spark, data_dir, families=["sourcebuster"])
 
 
 def wpforms_tracker_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """WPForms user-journey tracker cookie or script on the first page showing it."""
-    return _findings(spark, data_dir, rule_names=["wpforms"])
+    return _findings(spark, data_dir, families=["wpforms"])
 
 
 def client_side_absence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One WARN per reachable site without client-side cookie evidence."""
-    return _findings(spark, data_dir, rule_names=["no_client_side"])
+    return _findings(spark, data_dir, families=["no_client_side"])
 
 
 def cookie_failures_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +180,7 @@ def missing_header_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     Every audited site has exactly one finding per header, so the per-header
     row count is the number of audited sites.
     """
-    f = _findings(spark, data_dir, rule_names=list(R.RECOMMENDED_HEADERS))
+    f = _findings(spark, data_dir, families=["security_headers"])
     counts = f.groupBy(F.col("rule").alias("header")).agg(
         F.count(F.lit(1)).alias("sites"),
         F.count_if(F.col("severity") == "WARN").alias("missing_sites"))
