@@ -531,7 +531,7 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
 def cookie_lines(targets: DataFrame, captures: DataFrame, rules: RuleSet = LINUX) -> DataFrame:
     """Every graded Set-Cookie line of reachable sites with its name and flags."""
     sites = sites_from_targets(targets).filter(F.col("reachable"))
-    feats = capture_features(captures, rules, with_body=False) \
+    feats = capture_features(captures.filter(is_cookie_request(rules)), rules, with_body=False) \
         .dropDuplicates(["target", "method", "path"])
     rows = planned_requests(sites, feats).filter(is_cookie_request(rules))
     out = rows.select("target", "method", "path",
