@@ -66,3 +66,19 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     facts = M.file_facts(read_table(spark, d, "file_inventory"))
     assert ind == sorted(tuple(r) for r in M.compromise_indicators(facts).collect())
     assert trans == sorted(tuple(r) for r in MJ.setting_transitions(spark, d).collect())
+
+
+@pytest.mark.parametrize("job,kinds", [
+    ("affected_plugins", {"affected_plugin"}),
+    ("backdoor_modules", {"backdoor_module", "backdoor_class"}),
+    ("signature_hits", {"signature"}),
+    ("dropper_files", {"dropper"}),
+    ("config_infections", {"config_size", "config_c2", "config_chain", "config_loader"}),
+    ("c2_references", {"c2_reference"}),
+])
+def test_indicator_jobs_equal_full_scan(spark, job, kinds):
+    from vhostwatch.plans import compromise_jobs as CJ
+    d = data_dir("sf0.01")
+    full = sorted(tuple(r) for r in CJ._indicators(spark, d).collect() if r.indicator in kinds)
+    alone = sorted(tuple(r) for r in getattr(CJ, job)(spark, d).collect())
+    assert alone == full and alone

@@ -99,19 +99,30 @@ def assign_to_sites(facts: DataFrame, sites: DataFrame) -> DataFrame:
             .withColumn("rel_path", C.relative_to("path", "site_dir")))
 
 
-def scan_relevant(facts: DataFrame) -> DataFrame:
-    """Semi-join reduction: only entries that can yield an indicator.
+PLUGIN_INDICATORS = ("affected_plugin", "backdoor_module", "backdoor_class", "signature")
+CONFIG_INDICATORS = ("config_size", "config_c2", "config_chain", "config_loader")
+ALL_INDICATORS = PLUGIN_INDICATORS + ("dropper",) + CONFIG_INDICATORS + ("c2_reference",)
+
+
+def scan_relevant(facts: DataFrame, indicators=ALL_INDICATORS) -> DataFrame:
+    """Semi-join reduction: only entries that can yield one of ``indicators``.
 
     Listed plugins' trees, droppers, configs and PHP files naming the command
     host. Everything else (uploads, themes, other plugins) is dropped before
     the ancestor explosion multiplies rows by path depth.
     """
     path = F.col("path")
-    return facts.filter(
-        path.rlike(_LISTED_PLUGIN_PATH)
-        | path.endswith("/" + R.DROPPER_NAME)
-        | path.endswith(_CONFIG_SUFFIX)
-        | F.col("c2"))
+    wanted = set(indicators)
+    keep = F.lit(False)
+    if wanted & set(PLUGIN_INDICATORS):
+        keep = keep | path.rlike(_LISTED_PLUGIN_PATH)
+    if "dropper" in wanted:
+        keep = keep | path.endswith("/" + R.DROPPER_NAME)
+    if wanted & set(CONFIG_INDICATORS):
+        keep = keep | path.endswith(_CONFIG_SUFFIX)
+    if "c2_reference" in wanted:
+        keep = keep | F.col("c2")
+    return facts.filter(keep)
 
 
 def _null_str():
@@ -168,12 +179,18 @@ def indicators_from_site_files(site_files: DataFrame) -> DataFrame:
             .distinct())
 
 
-def compromise_indicators(facts: DataFrame, sites: DataFrame | None = None) -> DataFrame:
-    """All indicator rows of the scan: plugins, modules, signatures, droppers,
-    config infections and command-host references, without repeats."""
+def compromise_indicators(facts: DataFrame, sites: DataFrame | None = None,
+                          indicators=ALL_INDICATORS) -> DataFrame:
+    """Indicator rows of the scan (all kinds by default): plugins, modules,
+    signatures, droppers, config infections and command-host references,
+    without repeats. Limiting ``indicators`` limits the rows scanned for them.
+    """
     if sites is None:
         sites = discover_sites(facts)
-    return indicators_from_site_files(assign_to_sites(scan_relevant(facts), sites))
+    found = indicators_from_site_files(assign_to_sites(scan_relevant(facts, indicators), sites))
+    if set(indicators) != set(ALL_INDICATORS):
+        found = found.filter(F.col("indicator").isin(*indicators))
+    return found
 
 
 def site_verdicts(sites: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -22,11 +22,8 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.file_facts(read_table(spark, data_dir, "file_inventory"))
 
 
-def _indicators(spark, data_dir, indicator_names=None):
-    ind = M.compromise_indicators(_facts(spark, data_dir))
-    if indicator_names:
-        ind = ind.filter(F.col("indicator").isin(*indicator_names))
-    return ind
+def _indicators(spark, data_dir, indicator_names=M.ALL_INDICATORS):
+    return M.compromise_indicators(_facts(spark, data_dir), indicators=indicator_names)
 
 
 def discover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
