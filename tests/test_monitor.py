@@ -159,3 +159,15 @@ def test_monitor_rerun_adds_no_message(spark, scratch):
     assert spark.read.parquet(outbox).count() == held
     states = glob.glob(os.path.join(scratch, "setting_state", "*", "_PUBLISHED"))
     assert len(states) == 2
+
+
+def test_unmonitored_watchlist_small(spark):
+    # Made-up domains: one silent with repeated and invalid polls, one healthy,
+    # one watched but never polled and not in the panel.
+    watch = spark.createDataFrame([("s", "quiet.x", "a@x", None), ("s", "ok.x", "b@x", None),
+                                   ("s", "gone.x", "c@x", None)], schemas.WATCHLIST)
+    obs = polls(spark, [("s", "quiet.x", T0, 1, "n/a"), ("s", "quiet.x", T0, 1, "n/a"),
+                        ("s", "quiet.x", T0, 2, "true "), ("s", "ok.x", T0, 3, "TRUE")])
+    doms = spark.createDataFrame([("s", 1, "quiet.x"), ("s", 2, "ok.x")], schemas.DOMAINS)
+    got = sorted(tuple(r) for r in MO.unmonitored_watchlist(watch, obs, doms).collect())
+    assert got == [("s", "gone.x", 0, False), ("s", "quiet.x", 2, True)]

@@ -186,17 +186,22 @@ def open_outages(polls: DataFrame, trans: DataFrame) -> DataFrame:
 
 def unmonitored_watchlist(watchlist: DataFrame, observations: DataFrame,
                           domains: DataFrame) -> DataFrame:
-    """Watched domains that never produced a valid poll, with their poll count."""
+    """Watched domains that never produced a valid poll, with their poll count.
+
+    Validity is an "any" aggregate, which repeats cannot change, so no poll is
+    de-duplicated for it; distinct polls are counted only for the watched
+    domains found silent, after a semi-join keeps just their polls.
+    """
     watch = watchlist.select(*KEY).distinct()
-    polls = unique_by_key(observations.select(*KEY, "seq", "raw_value"), "seq")
-    per = polls.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("polls"),
+    validity = observations.groupBy(*KEY).agg(
         F.bool_or(C.setting_status("raw_value").isNotNull()).alias("any_valid"))
+    silent = (watch.join(validity, KEY, "left")
+              .filter(~F.coalesce(F.col("any_valid"), F.lit(False))).select(*KEY))
+    counts = (observations.select(*KEY, "seq").join(silent, KEY, "left_semi")
+              .groupBy(*KEY).agg(F.count_distinct("seq").alias("polls")))
     panel = domains.select("server", F.col("name").alias("domain")).distinct() \
         .withColumn("in_panel", F.lit(True))
-    out = (watch.join(per, KEY, "left")
-           .filter(~F.coalesce(F.col("any_valid"), F.lit(False)))
-           .join(panel, KEY, "left"))
+    out = silent.join(counts, KEY, "left").join(panel, KEY, "left")
     return out.select(*KEY, F.coalesce(F.col("polls"), F.lit(0)).cast("bigint").alias("polls"),
                       F.coalesce(F.col("in_panel"), F.lit(False)).alias("in_panel"))
 
