@@ -78,14 +78,28 @@ def _server_rows(files: DataFrame) -> DataFrame:
         F.col("path").rlike(R.BACKUP_DIR).alias("in_backup_dir"))
 
 
+def _servers(files: DataFrame) -> DataFrame:
+    """Every server of the inventory and whether it has a backup folder.
+
+    Both are "any" facts that repeated rows cannot change, so they come from
+    an aggregate with a map-side partial step and no de-duplication.
+    """
+    return files.groupBy("server").agg(
+        F.bool_or(F.col("path").rlike(R.BACKUP_DIR)).alias("has_dir"))
+
+
 def retention_summary(files: DataFrame, as_of: dt.datetime,
                       days: int = R.DEFAULT_RETENTION_DAYS) -> DataFrame:
-    """Per server: expired file count and a one-phrase status."""
+    """Per server: expired file count and a one-phrase status.
+
+    Only the expired backup files are de-duplicated and counted; the rest of
+    the inventory is read once for the server list.
+    """
     validate_days(days)
-    rows = _server_rows(files)
-    agg = rows.groupBy("server").agg(
-        F.count_if(F.col("is_backup") & expired_condition(as_of, days)).alias("expired_count"),
-        F.bool_or("in_backup_dir").alias("has_dir"))
+    counts = expired_backups(files, as_of, days).groupBy("server").agg(
+        F.count(F.lit(1)).alias("expired_count"))
+    agg = _servers(files).join(counts, "server", "left").withColumn(
+        "expired_count", F.coalesce(F.col("expired_count"), F.lit(0)).cast("bigint"))
     status = (F.when(~F.col("has_dir"), "no backup directories")
               .when(F.col("expired_count") == 0, "nothing to delete")
               .otherwise("files to delete"))
@@ -96,21 +110,25 @@ def retention_what_if(files: DataFrame, as_of: dt.datetime,
                       days_list=R.WHAT_IF_DAYS) -> DataFrame:
     """Per server and retention period: files and bytes that would expire.
 
-    All periods are evaluated in one aggregation pass and unpivoted after.
+    Backup files older than the shortest period are de-duplicated once; all
+    periods are then counted in one aggregation and unpivoted.
     """
     for d in days_list:
         validate_days(d)
-    rows = _server_rows(files)
+    shortest = min(days_list)
+    candidates = expired_backups(files, as_of, shortest)
     aggs = []
     for d in days_list:
-        hit = F.col("is_backup") & expired_condition(as_of, d)
+        hit = expired_condition(as_of, d)
         aggs += [F.count_if(hit).alias(f"f{d}"),
                  F.sum(F.when(hit, F.col("size_bytes")).otherwise(F.lit(0))).alias(f"b{d}")]
-    wide = rows.groupBy("server").agg(*aggs)
+    wide = _servers(files).select("server").join(
+        candidates.groupBy("server").agg(*aggs), "server", "left")
     stack = ", ".join(f"{d}, f{d}, b{d}" for d in days_list)
     return wide.select("server", F.expr(
         f"stack({len(days_list)}, {stack}) as (days, expired_files, expired_bytes)")) \
-        .select("server", F.col("days").cast("int"), F.col("expired_files").cast("bigint"),
+        .select("server", F.col("days").cast("int"),
+                F.coalesce(F.col("expired_files"), F.lit(0)).cast("bigint").alias("expired_files"),
                 F.coalesce(F.col("expired_bytes"), F.lit(0)).cast("bigint").alias("expired_bytes"))
 
 
