@@ -158,15 +158,17 @@ def parse_headers(captures: DataFrame) -> DataFrame:
 
 
 def final_status(captures: DataFrame) -> DataFrame:
-    """Per distinct capture: redirect hop count and the final status code."""
-    distinct = captures.select("target", "method", "path", "raw_headers") \
-        .dropDuplicates(["target", "method", "path"])
+    """Per distinct capture: redirect hop count and the final status code.
+
+    The header text is reduced to these three values before repeats are
+    dropped, so no text crosses the shuffle.
+    """
     status = _status_lines(C.header_lines(F.coalesce(F.col("raw_headers"), F.lit(""))))
     hops = F.size(status)
-    return distinct.select(
+    return captures.select(
         "target", "method", "path", hops.cast("int").alias("hops"),
         status_code(F.try_element_at(status, F.lit(-1))).alias("final_status"),
-        (hops > 1).alias("redirected"))
+        (hops > 1).alias("redirected")).distinct()
 
 
 # --- capture features ------------------------------------------------------
@@ -531,16 +533,17 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
 def cookie_lines(targets: DataFrame, captures: DataFrame, rules: RuleSet = LINUX) -> DataFrame:
     """Every graded Set-Cookie line of reachable sites with its name and flags."""
     sites = sites_from_targets(targets).filter(F.col("reachable"))
-    feats = capture_features(captures.filter(is_cookie_request(rules)), rules, with_body=False) \
-        .dropDuplicates(["target", "method", "path"])
+    feats = capture_features(captures.filter(is_cookie_request(rules)), rules, with_body=False)
     rows = planned_requests(sites, feats).filter(is_cookie_request(rules))
     out = rows.select("target", "method", "path",
                       F.posexplode(_cookie_lines(F.col("lines"), rules)).alias("ordinal", "line"))
     flags = cookie_flags(F.col("line"), rules)
-    return out.select("target", "method", "path", F.col("ordinal").cast("int"), "line",
+    # A repeated capture repeats its lines exactly; each line is reduced to its
+    # name and flags before the repeats are dropped.
+    return out.select("target", "method", "path", F.col("ordinal").cast("int"),
                       cookie_name(F.col("line")).alias("cookie_name"),
                       flags[0][1].alias("httponly"), flags[1][1].alias("secure"),
-                      flags[2][1].alias("samesite"))
+                      flags[2][1].alias("samesite")).distinct()
 
 
 def scorecard(targets: DataFrame, findings: DataFrame) -> DataFrame:

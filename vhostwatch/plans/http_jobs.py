@@ -197,10 +197,11 @@ def _server_values(spark, data_dir):
     """(site, Server value) pairs of reachable sites; null for sites without one."""
     targets, captures, _ = _inputs(spark, data_dir)
     sites = sites_from_targets(targets).filter(F.col("reachable")).select("target")
-    head = (H.capture_features(captures.filter((F.col("method") == "HEAD")
-                                               & (F.col("path") == "/")), with_body=False)
-            .dropDuplicates(["target", "method", "path"]))
+    head = H.capture_features(captures.filter((F.col("method") == "HEAD")
+                                              & (F.col("path") == "/")), with_body=False)
     vals = F.transform(F.filter("lines", lambda l: H.header_name(l) == "server"), H.header_value)
+    # Repeated captures give the same (site, value) pairs; the final distinct
+    # removes them, so the header text is never de-duplicated itself.
     per = sites.join(head.select("target", vals.alias("vals")), "target", "left")
     exploded = per.select("target", F.explode_outer(
         F.when(F.size("vals") > 0, F.col("vals"))).alias("server_value"))
