@@ -43,6 +43,10 @@ BATCH = {
     "setting_transitions": MJ.setting_transitions,
     "open_setting_outages": MJ.open_setting_outages,
     "retention_what_if": RJ.retention_what_if,
+    "retention_server_summary": RJ.retention_server_summary,
+    "capture_final_status": HJ.capture_final_status,
+    "server_banner_inventory": HJ.server_banner_inventory,
+    "unmonitored_watchlist": MJ.unmonitored_watchlist,
     "orphaned_backups": DJ.orphaned_backups,
 }
 
