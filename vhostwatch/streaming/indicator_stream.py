@@ -7,8 +7,10 @@ depends on rows existing, so the set of indicators only grows. Each batch:
 1. reduces its rows to narrow facts and keeps only the rows that can ever
    matter (the semi-join reduction of the batch scan), appending them to a
    facts table under ``facts/batch=<id>``;
-2. recomputes the indicators over all kept facts and appends those not
-   produced by earlier batches under ``indicators/batch=<id>``.
+2. recomputes the indicators of the sites the batch touched (every site
+   above one of its rows, which includes sites it discovers) from all kept
+   facts, and appends those not produced by earlier batches under
+   ``indicators/batch=<id>``.
 
 Each batch is written once into its own attempt folder and published; a
 batch replayed after a failure finds its published attempt and writes
@@ -45,8 +47,15 @@ def indicator_batch_writer(folder: str):
         write_batch(M.scan_relevant(batch), facts_dir, batch_id)
         facts = read_batches(spark, facts_dir, FACT_SCHEMA, below=batch_id + 1) \
             .dropDuplicates(["server", "path"])
-        current = M.compromise_indicators(facts)
-        earlier = read_batches(spark, ind_dir, INDICATOR_SCHEMA, below=batch_id)
+        new = read_batches(spark, facts_dir, FACT_SCHEMA, below=batch_id + 1) \
+            .filter(F.input_file_name().contains(f"/batch={batch_id}/"))
+        sites = M.discover_sites(facts)
+        # Only sites above a row of this batch can gain an indicator (a new
+        # site's own wp-config.php is such a row), so only they are rescanned.
+        touched = M.assign_to_sites(new, sites).select("server", "site_dir").distinct()
+        current = M.indicators_from_site_files(M.assign_to_sites(facts, touched))
+        earlier = read_batches(spark, ind_dir, INDICATOR_SCHEMA, below=batch_id) \
+            .join(touched, ["server", "site_dir"], "left_semi")
         cur, old = current.alias("cur"), earlier.alias("old")
         same = [F.col(f"cur.{c}").eqNullSafe(F.col(f"old.{c}")) for c in M.INDICATOR_COLUMNS]
         write_batch(cur.join(old, same, "left_anti"), ind_dir, batch_id)
