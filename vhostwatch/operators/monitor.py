@@ -88,13 +88,17 @@ def latest_status(polls: DataFrame) -> DataFrame:
 
 
 def advance_state(state: DataFrame, observations: DataFrame,
-                  bucket_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
+                  bucket_seconds: int = 3600,
+                  state_is_unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fold new polls into the stored status: returns (new_state, transitions).
 
     Polls not later than a domain's stored row are ignored; domains with no
-    valid later poll keep their stored row.
+    valid later poll keep their stored row. ``state_is_unique`` skips the
+    de-duplication of a state this package wrote itself (one row per domain).
     """
-    state = unique_by_key(state.select(*KEY, "status", "observed_at", "seq"), *KEY)
+    state = state.select(*KEY, "status", "observed_at", "seq")
+    if not state_is_unique:
+        state = unique_by_key(state, *KEY)
     polls = later_than_state(valid_polls(observations), state)
     trans = transitions(polls, seed=state.select(*KEY, "status"), bucket_seconds=bucket_seconds)
     newest = latest_status(polls)

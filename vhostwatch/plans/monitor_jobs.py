@@ -168,7 +168,7 @@ def daily_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         todays = obs.filter((F.col("observed_at") >= F.lit(start))
                             & (F.col("observed_at") < F.lit(start + dt.timedelta(days=1))))
-        new_state, trans = MO.advance_state(state, todays)
+        new_state, trans = MO.advance_state(state, todays, state_is_unique=bool(steps))
         # One table per step holds both outputs, so each step is one job.
         step = (trans.select(F.lit("transition").alias("part"), *MO.TRANSITION_COLUMNS)
                 .unionByName(new_state.select(F.lit("state").alias("part"), *state_cols),
