@@ -43,6 +43,7 @@ CASES = [
      ["target", "method", "path", "hops", "final_status", "redirected"]),
     ("discover_sites", CJ.discover_sites, CJ.DISCOVER_SITES_SQL, ["server", "site_dir"]),
     ("site_verdicts", CJ.site_verdicts, CJ.site_verdicts_sql(), VERDICT),
+    ("plugin_compromise_scan", CJ.plugin_compromise_scan, CJ.site_verdicts_sql(), VERDICT),
     ("compromise_fleet_summary", CJ.compromise_fleet_summary, CJ.compromise_fleet_summary_sql(),
      ["server", "sites_scanned", "with_plugin", "with_backdoor", "compromised", "headline"]),
     ("signature_prevalence", CJ.signature_prevalence, CJ.signature_prevalence_sql(),
