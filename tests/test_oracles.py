@@ -10,6 +10,7 @@ from vhostwatch.plans import database_jobs as DJ
 from vhostwatch.plans import http_jobs as HJ
 from vhostwatch.plans import monitor_jobs as MJ
 from vhostwatch.plans import retention_jobs as RJ
+from vhostwatch.plans import snapshot_jobs as SN
 from vhostwatch.plans import compromise_jobs as CJ
 from vhostwatch.plans import fleet_jobs as FJ
 
@@ -44,6 +45,8 @@ CASES = [
     ("discover_sites", CJ.discover_sites, CJ.DISCOVER_SITES_SQL, ["server", "site_dir"]),
     ("site_verdicts", CJ.site_verdicts, CJ.site_verdicts_sql(), VERDICT),
     ("plugin_compromise_scan", CJ.plugin_compromise_scan, CJ.site_verdicts_sql(), VERDICT),
+    ("catalog_load", SN.catalog_load, SN.CATALOG_LOAD_SQL,
+     ["server", "databases", "domains", "hosting_rows"]),
     ("compromise_fleet_summary", CJ.compromise_fleet_summary, CJ.compromise_fleet_summary_sql(),
      ["server", "sites_scanned", "with_plugin", "with_backdoor", "compromised", "headline"]),
     ("signature_prevalence", CJ.signature_prevalence, CJ.signature_prevalence_sql(),

@@ -117,3 +117,17 @@ def audit_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
                                      F.lit(None).cast("string").alias("server"), "site",
                                      F.col("severity").alias("result"), "advice", "line")))
     return write_table(both, f"{folder}/report_table")
+
+
+# Reference SQL (DuckDB) for the per-server catalog counts, used by the tests.
+CATALOG_LOAD_SQL = """
+WITH c AS (SELECT DISTINCT server, db_name FROM db_catalog),
+d AS (SELECT DISTINCT ON (server, id) server, id FROM domains),
+h AS (SELECT DISTINCT ON (server, dom_id) server, dom_id FROM hosting),
+s AS (SELECT server FROM c UNION SELECT server FROM d UNION SELECT server FROM h)
+SELECT s.server,
+       (SELECT count(*) FROM c WHERE c.server = s.server) AS databases,
+       (SELECT count(*) FROM d WHERE d.server = s.server) AS domains,
+       (SELECT count(*) FROM h WHERE h.server = s.server) AS hosting_rows
+FROM s
+"""
