@@ -19,7 +19,7 @@ from vhostwatch.session import new_run_dir
 from vhostwatch.sinks.tables import write_table
 
 GROUP_BYTES = 24 << 20
-MAX_SHARDS = 64
+SHARDS = 32
 FLUSH = 4_000_000
 
 
@@ -122,9 +122,8 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     folder = new_run_dir(docs.sparkSession, "ngrams")
     size = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
     groups = (size[0] or 0) // GROUP_BYTES + 1
-    shards = min(MAX_SHARDS, -(-groups // 2))
-    blocks = -(-groups // shards)
-    table = write_table(count_table(docs, tokenizer, shards), f"{folder}/counts")
+    blocks = -(-groups // SHARDS)
+    table = write_table(count_table(docs, tokenizer, SHARDS), f"{folder}/counts")
     vocabulary = WordTokenizer(tokenizer).vocabulary
     single = single_counts(table, vocabulary)
     tokens = int(single.sum())
@@ -134,9 +133,9 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     def explode(batches):
         for ids, count, keys in bigrams(batches, tokenizer):
             owner = np.repeat(np.arange(len(ids)), count)
-            order, at = by_shard(keys, shards)
+            order, at = by_shard(keys, SHARDS)
             block = int(ids[0]) * 0x9E3779B97F4A7C15 % (1 << 64) * blocks >> 64
-            for s in range(shards):
+            for s in range(SHARDS):
                 some = order[at[s]:at[s + 1]]
                 n = np.bincount(owner[some], minlength=len(ids))
                 yield pa.RecordBatch.from_arrays(

@@ -25,6 +25,7 @@ from vhostwatch.sinks.tables import write_table
 
 BLANKS = [(0x20, 0x20), (0x09, 0x0D)]
 SAMPLE = 4096
+PARTS = 4  # fewer parts mean more probes but far fewer false candidates
 PROBE_COST = 4.0
 
 
@@ -141,14 +142,11 @@ def _choose(n: int, k: int) -> int:
     return out
 
 
-def plan_search(sample: np.ndarray, distance: int, total: int) -> list[tuple[int, list[int]]]:
-    """Per part its bit mask and the changes to probe, for the cheapest number of parts."""
-    options = []
-    for n_parts in range(2, distance + 2):
-        parts = correlated_parts(sample, n_parts)
-        cost, thresholds = allocate(sample, parts, distance, total)
-        options.append((cost, n_parts, parts, thresholds))
-    _, _, parts, thresholds = min(options)
+def plan_search(sample: np.ndarray, distance: int, total: int,
+                n_parts: int) -> list[tuple[int, list[int]]]:
+    """Per part its bit mask and the changes to probe."""
+    parts = correlated_parts(sample, n_parts)
+    _, thresholds = allocate(sample, parts, distance, total)
     return [(sum(1 << b for b in part),
              [sum(1 << b for b in flip) for k in range(t + 1) for flip in combinations(part, k)])
             for part, t in zip(parts, thresholds) if t >= 0]
@@ -200,7 +198,7 @@ def bucket_roots(fps: np.ndarray, bucket: np.ndarray, distance: int) -> np.ndarr
     return root
 
 
-def links(distinct: DataFrame, distance: int) -> DataFrame:
+def links(distinct: DataFrame, distance: int, n_parts: int = PARTS) -> DataFrame:
     """Edges ``(a, b)`` that connect all fingerprints within ``distance`` bits.
 
     ``distinct`` holds each fingerprint once. Not every close pair is listed,
@@ -212,7 +210,7 @@ def links(distinct: DataFrame, distance: int) -> DataFrame:
     schema = "a bigint, b bigint"
     if total < 2:
         return distinct.sparkSession.createDataFrame([], schema)
-    plan = plan_search(sample, distance, total)
+    plan = plan_search(sample, distance, total, n_parts)
 
     def probe(batches):
         for batch in batches:
