@@ -171,3 +171,23 @@ def test_unmonitored_watchlist_small(spark):
     doms = spark.createDataFrame([("s", 1, "quiet.x"), ("s", 2, "ok.x")], schemas.DOMAINS)
     got = sorted(tuple(r) for r in MO.unmonitored_watchlist(watch, obs, doms).collect())
     assert got == [("s", "gone.x", 0, False), ("s", "quiet.x", 2, True)]
+
+
+def test_monitor_continues_from_its_own_state(spark, scratch):
+    """Two runs over half the polls each give the messages of one run."""
+    import os
+    import pandas as pd
+    from vhostwatch.plans import monitor_jobs as MJ
+    d = data_dir("sf0.001")
+    polls = pd.read_parquet(os.path.join(d, "observations.parquet"))
+    halves = polls.observed_at < polls.observed_at.median()
+    once = MJ.aspnet_setting_monitor(spark, d, out_dir=f"{scratch}/once").select("seq").collect()
+    found = []
+    for name, part in (("first", polls[halves]), ("second", polls[~halves])):
+        folder = f"{scratch}/{name}"
+        os.makedirs(folder)
+        for table in ("setting_state", "watchlist"):
+            os.symlink(os.path.join(d, f"{table}.parquet"), f"{folder}/{table}.parquet")
+        part.to_parquet(f"{folder}/observations.parquet")
+        found += MJ.aspnet_setting_monitor(spark, folder, out_dir=f"{scratch}/twice").select("seq").collect()
+    assert sorted(found) == sorted(once)

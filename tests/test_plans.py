@@ -23,15 +23,8 @@ def formatted(df) -> str:
 
 
 def exchange_inputs(plan: str) -> list[str]:
-    """Input columns of every keyed Exchange of a formatted plan.
-
-    Round-robin exchanges are left out: they only appear when a scan yields
-    fewer splits than the cluster has cores (see the test below), to spread a
-    single-split table before its expensive projection.
-    """
-    found = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: ([^\n]*)",
-                       plan)
-    return [cols for cols, args in found if not args.startswith("RoundRobinPartitioning")]
+    """Input columns of every Exchange of a formatted plan."""
+    return re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
 
 
 BATCH = {
@@ -62,15 +55,6 @@ def test_batch_plans(spark, name):
         assert not names & {"content", "body", "raw_headers"}, (name, names)
 
 
-def test_spreading_is_a_no_op_for_split_inputs(spark):
-    from vhostwatch.sources.tables import spread_small_scan
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread_small_scan(narrow).rdd.getNumPartitions() == cores
-
-
 def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = formatted(RJ.retention_unreadable_files(spark, data_dir("sf0.001")))
     read_schema = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)

@@ -73,28 +73,20 @@ def test_report_text_per_server_in_site_order(spark, scratch):
 
 
 def test_snapshot_export_logs_failure_and_publishes_success(spark, scratch):
-    import glob
-
-    import pyarrow as pa
-    dbs = spark.createDataFrame([("s", "good"), ("s", "bad"), ("t", "other")],
+    from vhostwatch.sinks.tables import is_published
+    dbs = spark.createDataFrame([("s", "good"), ("s", "bad"), ("t", "empty")],
                                 "server string, db_name string")
-
-    def reader(server, db):
-        if db == "bad":
-            raise LookupError("no such database")
-        return {"t1": pa.table({"x": [1, 2, 3]}),
-                "t2": iter([pa.record_batch({"y": ["a", "b"]})])}
-
-    log = {r.db_name: (r.ok, r.error) for r in
-           S.export_snapshots(dbs, reader, scratch, run_id="r1").collect()}
-    assert log["good"] == (True, None) and log["other"] == (True, None)
-    assert log["bad"][0] is False and "LookupError" in log["bad"][1]
-    good = glob.glob(os.path.join(scratch, "run=r1", "server=s", "db=good", "attempt=*"))
-    assert len(good) == 1 and os.path.exists(os.path.join(good[0], "_PUBLISHED"))
-    assert spark.read.parquet(os.path.join(good[0], "t1.parquet")).count() == 3
-    assert spark.read.parquet(os.path.join(good[0], "t2.parquet")).count() == 2
-    bad = glob.glob(os.path.join(scratch, "run=r1", "server=s", "db=bad", "attempt=*"))
-    assert not any(os.path.exists(os.path.join(b, "_PUBLISHED")) for b in bad)
+    tables = spark.createDataFrame([("s", "good", "a$b", 2), ("s", "good", "a b", 0), ("s", "bad", "t", 3)],
+                                   schemas.DB_TABLES)
+    rows = spark.createDataFrame([("s", "good", "a$b", 1, ["x"]), ("s", "good", "a$b", 2, None),
+                                  ("s", "bad", "t", 3, []), ("s", "mysql", "u", 4, ["root"])], schemas.DB_ROWS)
+    folder = os.path.join(scratch, "run")
+    log = {r.db_name: r for r in S.export_snapshots(dbs, tables, rows, folder).collect()}
+    assert log["good"].ok and (log["good"].n_tables, log["good"].n_rows) == (2, 2)
+    assert not log["bad"].ok and log["bad"].error == "t: 1 of 3 rows"
+    assert log["empty"].ok and len(log) == 3
+    assert is_published(spark, folder)
+    assert spark.read.parquet(f"{folder}/rows").filter("db_name = 'mysql'").count() == 0
 
 
 def test_batch_sink_writes_each_batch_once(spark, scratch):

@@ -71,3 +71,17 @@ def test_stream_outbox_and_hourly_counts(spark, scratch):
     n_res = trans.filter("alert_type = 'RESOLVED'").count()
     totals = hourly.groupBy().sum("alerts", "resolved").collect()[0]
     assert (totals[0], totals[1]) == (n_alert, n_res)
+
+
+def test_hourly_counts_include_late_domains(spark, scratch):
+    """A domain whose polls arrive days after the others' still counts."""
+    src = os.path.join(scratch, "src")
+    raw = pd.read_parquet(os.path.join(data_dir("sf0.001"), "observations.parquet"))
+    late = raw.domain == raw.domain.value_counts().index[1]
+    os.makedirs(src)
+    write_chunks([raw[~late], raw[late]], src)
+    folder = os.path.join(scratch, "out")
+    hourly = SJ.setting_alerts_hourly_stream(spark, data_dir("sf0.001"), folder, source=src,
+                                             files_per_batch=1)
+    totals = hourly.groupBy().sum("alerts", "resolved").collect()[0]
+    assert sum(totals) == spark.read.parquet(f"{folder}/transitions").count()

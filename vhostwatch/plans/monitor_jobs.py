@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vhostwatch import schemas
 from vhostwatch.operators import monitor as MO
-from vhostwatch.sinks.tables import append_new, publish, run_dir, write_table
+from vhostwatch.sinks.tables import append_new, latest_published, publish, run_dir, write_table
 from vhostwatch.sources.loaders import load_observations
 from vhostwatch.sources.tables import read_table
 
@@ -84,13 +85,17 @@ def aspnet_setting_monitor(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Scheduled monitor run: stored state + new polls -> messages + next state.
 
+    The state is the latest one that a run published in ``out_dir``; the first
+    run starts from the ``setting_state`` table.
     Messages for watched domains are appended to the outbox (a re-run adds
     none), then the next state is written and published. Returns this run's
     messages.
     """
     folder = run_dir(spark, "aspnet_setting_monitor", out_dir)
     stamp = _stamp()
-    state = read_table(spark, data_dir, "setting_state")
+    held = latest_published(spark, f"{folder}/setting_state")
+    state = (spark.read.schema(schemas.SETTING_STATE).parquet(held) if held
+             else read_table(spark, data_dir, "setting_state"))
     new_state, trans = MO.advance_state(state, _obs(spark, data_dir))
     trans = write_table(trans, f"{folder}/transitions/{stamp}")
     msgs = MO.alert_outbox(trans, read_table(spark, data_dir, "watchlist"))

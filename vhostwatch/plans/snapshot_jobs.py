@@ -1,68 +1,76 @@
 """Database snapshot export, nightly backup run, catalog load and report export.
 
-``export_snapshots`` copies each user database's tables to Parquet as a
-distributed job: the database list is grouped by server and split into a few
-hash lanes per server, and each (server, lane) group is exported inside an
-executor by ``applyInPandas`` through a caller-supplied reader. A server that
-holds a large share of all databases is therefore exported by several tasks,
-each with its own connection, and nothing but the log passes through the
-driver. Each database is written to a new attempt folder and published only
-after all its tables were written: a failed export never replaces the last
-good snapshot, and one failure is logged while the others continue.
+The export is one distributed write: all rows of all user databases go to a
+new run folder, clustered by server. Its log then compares what was written
+with the row counts that the servers report, table by table, and is published
+last; a database counts as saved only if the log says so, so an incomplete
+copy never replaces an earlier good one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vhostwatch.operators import compromise as M
 from vhostwatch.operators import databases as DB
 from vhostwatch.operators import http_audit as H
+from vhostwatch.session import new_run_dir
 from vhostwatch.sinks import report as rep
-from vhostwatch.sinks import snapshots as snap
 from vhostwatch.sinks.tables import publish, run_dir, write_table
-from vhostwatch.sources.tables import read_table, unique_by_key
-
-Reader = Callable[[str, str], dict]
-SNAPSHOT_LOG_SCHEMA = "server string, db_name string, run_id string, ok boolean, error string"
+from vhostwatch.sources.tables import read_table, read_tables, unique_by_key
 
 
-def export_snapshots(databases: DataFrame, reader: Reader, dest: str,
-                     run_id: str | None = None, lanes_per_server: int = 4) -> DataFrame:
-    """Export every (server, db_name) of ``databases`` through ``reader``.
+def export_snapshots(databases: DataFrame, tables: DataFrame, rows: DataFrame,
+                     folder: str) -> DataFrame:
+    """Copy the rows of every database in ``databases`` to ``folder`` and log the outcome.
 
-    ``reader(server, db_name)`` runs on executors and returns ``{table:
-    pyarrow.Table or iterable of RecordBatches}``. Returns the snapshot log,
-    one row per database with ``ok`` and ``error``, written under the run
-    folder (the export runs exactly once, when the log is written).
+    Returns one row per database: ``server, db_name, n_tables, n_rows, ok,
+    error``. A database fails when a table holds fewer or more rows than
+    reported; one without tables succeeds. Repeated input rows count once.
     """
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + \
-        "-" + uuid.uuid4().hex[:6]
-    base = f"{dest.rstrip('/')}/run={run_id}"
-    export_group = snap.export_group
-
-    def export(pdf):
-        return export_group(pdf, reader, base, run_id)
-
-    work = (databases.select("server", "db_name").distinct()
-            .withColumn("_lane", F.pmod(F.xxhash64("db_name"), F.lit(lanes_per_server))))
-    log = work.groupBy("server", "_lane").applyInPandas(export, SNAPSHOT_LOG_SCHEMA)
-    return write_table(log, f"{base}/snapshot_log")
-
-
-def mysql_backup_run(catalog: DataFrame, backups: DataFrame, reader: Reader, dest: str,
-                     profile: str = DB.LINUX) -> DataFrame:
-    """The nightly run: user databases, orphan removal plan, export, summary."""
-    users = DB.user_databases(catalog, profile)
-    orphans = write_table(DB.orphaned_backups(backups, catalog, profile),
-                          f"{dest}/orphan_plan-{uuid.uuid4().hex[:8]}")
-    log = export_snapshots(users, reader, dest)
-    return DB.backup_summary(log, orphans)
+    key = ["server", "db_name"]
+    databases = databases.select(*key).distinct()
+    copied = rows.dropDuplicates(["row_id"]).join(databases, key, "left_semi")
+    saved = write_table(copied, f"{folder}/rows", partition_by=["server"])
+    written = saved.groupBy(*key, "table_name").agg(F.count("*").alias("written"))
+    checked = (tables.distinct().join(written, [*key, "table_name"], "left")
+               .select(*key, "table_name", "row_count", F.coalesce("written", F.lit(0)).alias("written")))
+    bad = F.when(~F.col("written").eqNullSafe(F.col("row_count")),
+                 F.format_string("%s: %d of %d rows", "table_name", "written", "row_count"))
+    outcome = checked.groupBy(*key).agg(
+        F.count("*").alias("n_tables"), F.sum("written").alias("n_rows"),
+        F.array_join(F.sort_array(F.collect_list(bad)), "; ").alias("error"))
+    log = databases.join(outcome, key, "left").select(
+        *key, F.coalesce("n_tables", F.lit(0)).alias("n_tables"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        (F.coalesce("error", F.lit("")) == "").alias("ok"),
+        F.when(F.col("error") != "", F.col("error")).alias("error"))
+    log = write_table(log, f"{folder}/log")
+    publish(databases.sparkSession, folder, {"tables": ["rows", "log"]})
+    return log
+
+
+def export_db_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every user database to a new snapshot run and return its log."""
+    catalog, tables, rows = read_tables(spark, data_dir, "db_catalog", "db_tables", "db_rows")
+    return export_snapshots(DB.user_databases(catalog), tables, rows,
+                            new_run_dir(spark, "export_db_snapshots"))
+
+
+def backup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server: databases exported, succeeded and failed, and orphan dumps."""
+    catalog, backups = read_tables(spark, data_dir, "db_catalog", "db_backups")
+    return DB.backup_summary(export_db_snapshots(spark, data_dir),
+                             DB.orphaned_backups(backups, catalog))
+
+
+def mysql_backup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run: removal plan for orphan dumps, export, summary per server."""
+    catalog, backups = read_tables(spark, data_dir, "db_catalog", "db_backups")
+    plan = write_table(DB.orphaned_backups(backups, catalog),
+                       f"{new_run_dir(spark, 'mysql_backup_run')}/orphan_plan")
+    return DB.backup_summary(export_db_snapshots(spark, data_dir), plan)
 
 
 def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,21 +59,20 @@ def stream_alert_outbox(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None, source: str | None = None,
-                                 files_per_batch: int | None = None,
-                                 watermark: str = "1 day") -> DataFrame:
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Hourly ALERT and RESOLVED counts, kept current from the stream of polls.
 
     Two chained queries: the transitions stream writes its file sink, and a
     windowed aggregation streams from that sink. The aggregation runs in
     update mode: each micro-batch writes the hours it changed once, to its own
     published folder; an hour's current value is the one from the latest batch. The
-    watermark bounds the aggregation state to recent hours.
+    state is one small row per hour and has no watermark, so a transition
+    counts however late its polls arrive.
     """
     folder = run_dir(spark, "setting_alerts_hourly_stream", out_dir)
     aspnet_setting_stream(spark, data_dir, folder, source, files_per_batch)
     trans = spark.readStream.schema(schemas.TRANSITIONS).parquet(f"{folder}/transitions")
-    hourly = (trans.withWatermark("observed_at", watermark)
-              .groupBy(F.window("observed_at", "1 hour").alias("w"))
+    hourly = (trans.groupBy(F.window("observed_at", "1 hour").alias("w"))
               .agg(F.count_if(F.col("alert_type") == R.ALERT).alias("alerts"),
                    F.count_if(F.col("alert_type") == R.RESOLVED).alias("resolved"))
               .select(F.col("w.start").alias("window_start"), "alerts", "resolved"))

@@ -20,6 +20,9 @@ FILE_INVENTORY = _struct(("server", S), ("path", S), ("kind", S), ("size_bytes",
                          ("mtime", TS), ("content", S))
 DB_CATALOG = _struct(("server", S), ("db_name", S))
 DB_BACKUPS = _struct(("server", S), ("file_name", S))
+DB_TABLES = _struct(("server", S), ("db_name", S), ("table_name", S), ("row_count", L))
+DB_ROWS = _struct(("server", S), ("db_name", S), ("table_name", S), ("row_id", L),
+                  ("cells", T.ArrayType(S)))
 DOMAINS = _struct(("server", S), ("id", L), ("name", S))
 HOSTING = _struct(("server", S), ("dom_id", L), ("asp_dot_net", S))
 WATCHLIST = _struct(("server", S), ("domain", S), ("recipient", S), ("sender", S))
@@ -35,6 +38,8 @@ INPUTS = {
     "file_inventory": FILE_INVENTORY,
     "db_catalog": DB_CATALOG,
     "db_backups": DB_BACKUPS,
+    "db_tables": DB_TABLES,
+    "db_rows": DB_ROWS,
     "domains": DOMAINS,
     "hosting": HOSTING,
     "watchlist": WATCHLIST,

@@ -81,6 +81,13 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return fresh
 
 
+def latest_published(spark: SparkSession, root: str) -> str | None:
+    """The published run folder directly under ``root`` with the greatest name."""
+    pattern, fs = _fs(spark, f"{root}/*/_PUBLISHED")
+    found = [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
+    return max(found, default=None)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -29,47 +29,3 @@ def read_fleet_catalog(spark: SparkSession, servers: Iterable[tuple[str, str]],
         df = read_catalog(spark, url, table, server, properties)
         out = df if out is None else out.unionByName(df)
     return out
-
-
-def dbapi_reader(connect, batch_rows: int = 50_000):
-    """A reader for ``export_snapshots`` over any DB-API driver, run on executors.
-
-    ``connect(server, db_name)`` returns a DB-API connection to that database
-    (the driver is the caller's choice; none ships with this package). Table
-    names come from ``information_schema.tables``; each table is streamed in
-    record batches of ``batch_rows`` rows, so no table is held whole in memory.
-    """
-    import pyarrow as pa
-
-    tables_sql = ("SELECT table_name FROM information_schema.tables "
-                  "WHERE table_schema = %s AND table_type = 'BASE TABLE'")
-
-    def batches(server, db_name, table):
-        conn = connect(server, db_name)
-        try:
-            cur = conn.cursor()
-            cur.execute("SELECT * FROM `" + table.replace("`", "``") + "`")
-            cols = [d[0] for d in cur.description]
-            schema = None
-            while True:
-                rows = cur.fetchmany(batch_rows)
-                if not rows:
-                    break
-                data = [dict(zip(cols, r)) for r in rows]
-                batch = pa.RecordBatch.from_pylist(data, schema=schema)
-                schema = batch.schema
-                yield batch
-        finally:
-            conn.close()
-
-    def read(server: str, db_name: str) -> dict:
-        conn = connect(server, db_name)
-        try:
-            cur = conn.cursor()
-            cur.execute(tables_sql, (db_name,))
-            names = [r[0] for r in cur.fetchall()]
-        finally:
-            conn.close()
-        return {name: batches(server, db_name, name) for name in names}
-
-    return read

@@ -58,20 +58,3 @@ def sites_from_targets(targets: DataFrame) -> DataFrame:
             .groupBy("target")
             .agg(F.bool_or("reachable").alias("reachable"),
                  F.min("extra_paths").alias("extra_paths")))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table written as one Parquet row group is read by a single task, which
-    would then run every regular expression over every body alone. When the
-    scan has fewer partitions than the default parallelism, rows are dealt
-    round-robin over that many partitions before the expensive projection.
-    A large table already has at least that many splits, so this is a no-op.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
