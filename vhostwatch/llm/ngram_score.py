@@ -94,12 +94,14 @@ def count_table(docs: DataFrame, tokenizer: str, shards: int) -> DataFrame:
 
 
 def single_counts(table: DataFrame, vocabulary: int) -> np.ndarray:
-    """Occurrences of every token of the vocabulary, summed from the bigrams."""
+    """Occurrences of every token, and last the number of texts, summed from the bigrams."""
     def run(batches):
         for batch in batches:
             for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                n = np.bincount(np.frombuffer(keys.as_py(), "<i8") % (vocabulary + 1),
-                                np.frombuffer(counts.as_py(), "<i8"), minlength=vocabulary + 1)
+                before, token = np.divmod(np.frombuffer(keys.as_py(), "<i8"), vocabulary + 1)
+                counts = np.frombuffer(counts.as_py(), "<i8")
+                n = np.bincount(token, counts, minlength=vocabulary + 1)
+                n[vocabulary] = counts[before == vocabulary].sum()
                 yield pa.RecordBatch.from_arrays([pa.array([n.astype("<i8").tobytes()])], ["n"])
 
     total = np.zeros(vocabulary + 1, np.int64)
@@ -126,7 +128,7 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     table = write_table(count_table(docs, tokenizer, SHARDS), f"{folder}/counts")
     vocabulary = WordTokenizer(tokenizer).vocabulary
     single = single_counts(table, vocabulary)
-    tokens = int(single.sum())
+    tokens = int(single[:-1].sum())
     starts = docs.sparkSession.sparkContext.broadcast(single)
     texts = docs.select("doc_id", "text")
 
@@ -149,7 +151,6 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
         counts = np.frombuffer(table.column("counts")[0].as_py(), "<i8")
         single, base = starts.value.astype(float), vocabulary + 1
         before = single[known // base]
-        before[known // base == vocabulary] = counts[known // base == vocabulary].sum()
         with np.errstate(divide="ignore"):
             value = np.where(counts >= min_count, np.log(counts / np.where(before > 0, before, 1)),
                              np.log(backoff * single[known % base] / tokens))

@@ -79,8 +79,8 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24, rounds: int = 3) -> Dat
         held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
         votes = linked.groupBy("g1", "g2", "shard").agg(F.count("*").alias("votes"))
         wish = votes.groupBy("g1", "g2").agg(
-            F.max(F.struct("votes", (-F.col("shard")).alias("low"))).alias("best"))
-        asked = linked.join(wish.select("g1", "g2", (-F.col("best.low")).alias("wish")), ["g1", "g2"])
+            F.max(F.struct("votes", F.xxhash64("g1", "shard").alias("tie"), "shard")).alias("best"))
+        asked = linked.join(wish.select("g1", "g2", F.col("best.shard").alias("wish")), ["g1", "g2"])
         asked = write_table(asked, f"{folder}/asked-{step}")
         flows = {(r["shard"], r["wish"]): r["count"] for r in
                  asked.where("shard <> wish").groupBy("shard", "wish").count().collect()}
