@@ -110,3 +110,19 @@ def test_observation_load_appends_only_new_polls(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "observations_clean")).count() == n
     bad = spark.read.parquet(os.path.join(scratch, "observations_quarantine"))
     assert bad.filter("reason is null").count() == 0
+
+
+def test_audit_report_is_ordered_and_complete(spark, scratch):
+    from tests.conftest import data_dir
+    from vhostwatch.plans import compromise_jobs as CJ
+    from vhostwatch.plans import http_jobs as HJ
+    d = data_dir("sf0.001")
+    rows = S.audit_report_export(spark, d, out_dir=f"{scratch}/report").collect()
+    assert [(r.site, r.part) for r in rows] == sorted((r.site, r.part) for r in rows)
+    count = {p: sum(r.part == p for r in rows) for p in ("1 verdict", "2 evidence", "3 finding")}
+    assert count == {"1 verdict": CJ.site_verdicts(spark, d).count(),
+                     "2 evidence": CJ.compromise_indicators(spark, d).count(),
+                     "3 finding": HJ.pci_http_audit(spark, d).count()}
+    for server in {r.server for r in rows if r.server}:
+        lines = [x.value for x in spark.read.text(f"{scratch}/report/verdicts/server={server}").collect()]
+        assert sorted(lines) == sorted(r.line for r in rows if r.server == server)

@@ -101,30 +101,32 @@ def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def audit_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         fmt: str = "text") -> DataFrame:
-    """Findings and verdicts with remediation advice, ordered by site.
+    """Verdicts with their evidence and all findings, with advice, ordered by site.
 
     ``fmt='text'`` writes plain-text lines in one folder per server (verdicts)
     and per audit (findings); any other Spark format writes tables. Returns
-    both reports as one table read back from storage.
+    both reports as one ordered table; each scan runs once.
     """
     folder = run_dir(spark, "audit_report_export", out_dir)
     facts = M.file_facts(read_table(spark, data_dir, "file_inventory"))
     sites = M.discover_sites(facts)
-    verdicts = M.site_verdicts(sites, M.compromise_indicators(facts, sites))
-    findings = H.audit_findings(read_table(spark, data_dir, "targets"),
-                                read_table(spark, data_dir, "http_captures"),
-                                read_table(spark, data_dir, "script_bodies"))
-    vrep = rep.verdict_report(verdicts)
-    frep = rep.findings_report(findings)
-    rep.write_report(vrep, f"{folder}/verdicts", fmt=fmt, group="server")
-    rep.write_report(frep, f"{folder}/findings", fmt=fmt)
+    found = write_table(M.compromise_indicators(facts, sites), f"{folder}/tables/indicators")
+    verdicts = rep.verdict_report(M.site_verdicts(sites, found))
+    findings = rep.findings_report(H.audit_findings(*read_tables(
+        spark, data_dir, "targets", "http_captures", "script_bodies")))
+    columns = ["part", "server", "site", "result", "advice", "line"]
+    both = (verdicts.withColumn("part", F.lit("1 verdict"))
+            .unionByName(rep.evidence_report(found).withColumn("part", F.lit("2 evidence")))
+            .withColumnRenamed("status", "result").select(columns)
+            .unionByName(findings.select(F.lit("3 finding").alias("part"),
+                                         F.lit(None).cast("string").alias("server"), "site",
+                                         F.col("severity").alias("result"), "advice", "line")))
+    table = write_table(both, f"{folder}/tables/report")
+    on_disk = F.col("server").isNotNull()
+    rep.write_report(table.filter(on_disk), f"{folder}/verdicts", fmt=fmt, group="server")
+    rep.write_report(table.filter(~on_disk), f"{folder}/findings", fmt=fmt)
     publish(spark, folder, {"reports": ["verdicts", "findings"], "format": fmt})
-    both = (vrep.select(F.lit("verdict").alias("kind"), "server", "site", F.col("status")
-                        .alias("result"), "advice", "line")
-            .unionByName(frep.select(F.lit("finding").alias("kind"),
-                                     F.lit(None).cast("string").alias("server"), "site",
-                                     F.col("severity").alias("result"), "advice", "line")))
-    return write_table(both, f"{folder}/report_table")
+    return table.orderBy("site", "part", "line")
 
 
 # Reference SQL (DuckDB) for the per-server catalog counts, used by the tests.

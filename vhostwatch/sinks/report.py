@@ -59,10 +59,18 @@ def verdict_report(verdicts: DataFrame) -> DataFrame:
                            line.alias("line"))
 
 
+def evidence_report(indicators: DataFrame) -> DataFrame:
+    """What was found at each site, one indented line of text per plugin, module or file."""
+    line = F.concat_ws("\t", F.lit(""), "site_dir", "indicator", "slug", "path", "detail")
+    return indicators.select("server", F.col("site_dir").alias("site"),
+                             F.col("indicator").alias("status"),
+                             F.lit(None).cast("string").alias("advice"), line.alias("line"))
+
+
 def findings_report(findings: DataFrame) -> DataFrame:
-    """Non-passing findings with advice, one line of text per finding."""
-    bad = findings.filter(F.col("severity") != "PASS")
-    with_adv = _advice(bad, "rule", RULE_ADVICE)
+    """All findings, one line of text each, with advice for those that did not pass."""
+    with_adv = _advice(findings, "rule", RULE_ADVICE).withColumn(
+        "advice", F.when(F.col("severity") != "PASS", F.col("advice")))
     line = F.format_string("%s\t%s\t%s %s\t%s\t%s", F.col("target"), F.col("severity"),
                            F.coalesce(F.col("method"), F.lit("-")),
                            F.coalesce(F.col("path"), F.lit("-")), F.col("rule"),
@@ -73,12 +81,12 @@ def findings_report(findings: DataFrame) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet",
                  group: str | None = None) -> None:
-    """Store a report ordered by site.
+    """Store a report ordered by site, then by ``part`` if it has that column.
 
     ``fmt='text'`` writes the ``line`` column as plain text, one folder per
     value of ``group`` (for example per server); other formats write the table.
     """
-    order = [group, "site"] if group else ["site"]
+    order = [c for c in (group, "site", "part", "line") if c in report.columns]
     ordered = report.repartitionByRange(*order).sortWithinPartitions(*order)
     if fmt == "text":
         cols = [group, "line"] if group else ["line"]
