@@ -116,7 +116,3 @@ class SpanHasher:
             out[i:j] = mix(self.spans(sums, starts[i:j] - low, ends[i:j] - low))
             i = j
         return out
-
-
-def column_frame(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
