@@ -8,7 +8,6 @@ session's checkpoint root when omitted) and return the tables read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vhostwatch.functions import rules as R
 from vhostwatch.operators import compromise as M
