@@ -82,6 +82,8 @@ SLUGS = (
     "wp-team-showcase-and-slider", "wp-testimonial-with-widget",
     "wp-trending-post-slider-and-widget",
 )
+# Releases from the first up to, but not including, the second carry the backdoor.
+FIRST_HIJACKED, FIRST_PATCHED = "2.6.7", "2.6.9.1"
 # The backdoor module folder inside an affected plugin, and its admin class.
 MODULE_DIR = "wpos-analytics"
 MODULE_CLASS = "class-anylc-admin.php"

@@ -90,7 +90,7 @@ def assign_to_sites(facts: DataFrame, sites: DataFrame) -> DataFrame:
     exploded = (facts
                 .withColumn("site_dir", F.explode(C.ancestors("path")))
                 .filter(F.col("site_dir").startswith(R.VHOSTS_ROOT))
-                .join(F.broadcast(root_sites), "server", "left")
+                .join(root_sites, "server", "left")
                 .filter((F.col("site_dir") != R.VHOSTS_ROOT) | F.col("_root_site").isNotNull())
                 .drop("_root_site"))
     return (exploded.join(sites, ["server", "site_dir"])
@@ -134,8 +134,12 @@ def _indicator(name: str, slug, path, detail=None):
                     (detail if detail is not None else _null_str()).alias("detail"))
 
 
-def indicators_from_site_files(site_files: DataFrame) -> DataFrame:
-    """Evaluate every indicator rule in one pass over site-paired entries."""
+def indicators_from_site_files(site_files: DataFrame, indicators=ALL_INDICATORS) -> DataFrame:
+    """Evaluate the rules of ``indicators`` in one pass over site-paired entries.
+
+    Rules that are not asked for are left out of the plan, so a report that
+    needs only paths or sizes never reads file contents.
+    """
     rel, kind, site = F.col("rel_path"), F.col("kind"), F.col("site_dir")
     slug = F.regexp_extract(rel, r"^wp-content/plugins/([^/]+)", 1)
     listed = slug.isin(*R.SLUGS)
@@ -151,26 +155,36 @@ def indicators_from_site_files(site_files: DataFrame) -> DataFrame:
     class_file = rel.rlike(module_prefix + "/" + R.MODULE_CLASS.replace(".", r"\.") + "$") & is_file
     config = rel == "wp-config.php"
 
-    candidates = F.array(
-        F.when(listed & plugin_seen, _indicator("affected_plugin", slug, plugin_dir)),
-        F.when(listed & module_seen, _indicator("backdoor_module", slug, module_dir)),
-        F.when(listed & class_file, _indicator("backdoor_class", slug, F.col("path"))),
-        F.when((rel == R.DROPPER_NAME) & is_file, _indicator("dropper", None, F.col("path"))),
-        F.when(config & (F.col("size_bytes") > R.CONFIG_SIZE_LIMIT),
-               _indicator("config_size", None, F.col("path"))),
-        F.when(config & F.col("c2"), _indicator("config_c2", None, F.col("path"))),
-        F.when(config & F.col("chain"), _indicator("config_chain", None, F.col("path"))),
-        F.when(config & F.col("loader"), _indicator("config_loader", None, F.col("path"))),
-        F.when(is_file & F.col("c2") & ~F.contains(F.col("path"), F.lit(R.PLUGINS_SEGMENT)),
-               _indicator("c2_reference", None, F.col("path"))),
-    )
-    no_sigs = F.array().cast("array<string>")
-    sig_list = F.when(
-        listed & rel.rlike(module_prefix + "/") & is_file & F.col("path").endswith(".php"),
-        F.coalesce(F.col("sigs"), no_sigs)).otherwise(no_sigs)
-    signature_rows = F.transform(sig_list,
-                                 lambda s: _indicator("signature", slug, F.col("path"), s))
-    found = F.filter(F.concat(candidates, signature_rows), lambda x: x.isNotNull())
+    rules = {
+        "affected_plugin": F.when(listed & plugin_seen,
+                                  _indicator("affected_plugin", slug, plugin_dir)),
+        "backdoor_module": F.when(listed & module_seen,
+                                  _indicator("backdoor_module", slug, module_dir)),
+        "backdoor_class": F.when(listed & class_file,
+                                 _indicator("backdoor_class", slug, F.col("path"))),
+        "dropper": F.when((rel == R.DROPPER_NAME) & is_file,
+                          _indicator("dropper", None, F.col("path"))),
+        "config_size": F.when(config & (F.col("size_bytes") > R.CONFIG_SIZE_LIMIT),
+                              _indicator("config_size", None, F.col("path"))),
+        "config_c2": F.when(config & F.col("c2"), _indicator("config_c2", None, F.col("path"))),
+        "config_chain": F.when(config & F.col("chain"),
+                               _indicator("config_chain", None, F.col("path"))),
+        "config_loader": F.when(config & F.col("loader"),
+                                _indicator("config_loader", None, F.col("path"))),
+        "c2_reference": F.when(
+            is_file & F.col("c2") & ~F.contains(F.col("path"), F.lit(R.PLUGINS_SEGMENT)),
+            _indicator("c2_reference", None, F.col("path"))),
+    }
+    wanted = [rule for name, rule in rules.items() if name in indicators]
+    parts = [F.array(*wanted)] if wanted else []
+    if "signature" in indicators:
+        no_sigs = F.array().cast("array<string>")
+        sig_list = F.when(
+            listed & rel.rlike(module_prefix + "/") & is_file & F.col("path").endswith(".php"),
+            F.coalesce(F.col("sigs"), no_sigs)).otherwise(no_sigs)
+        parts.append(F.transform(sig_list,
+                                 lambda s: _indicator("signature", slug, F.col("path"), s)))
+    found = F.filter(F.concat(*parts), lambda x: x.isNotNull())
     return (site_files
             .select("server", "site_dir", F.explode(found).alias("i"))
             .select("server", "site_dir", "i.indicator", "i.slug", "i.path", "i.detail")
@@ -181,14 +195,13 @@ def compromise_indicators(facts: DataFrame, sites: DataFrame | None = None,
                           indicators=ALL_INDICATORS) -> DataFrame:
     """Indicator rows of the scan (all kinds by default): plugins, modules,
     signatures, droppers, config infections and command-host references,
-    without repeats. Limiting ``indicators`` limits the rows scanned for them.
+    without repeats, whether or not ``facts`` has any. Limiting ``indicators``
+    limits the rows and columns scanned for them.
     """
     if sites is None:
         sites = discover_sites(facts)
-    found = indicators_from_site_files(assign_to_sites(scan_relevant(facts, indicators), sites))
-    if set(indicators) != set(ALL_INDICATORS):
-        found = found.filter(F.col("indicator").isin(*indicators))
-    return found
+    return indicators_from_site_files(
+        assign_to_sites(scan_relevant(facts, indicators), sites), indicators)
 
 
 def site_verdicts(sites: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -266,7 +279,7 @@ def signature_prevalence(indicators: DataFrame) -> DataFrame:
 def config_rows(facts: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's own ``wp-config.php`` entry with its size."""
     cfg = facts.filter(F.col("path").endswith(_CONFIG_SUFFIX)).select(
-        "server", "path", "size_bytes")
+        "server", "path", "size_bytes").distinct()
     return sites.withColumn("path", F.concat("site_dir", F.lit(_CONFIG_SUFFIX))) \
         .join(cfg, ["server", "path"])
 

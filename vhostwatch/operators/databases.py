@@ -8,7 +8,7 @@ database.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vhostwatch.functions import rules as R
@@ -108,3 +108,20 @@ def backup_summary(snapshot_log: DataFrame, orphans: DataFrame) -> DataFrame:
     cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
             for c in ("processed", "succeeded", "failed", "orphans")]
     return out.select("server", *cols).withColumn("ok", F.col("failed") == 0)
+
+
+def current_good_snapshots(databases: DataFrame, log: DataFrame) -> DataFrame:
+    """Per database: its latest successful run, and the attempts that failed since.
+
+    Any status but 'success' is a failure, an interrupted run's null included.
+    The window holds one row per run of a database.
+    """
+    good = F.coalesce(F.col("status") == "success", F.lit(False))
+    latest = F.max(F.when(good, F.struct("run_at", "size_bytes"))).over(
+        Window.partitionBy("server", "db_name"))
+    failed = F.col("latest").isNull() | (F.col("run_at") > F.col("latest.run_at"))
+    runs = (log.distinct().withColumn("latest", latest).groupBy("server", "db_name")
+            .agg(F.first("latest").alias("latest"), F.count_if(failed).alias("failed_since")))
+    return databases.join(runs, ["server", "db_name"], "left").select(
+        "server", "db_name", "latest.run_at", "latest.size_bytes",
+        F.coalesce("failed_since", F.lit(0)).alias("failed_since"))

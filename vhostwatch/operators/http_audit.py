@@ -327,6 +327,11 @@ def _security_header_findings() -> Column:
     return F.array(*out)
 
 
+def front_page_findings(rules: RuleSet = LINUX) -> Column:
+    """Banner and security-header findings of one HEAD response of '/' (column ``lines``)."""
+    return F.concat(_banner_findings(rules), _security_header_findings())
+
+
 def _cache_lines(rules: RuleSet) -> Column:
     return F.filter(F.col("lines"), lambda l: _has(l, "cache-control", rules.header_at_line_start))
 

@@ -18,7 +18,12 @@ from vhostwatch.sources.tables import read_table
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.file_facts(read_table(spark, data_dir, "file_inventory"))
+    """Inventory entries with their content reduced to flags, repeats included.
+
+    Sites and indicators drop repeats themselves. Without a shuffle here, each
+    job's scan reads only the columns that job uses.
+    """
+    return M.file_facts(read_table(spark, data_dir, "file_inventory"), deduplicate=False)
 
 
 def _indicators(spark, data_dir, indicator_names=M.ALL_INDICATORS):
@@ -33,7 +38,8 @@ def discover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_files_to_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory entry paired with every site directory above it."""
     facts = _facts(spark, data_dir)
-    return M.assign_to_sites(facts, M.discover_sites(facts)).select(
+    entries = facts.select("server", "path", "kind").distinct()
+    return M.assign_to_sites(entries, M.discover_sites(facts)).select(
         "server", "site_dir", "path", "rel_path", "kind")
 
 

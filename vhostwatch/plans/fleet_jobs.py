@@ -16,7 +16,7 @@ from vhostwatch.sources.tables import read_table
 
 
 def _verdicts(spark, data_dir):
-    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"))
+    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"), deduplicate=False)
     sites = M.discover_sites(facts)
     return M.site_verdicts(sites, M.compromise_indicators(facts, sites))
 
@@ -42,7 +42,7 @@ def compromised_noncompliant_sites(spark: SparkSession, data_dir: str) -> DataFr
 
 def audit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """WordPress sites on disk whose host no HTTP audit target covers."""
-    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"))
+    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"), deduplicate=False)
     sites = M.discover_sites(facts).withColumn("host", C.site_host("site_dir"))
     hosts = read_table(spark, data_dir, "targets").select(
         C.target_host("target").alias("host")).distinct()

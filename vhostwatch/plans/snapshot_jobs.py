@@ -108,7 +108,7 @@ def audit_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
     both reports as one ordered table; each scan runs once.
     """
     folder = run_dir(spark, "audit_report_export", out_dir)
-    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"))
+    facts = M.file_facts(read_table(spark, data_dir, "file_inventory"), deduplicate=False)
     sites = M.discover_sites(facts)
     found = write_table(M.compromise_indicators(facts, sites), f"{folder}/tables/indicators")
     verdicts = rep.verdict_report(M.site_verdicts(sites, found))

@@ -15,14 +15,19 @@ def _struct(*fields):
 
 TARGETS = _struct(("target", S), ("extra_paths", T.ArrayType(S)), ("reachable", B))
 HTTP_CAPTURES = _struct(("target", S), ("method", S), ("path", S), ("raw_headers", S), ("body", S))
+CRAWL_CAPTURES = _struct(("target", S), ("captured_at", TS), ("method", S), ("path", S),
+                         ("raw_headers", S))
 SCRIPT_BODIES = _struct(("url", S), ("content", S))
 FILE_INVENTORY = _struct(("server", S), ("path", S), ("kind", S), ("size_bytes", L),
                          ("mtime", TS), ("content", S))
+FILE_DETAILS = _struct(("server", S), ("path", S), ("link_target", S), ("content", S))
 DB_CATALOG = _struct(("server", S), ("db_name", S))
 DB_BACKUPS = _struct(("server", S), ("file_name", S))
 DB_TABLES = _struct(("server", S), ("db_name", S), ("table_name", S), ("row_count", L))
 DB_ROWS = _struct(("server", S), ("db_name", S), ("table_name", S), ("row_id", L),
                   ("cells", T.ArrayType(S)))
+SNAPSHOT_LOG = _struct(("server", S), ("db_name", S), ("run_at", TS), ("status", S),
+                       ("size_bytes", L))
 DOMAINS = _struct(("server", S), ("id", L), ("name", S))
 HOSTING = _struct(("server", S), ("dom_id", L), ("asp_dot_net", S))
 WATCHLIST = _struct(("server", S), ("domain", S), ("recipient", S), ("sender", S))
@@ -34,12 +39,15 @@ SETTING_STATE = _struct(("server", S), ("domain", S), ("status", S), ("observed_
 INPUTS = {
     "targets": TARGETS,
     "http_captures": HTTP_CAPTURES,
+    "crawl_captures": CRAWL_CAPTURES,
     "script_bodies": SCRIPT_BODIES,
     "file_inventory": FILE_INVENTORY,
+    "file_details": FILE_DETAILS,
     "db_catalog": DB_CATALOG,
     "db_backups": DB_BACKUPS,
     "db_tables": DB_TABLES,
     "db_rows": DB_ROWS,
+    "snapshot_log": SNAPSHOT_LOG,
     "domains": DOMAINS,
     "hosting": HOSTING,
     "watchlist": WATCHLIST,
