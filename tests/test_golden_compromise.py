@@ -157,3 +157,23 @@ def test_site_at_vhost_root_pairs_with_everything_below(spark):
                    M.assign_to_sites(facts, M.discover_sites(facts)).collect())
     assert pairs == [("s", "/var/www/vhosts", "a/x.php"), ("s", "/var/www/vhosts", "wp-config.php"),
                      ("t", "/var/www/vhosts/b", "wp-config.php"), ("t", "/var/www/vhosts/b", "y.php")]
+
+
+def test_compromised_sites_that_fail_the_audit(spark, scratch):
+    """Nested sites share their folder's host; hosts compare without regard to case."""
+    from vhostwatch import schemas
+    from vhostwatch.plans.fleet_jobs import compromised_noncompliant_sites
+
+    root = "/var/www/vhosts/"
+    files = [(root + "a.example/wp-config.php", 9), (root + "a.example/blog/wp-config.php", 9),
+             (root + "a.example/blog/wp-comments-posts.php", 9),
+             (root + "b.example/wp-config.php", 9000), (root + "c.example/wp-config.php", 10)]
+    tables = {
+        "file_inventory": [("s", p, "file", size, None, "<?php") for p, size in files],
+        "targets": [("https://A.Example/", None, True), ("https://b.example", None, False),
+                    ("https://c.example", None, True)],
+        "http_captures": [], "script_bodies": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.INPUTS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    got = {tuple(r)[:3] for r in compromised_noncompliant_sites(spark, scratch).collect()}
+    assert got == {("s", root + "a.example/blog", "https://A.Example")}

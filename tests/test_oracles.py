@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import diff, duck_connect, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 from vhostwatch.plans import database_jobs as DJ
 from vhostwatch.plans import http_jobs as HJ
+from vhostwatch.plans import incident_jobs as IJ
 from vhostwatch.plans import monitor_jobs as MJ
 from vhostwatch.plans import retention_jobs as RJ
 from vhostwatch.plans import snapshot_jobs as SN
@@ -21,6 +23,11 @@ def _sql(name):
         return f.read()
 
 
+def joined(job, column):
+    """``job`` with an array column as comma-joined text, which both engines compare alike."""
+    return lambda spark, folder: job(spark, folder).withColumn(column, F.array_join(column, ","))
+
+
 VERDICT = ["server", "site_dir", "has_plugin", "has_backdoor", "is_compromised", "status"]
 
 CASES = [
@@ -97,6 +104,17 @@ CASES = [
       "body"]),
 ]
 
+CASES += [
+    ("current_good_snapshots", DJ.current_good_snapshots, DJ.CURRENT_GOOD_SNAPSHOTS_SQL,
+     ["server", "db_name", "run_at", "size_bytes", "failed_since"]),
+    ("compromise_cleanup_plan", joined(IJ.compromise_cleanup_plan, "evidence"),
+     IJ.compromise_cleanup_plan_sql(), ["server", "site_dir", "path", "action", "evidence"]),
+    ("clean_restore_points", IJ.clean_restore_points, IJ.clean_restore_points_sql(),
+     ["server", "site_dir", "candidates", "path", "size_bytes", "mtime", "expires"]),
+    ("payload_copies", joined(IJ.payload_copies, "indicators"), IJ.payload_copies_sql(),
+     ["server", "path", "matched_files", "indicators"]),
+]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql,cols", CASES, ids=[c[0] for c in CASES])

@@ -66,3 +66,21 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = formatted(RT.expired_backups(files, RJ.AS_OF, 365))
     assert "content" not in plan
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(mtime,", plan)
+
+
+@pytest.mark.parametrize("job,scans", [
+    (CJ.site_verdicts, 1), (CJ.discover_sites, 0), (CJ.assign_files_to_sites, 0),
+    (CJ.dropper_files, 0), (CJ.affected_plugins, 0), (CJ.approx_config_size_quantiles, 0),
+    (CJ.wp_config_size_outliers, 0)], ids=lambda v: getattr(v, "__name__", str(v)))
+def test_file_contents_are_read_once_or_not_at_all(spark, job, scans):
+    plan = formatted(job(spark, data_dir("sf0.001")))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+    assert schemas and sum("content:" in s for s in schemas) == scans
+
+
+def test_loading_shuffles_text_of_repeated_rows_only(spark):
+    from vhostwatch.sources.loaders import load_file_inventory
+    from vhostwatch.sources.tables import read_table
+    clean, _ = load_file_inventory(read_table(spark, data_dir("sf0.001"), "file_inventory"))
+    wide = [c for c in exchange_inputs(formatted(clean)) if "content" in c]
+    assert len(wide) == 1  # grouping the repeated rows

@@ -19,24 +19,26 @@ def write(path, text, mode="w"):
         f.write(text)
 
 
-def test_read_files_feeds_the_scan(spark, scratch):
-    root = os.path.join(scratch, "var", "www", "vhosts")
-    site = os.path.join(root, "a.example", "httpdocs")
-    write(os.path.join(site, "wp-config.php"), "<?php // essentialplugin.com\n")
-    write(os.path.join(site, "wp-content", "plugins", "sp-faq", "wpos-analytics", "x.php"),
-          "fetch_ver_info \xe9")
-    write(os.path.join(site, "big.bin"), "0" * 1000)
-    files = read_files(spark, root, "web-1")
-    got = {(r.path[len(scratch):], r.kind) for r in files.collect()}
-    assert ("/var/www/vhosts/a.example/httpdocs/wp-content/plugins/sp-faq", "dir") in got
-    assert ("/var/www/vhosts/a.example/httpdocs/big.bin", "file") in got
-    content = {r.path[len(scratch):]: r.content for r in files.collect()}
-    assert content["/var/www/vhosts/a.example/httpdocs/big.bin"] is None
-    # Re-root the paths so the scan sees a vhost tree.
-    rerooted = files.withColumn("path", F.expr(f"substring(path, {len(scratch) + 1})"))
-    facts = M.file_facts(rerooted)
-    kinds = {r.indicator for r in M.compromise_indicators(facts).collect()}
-    assert kinds == {"affected_plugin", "backdoor_module", "signature", "config_c2",
+def test_read_files_lists_everything_and_feeds_the_scan(spark, scratch):
+    root = os.path.join(scratch, "tree")
+    site = "/var/www/vhosts/a.example/httpdocs"
+    module = site + "/wp-content/plugins/sp-faq/wpos-analytics"
+    write(root + site + "/wp-config.php", "<?php // essentialplugin.com\n")
+    write(root + site + "/wp-comments-posts.php", "")
+    write(root + module + "/_x.php", "fetch_ver_info \xe9")
+    write(root + site + "/.cache/.h.php", "x" * 20_000_000)
+    write(root + site + "/big.bin", "0" * 1000)
+    os.symlink(root + site, root + site + "/loop")
+    roots = spark.createDataFrame([("web-1", root)], "server string, root string")
+    files = read_files(roots, os.path.join(scratch, "rounds"))
+    got = {r.path: r for r in files.collect()}
+    assert got[module].kind == "dir" and got[site + "/loop"].kind == "symlink"
+    assert not any(path.startswith(site + "/loop/") for path in got)
+    assert (got[site + "/big.bin"].size_bytes, got[site + "/big.bin"].content) == (1000, None)
+    assert got[site + "/wp-comments-posts.php"].content == ""
+    assert len(got[site + "/.cache/.h.php"].content) == 20_000_000
+    kinds = {r.indicator for r in M.compromise_indicators(M.file_facts(files)).collect()}
+    assert kinds == {"affected_plugin", "backdoor_module", "signature", "config_c2", "dropper",
                      "c2_reference"}
 
 

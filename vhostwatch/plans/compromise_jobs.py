@@ -149,7 +149,7 @@ def file_inventory_load(spark: SparkSession, data_dir: str,
     return files
 
 
-def _indicator_sql() -> str:
+def indicator_sql() -> str:
     import os
     with open(os.path.join(os.path.dirname(__file__), "compromise_indicators.sql"),
               encoding="utf-8") as f:
@@ -168,7 +168,7 @@ DISCOVER_SITES_SQL = _SITES_SQL
 
 def site_verdicts_sql() -> str:
     return f"""
-WITH sites AS ({_SITES_SQL}), ind AS ({_indicator_sql()}),
+WITH sites AS ({_SITES_SQL}), ind AS ({indicator_sql()}),
 flags AS (
     SELECT server, site_dir,
            bool_or(indicator = 'affected_plugin') AS has_plugin,
@@ -205,7 +205,7 @@ def signature_prevalence_sql() -> str:
 WITH sigs AS (SELECT unnest(['fetch_ver_info', 'version_info_clean', 'wpos_analytics_anl',
                              'Plugin Wpos Analytics Data Starts',
                              'analytics.essentialplugin.com']) AS signature),
-hits AS (SELECT * FROM ({_indicator_sql()}) i WHERE indicator = 'signature')
+hits AS (SELECT * FROM ({indicator_sql()}) i WHERE indicator = 'signature')
 SELECT g.signature,
        (SELECT count(DISTINCT (server, path)) FROM hits WHERE detail = g.signature) AS files,
        (SELECT count(DISTINCT (server, site_dir)) FROM hits WHERE detail = g.signature) AS sites
@@ -239,7 +239,7 @@ FROM sites s JOIN f ON f.server = s.server AND starts_with(f.path, s.site_dir ||
 
 def affected_plugin_prevalence_sql() -> str:
     return f"""
-WITH ind AS ({_indicator_sql()}), v AS ({site_verdicts_sql()}),
+WITH ind AS ({indicator_sql()}), v AS ({site_verdicts_sql()}),
 slugs AS (SELECT unnest([{", ".join("'" + x + "'" for x in R.SLUGS)}]) AS slug)
 SELECT g.slug,
        (SELECT count(DISTINCT (server, site_dir)) FROM ind

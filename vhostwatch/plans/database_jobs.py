@@ -103,6 +103,12 @@ def databases_without_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return DB.databases_without_backup(_catalog(spark, data_dir), _backups(spark, data_dir))
 
 
+def current_good_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user database: the snapshot run to restore from, and failures since."""
+    return DB.current_good_snapshots(user_databases(spark, data_dir),
+                                     read_table(spark, data_dir, "snapshot_log"))
+
+
 def backup_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server: user databases, with and without a dump, and orphan dumps."""
     return DB.backup_coverage(_catalog(spark, data_dir), _backups(spark, data_dir))
@@ -126,3 +132,13 @@ SELECT u.server, u.db_name FROM ({USER_DATABASES_SQL}) u
 WHERE NOT EXISTS (SELECT 1 FROM db_backups b
                   WHERE b.server = u.server AND b.file_name = u.db_name || '.sql')
 """
+
+CURRENT_GOOD_SNAPSHOTS_SQL = f"""
+WITH log AS (SELECT DISTINCT * FROM snapshot_log),
+good AS (SELECT server, db_name, max(run_at) AS run_at, arg_max_null(size_bytes, run_at) AS size_bytes
+         FROM log WHERE status = 'success' GROUP BY server, db_name)
+SELECT u.server, u.db_name, g.run_at, g.size_bytes,
+       (SELECT count(*) FROM log l WHERE l.server = u.server AND l.db_name = u.db_name
+          AND (g.run_at IS NULL OR l.run_at > g.run_at)) AS failed_since
+FROM ({USER_DATABASES_SQL}) u LEFT JOIN good g USING (server, db_name)
+"""

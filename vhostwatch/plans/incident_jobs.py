@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vhostwatch.operators import compromise as M
 from vhostwatch.operators import incident, plugins
-from vhostwatch.plans.retention_jobs import AS_OF
+from vhostwatch.plans.compromise_jobs import indicator_sql, site_verdicts_sql
+from vhostwatch.plans.retention_jobs import AS_OF, BACKUP_RETENTION_PLAN_SQL
 from vhostwatch.session import new_run_dir
 from vhostwatch.sinks.tables import write_table
 from vhostwatch.sources.tables import read_table
@@ -74,3 +75,66 @@ def symlinked_plugin_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = M.discover_sites(M.file_facts(files, deduplicate=False))
     return plugins.linked_plugins(sites, files, read_table(spark, data_dir, "file_details"),
                                   new_run_dir(spark, "symlinked_plugin_scan"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+def compromise_cleanup_plan_sql() -> str:
+    return f"""
+WITH i AS ({indicator_sql()}), v AS ({site_verdicts_sql()}),
+plan AS (
+    SELECT server, site_dir, site_dir || '/wp-config.php' AS path, 'restore' AS action
+    FROM v WHERE is_compromised
+    UNION
+    SELECT server, site_dir, path, CASE
+        WHEN is_compromised AND indicator = 'dropper' THEN 'delete'
+        WHEN is_compromised AND indicator = 'affected_plugin' THEN 'replace'
+        WHEN is_compromised AND indicator = 'c2_reference'
+             AND path <> site_dir || '/wp-config.php' THEN 'inspect'
+        WHEN is_compromised THEN NULL
+        WHEN has_backdoor AND indicator = 'backdoor_module' THEN 'delete'
+        WHEN has_backdoor THEN NULL
+        WHEN indicator = 'affected_plugin' THEN 'check_version' END
+    FROM i JOIN v USING (server, site_dir)
+)
+SELECT p.server, p.site_dir, p.path, p.action, coalesce((
+    SELECT string_agg(DISTINCT indicator, ',' ORDER BY indicator) FROM i
+    WHERE i.server = p.server AND i.site_dir = p.site_dir
+      AND (i.path = p.path OR starts_with(i.path, p.path || '/'))), '') AS evidence
+FROM plan p WHERE action IS NOT NULL
+"""
+
+
+def clean_restore_points_sql() -> str:
+    return f"""
+WITH v AS ({site_verdicts_sql()}), plan AS ({BACKUP_RETENTION_PLAN_SQL}),
+b AS (
+    SELECT DISTINCT server, path, size_bytes, mtime FROM file_inventory
+    WHERE kind = 'file' AND mtime < TIMESTAMPTZ '2026-04-06 00:00:00+00'
+      AND regexp_matches(path, '^/var/www/vhosts/[^/.][^/]*/wordpress-backups/')
+), c AS (
+    SELECT v.server, v.site_dir, b.path, b.size_bytes, b.mtime,
+           count(b.path) OVER (PARTITION BY v.server, v.site_dir) AS candidates,
+           row_number() OVER (PARTITION BY v.server, v.site_dir ORDER BY b.mtime DESC, b.path) AS n
+    FROM v LEFT JOIN b ON b.server = v.server
+         AND split_part(b.path, '/', 5) = split_part(v.site_dir, '/', 5)
+    WHERE is_compromised
+)
+SELECT server, site_dir, candidates, path, size_bytes, mtime,
+       CASE WHEN path IS NOT NULL THEN (server, path) IN (SELECT (server, path) FROM plan) END
+           AS expires
+FROM c WHERE n = 1
+"""
+
+
+def payload_copies_sql() -> str:
+    return f"""
+WITH i AS (SELECT DISTINCT server, path, indicator FROM ({indicator_sql()}) x
+           WHERE indicator IN ('dropper', 'backdoor_class', 'signature')),
+f AS (SELECT DISTINCT server, path, content FROM file_inventory
+      WHERE kind = 'file' AND ends_with(path, '.php') AND content <> '')
+SELECT c.server, c.path, count(DISTINCT (p.server, p.path)) AS matched_files,
+       string_agg(DISTINCT i.indicator, ',' ORDER BY i.indicator) AS indicators
+FROM f c JOIN f p ON p.content = c.content JOIN i ON i.server = p.server AND i.path = p.path
+WHERE NOT EXISTS (SELECT 1 FROM i j WHERE j.server = c.server AND j.path = c.path)
+GROUP BY c.server, c.path
+"""

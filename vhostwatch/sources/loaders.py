@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
+from vhostwatch.session import new_run_dir
+from vhostwatch.sinks.tables import write_table
 from vhostwatch.sources.tables import unique_by_key
 
 FILE_KINDS = ("file", "dir", "symlink")
@@ -17,8 +19,19 @@ HTTP_METHODS = ("HEAD", "GET", "POST")
 
 
 def _split(raw: DataFrame, reason: Column, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Clean rows, each key once, and rejected rows with their reason.
+
+    Only rows whose key repeats are grouped; all others pass straight through,
+    so their text is not shuffled. The repeated keys, few in a sound listing,
+    are written first: the planner then knows their size and broadcasts them
+    only when they are small.
+    """
     tagged = raw.withColumn("_reason", reason)
-    clean = unique_by_key(tagged.filter(F.col("_reason").isNull()).drop("_reason"), *key)
+    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
+    repeated = valid.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1").select(*key)
+    repeated = write_table(repeated, new_run_dir(raw.sparkSession, "repeated_keys"))
+    clean = valid.join(repeated, list(key), "left_anti").unionByName(
+        unique_by_key(valid.join(repeated, list(key), "left_semi"), *key))
     quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return clean, quarantine
 
