@@ -72,7 +72,9 @@ def test_contamination_equals_brute_force(spark, docs, texts, empty):
     assert decontaminate.contamination_report(empty, bench).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(docs, texts, empty):
+@pytest.mark.parametrize("block_rows", [3, 50_000])
+def test_near_duplicates_equal_brute_force(docs, texts, empty, block_rows, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", block_rows)
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {}
     for i, text in texts.items():

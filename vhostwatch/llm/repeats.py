@@ -298,6 +298,8 @@ def compared_windows(docs: DataFrame, open_cells: DataFrame, length: int) -> Dat
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return (texts.join(wanted, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "cells")
             .mapInArrow(cut, "h bigint, doc_id bigint, start bigint, piece binary")
+            .withColumn("h", F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start"))
+                        .otherwise(F.col("h")))  # known repeats need no partner: spread them
             .repartition("h").sortWithinPartitions("h", "doc_id", "start")
             .mapInArrow(compare, ranges))
 

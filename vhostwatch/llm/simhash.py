@@ -27,6 +27,7 @@ BLANKS = [(0x20, 0x20), (0x09, 0x0D)]
 SAMPLE = 4096
 PARTS = 4  # fewer parts mean more probes but far fewer false candidates
 PROBE_COST = 4.0
+BLOCK_ROWS = 50_000  # fingerprints of one bucket that one task compares with as many others
 
 
 # --- fingerprints ------------------------------------------------------------
@@ -248,11 +249,31 @@ def links(distinct: DataFrame, distance: int, n_parts: int = PARTS) -> DataFrame
             pairs = np.unique(np.stack([fps[linked], fps[root[linked]]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return (distinct.select("fp").mapInArrow(probe, "part int, value bigint, fp bigint")
-            .repartition("part", "value").sortWithinPartitions("part", "value")
+    probes = distinct.select("fp").mapInArrow(probe, "part int, value bigint, fp bigint")
+    return (split_buckets(probes).repartition("part", "value").sortWithinPartitions("part", "value")
             .mapInArrow(verify, schema))
 
 
+def split_buckets(probes: DataFrame) -> DataFrame:
+    """Cut buckets of more than ``BLOCK_ROWS`` rows into blocks, and pair the blocks.
+
+    Every two blocks of a bucket meet in a bucket of their own, so all its
+    close pairs are still found while no task holds more than two blocks.
+    """
+    folder = new_run_dir(probes.sparkSession, "simhash-buckets")
+    large = write_table(probes.groupBy("part", "value").count().where(F.col("count") > BLOCK_ROWS)
+                        .select("part", "value", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")),
+                        f"{folder}/large")
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks"))
+    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long")))
+                      .otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other"))
+    return (probes.join(large, ["part", "value"], "left")
+            .select("part", "value", "fp", "blocks", own.alias("own"), other.alias("other"))
+            .select("part", F.when(F.col("blocks").isNull(), F.col("value")).otherwise(pair)
+                    .alias("value"), "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
                     seed: int = 42) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
