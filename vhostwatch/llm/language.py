@@ -23,6 +23,7 @@ from vhostwatch.llm.text import text_slices
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 600
+SPARE = 8  # labelled texts looked at for each one wanted, as some hold no letter
 UNSEEN = 1 / 1000
 SPACE = 32
 STEP = 0x9E3779B97F4A7C15
@@ -159,8 +160,15 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE):
     of their id; every fifth of them only calibrates the rejection limit.
     """
     usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
+    counts = labelled.where("lang is not null").groupBy("lang").count().collect()
+    if not counts:
+        return None
+    # Low hashes alone can be among the first; the rest never leaves its task.
+    reach = F.create_map(*[F.lit(x) for r in counts
+                           for x in (r["lang"], SPARE * per_language / r["count"])])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = usable.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+    sample = (usable.where(F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= reach[F.col("lang")])
+              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language))
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("nth")
