@@ -133,6 +133,24 @@ def test_stream_equals_brute_force_across_batches_and_restart(spark, scratch, pa
     assert set(rows) == brute_force_stream(raw)
 
 
+def test_stored_step_continues_from_its_own_state(spark, scratch):
+    """Two half histories in one folder end in the state of one whole run."""
+    import shutil
+
+    from vhostwatch.plans import monitor_jobs as MJ
+    d = data_dir("sf0.001")
+    raw = pd.read_parquet(os.path.join(d, "observations.parquet")).sort_values("observed_at")
+    out, half = os.path.join(scratch, "out"), len(raw) // 2
+    for i, part in enumerate((raw.iloc[:half], raw.iloc[half:])):
+        folder = os.path.join(scratch, f"half-{i}")
+        os.makedirs(folder)
+        shutil.copy(os.path.join(d, "setting_state.parquet"), folder)
+        part.to_parquet(os.path.join(folder, "observations.parquet"))
+        got = MJ.advance_setting_state(spark, folder, out)
+    whole = MJ.advance_setting_state(spark, d)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_results_do_not_depend_on_session_time_zone(spark):
     from vhostwatch.plans import monitor_jobs as MJ
     d = data_dir("sf0.001")

@@ -84,4 +84,6 @@ def test_hourly_counts_include_late_domains(spark, scratch):
     hourly = SJ.setting_alerts_hourly_stream(spark, data_dir("sf0.001"), folder, source=src,
                                              files_per_batch=1)
     totals = hourly.groupBy().sum("alerts", "resolved").collect()[0]
-    assert sum(totals) == spark.read.parquet(f"{folder}/transitions").count()
+    trans = SJ.aspnet_setting_stream(spark, data_dir("sf0.001"), os.path.join(scratch, "alone"),
+                                     source=src, files_per_batch=2)
+    assert sum(totals) == trans.count() > 0

@@ -49,6 +49,11 @@ class RuleSet:
     status_from_last_hop: bool      # Windows: any line with both '404' and 'HTTP'
     warn_on_403: bool
     client_side: bool
+    # Limits of the client-side checks; None lifts one.
+    min_page_chars: int | None = R.MIN_PAGE_CHARS
+    max_js_writes: int | None = R.MAX_JS_WRITES
+    js_detail_chars: int | None = R.JS_DETAIL_CHARS
+    max_script_bytes: int | None = R.MAX_SCRIPT_BYTES
 
 
 LINUX = RuleSet("linux", True, True, R.SERVER_LEAK, False, True, None, True, R.COOKIE_SECURE,
@@ -190,10 +195,13 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     # replaced by null before any regular expression runs. Cheap literal
     # tests guard the costlier patterns.
     trimmed_len = F.length(F.rtrim(body, F.lit("\r\n")))
-    eligible = (F.col("method") == "GET") & F.coalesce(trimmed_len >= R.MIN_PAGE_CHARS,
-                                                       F.lit(False))
+    eligible = (F.col("method") == "GET") & F.coalesce(
+        trimmed_len >= (rules.min_page_chars or 0), F.lit(False))
     page = F.when(eligible, body)
     sbjs = C.rlike(page, R.SBJS)
+    writes = F.regexp_extract_all(page, F.lit(R.JS_WRITE), 0)
+    if rules.max_js_writes is not None:
+        writes = F.slice(writes, 1, rules.max_js_writes)
     want_srcs = sbjs | C.rlike(page, "(?i)" + R.WPF_SCRIPT)
     srcs = F.when(want_srcs, F.regexp_extract_all(page, F.lit(R.SCRIPT_SRC), 1))
     wpf_body = F.when(C.rlike(page, "(?i)" + R.WPF_COOKIE),
@@ -201,8 +209,7 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     return captures.select(
         "target", "method", "path", lines.alias("lines"),
         eligible.alias("eligible"),
-        F.slice(F.regexp_extract_all(page, F.lit(R.JS_WRITE), 0), 1, R.MAX_JS_WRITES)
-        .alias("js_writes"),
+        writes.alias("js_writes"),
         sbjs.alias("sbjs"),
         F.when(sbjs, F.try_element_at(F.filter(srcs, lambda s: s.rlike(R.SBJS)), F.lit(1)))
         .alias("sb_src"),
@@ -213,12 +220,13 @@ def capture_features(captures: DataFrame, rules: RuleSet = LINUX,
     )
 
 
-def script_flags(scripts: DataFrame) -> DataFrame:
-    """Per script URL: does its first 100,000 bytes configure secure cookies."""
-    return scripts.select(
-        F.col("url").alias("sb_url"),
-        C.rlike(C.utf8_prefix(F.col("content"), R.MAX_SCRIPT_BYTES), R.SBJS_SECURE)
-        .alias("script_secure"))
+def script_flags(scripts: DataFrame, rules: RuleSet = LINUX) -> DataFrame:
+    """Per script URL: do its first ``max_script_bytes`` configure secure cookies."""
+    content = F.col("content")
+    if rules.max_script_bytes is not None:
+        content = C.utf8_prefix(content, rules.max_script_bytes)
+    return scripts.select(F.col("url").alias("sb_url"),
+                          C.rlike(content, R.SBJS_SECURE).alias("script_secure"))
 
 
 # --- findings --------------------------------------------------------------
@@ -365,13 +373,17 @@ def _sensitive_cache_finding(rules: RuleSet) -> Column:
     return F.when(skip, _none()).otherwise(F.array(finding))
 
 
-def _js_write_findings() -> Column:
+def _js_write_findings(rules: RuleSet) -> Column:
+    def detail(write):
+        return write if rules.js_detail_chars is None else F.substring(
+            write, 1, rules.js_detail_chars)
+
     return F.when(F.col("eligible"), F.transform(
         F.coalesce(F.col("js_writes"), F.array().cast("array<string>")),
         lambda m, i: _finding("js_cookie_write", "GET", F.col("path"), i,
                               F.when(F.contains(F.lower(m), F.lit("secure")), "PASS")
                               .otherwise("FAIL"),
-                              F.substring(m, 1, R.JS_DETAIL_CHARS)))).otherwise(_none())
+                              detail(m)))).otherwise(_none())
 
 
 def request_findings(rules: RuleSet, families=FAMILIES) -> Column:
@@ -394,7 +406,7 @@ def request_findings(rules: RuleSet, families=FAMILIES) -> Column:
         parts.append(F.when(is_cookie_request(rules), cookie_request_findings(rules))
                      .otherwise(_none()))
     if rules.client_side and "js_writes" in fam:
-        parts.append(F.when(method == "GET", _js_write_findings()).otherwise(_none()))
+        parts.append(F.when(method == "GET", _js_write_findings(rules)).otherwise(_none()))
     return F.concat(*parts) if parts else _none()
 
 
@@ -500,7 +512,7 @@ def audit_findings(targets: DataFrame, captures: DataFrame, scripts: DataFrame |
         resolved = (F.when(url.startswith("//"), F.concat(F.lit("https:"), url))
                     .when(url.startswith("/"), F.concat(F.col("target"), url))
                     .otherwise(url))
-        flags = script_flags(scripts) if scripts is not None else \
+        flags = script_flags(scripts, rules) if scripts is not None else \
             spark.createDataFrame([], "sb_url string, script_secure boolean")
         # Scripts grow with the fleet: the join strategy is left to the
         # runtime size (adaptive execution broadcasts only a small side).

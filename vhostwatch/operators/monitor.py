@@ -18,7 +18,7 @@ Invalid polls are dropped before the comparison, so they never break a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
@@ -64,7 +64,12 @@ def transitions(polls: DataFrame, seed: DataFrame | None = None,
     with_bucket = polls.withColumn("_bucket", hour_bucket("observed_at", bucket_seconds))
     prev = chunked_lag(with_bucket, KEY, "_bucket", ["observed_at", "seq"], ["status"],
                        prefix="previous_", seed=seed)
-    return (prev.withColumnRenamed("previous_status", "previous")
+    return _alerts(prev)
+
+
+def _alerts(polls: DataFrame) -> DataFrame:
+    """The transitions among polls that carry their ``previous_status``."""
+    return (polls.withColumnRenamed("previous_status", "previous")
             .withColumn("alert_type", alert_type("previous", "status"))
             .filter(F.col("alert_type").isNotNull())
             .select(*TRANSITION_COLUMNS))
@@ -101,15 +106,48 @@ def advance_state(state: DataFrame, observations: DataFrame,
         state = unique_by_key(state, *KEY)
     polls = later_than_state(valid_polls(observations), state)
     trans = transitions(polls, seed=state.select(*KEY, "status"), bucket_seconds=bucket_seconds)
-    newest = latest_status(polls)
+    return _newer_state(state, latest_status(polls)), trans
+
+
+def advance_in_sequence(state: DataFrame, observations: DataFrame,
+                        chunk: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """Fold polls that arrive in ``seq`` order into the state: (new_state, transitions).
+
+    A poll whose ``seq`` is not above the stored one was seen before. A poll
+    older than an earlier accepted one of its domain is late and dropped.
+    ``state`` has one row per (server, domain). Histories are cut into chunks
+    of ``seq``, so a busy domain is spread over many tasks.
+    """
+    held = state.select(*KEY, F.col("observed_at").alias("_s_at"), F.col("seq").alias("_s_seq"))
+    polls = (valid_polls(observations).join(held, KEY, "left")
+             .where("_s_seq is null or seq > _s_seq")
+             .withColumn("_bucket", F.floor(F.col("seq") / F.lit(chunk)).cast("long")))
+    # Late polls are lower than the running maximum, so it may include them.
+    earlier = Window.partitionBy(*KEY, "_bucket").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunks_before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = (polls.groupBy(*KEY, "_bucket").agg(F.max("observed_at").alias("_top"))
+             .select(*KEY, "_bucket", F.max("_top").over(chunks_before).alias("_carry")))
+    reached = F.greatest("_inner", "_carry", "_s_at")
+    accepted = (polls.withColumn("_inner", F.max("observed_at").over(earlier))
+                .join(carry, [*KEY, "_bucket"])
+                .where(reached.isNull() | (F.col("observed_at") >= reached))
+                .select(*KEY, "observed_at", "seq", "status", "_bucket"))
+    trans = _alerts(chunked_lag(accepted, KEY, "_bucket", ["seq"], ["status"], prefix="previous_",
+                                seed=state.select(*KEY, "status")))
+    return _newer_state(state, latest_status(accepted)), trans
+
+
+def _newer_state(state: DataFrame, newest: DataFrame) -> DataFrame:
+    """``newest`` where a domain has a row there, else its row of ``state``."""
     merged = state.join(newest.select(*KEY, *[F.col(c).alias(f"n_{c}")
                                              for c in ("status", "observed_at", "seq")]),
                         KEY, "full_outer")
     has_new = F.col("n_seq").isNotNull()
-    new_state = merged.select(
+    return merged.select(
         *KEY, *[F.when(has_new, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c)
                 for c in ("status", "observed_at", "seq")])
-    return new_state, trans
 
 
 def current_settings(domains: DataFrame, hosting: DataFrame, watchlist: DataFrame) -> DataFrame:

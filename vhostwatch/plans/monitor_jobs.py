@@ -55,19 +55,27 @@ def advance_setting_state(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """One scheduled step: stored state plus new polls gives the next state.
 
-    The transitions are written as a side output; the new state table is
-    published only after both were written, so a failed run leaves the
-    previous state in force.
+    The state is the latest one published in ``out_dir``, at first the
+    ``setting_state`` table. The transitions are written as a side output; the
+    new state is published only after both were written, so a failed run
+    leaves the previous state in force.
     """
-    folder = run_dir(spark, "advance_setting_state", out_dir)
-    state = read_table(spark, data_dir, "setting_state")
-    new_state, trans = MO.advance_state(state, _obs(spark, data_dir))
-    write_table(trans, f"{folder}/transitions")
-    out = write_table(new_state, f"{folder}/setting_state")
-    publish(spark, folder, {"tables": ["transitions", "setting_state"]})
+    folder, stamp = run_dir(spark, "advance_setting_state", out_dir), _stamp()
+    new_state, trans = MO.advance_state(_held_state(spark, data_dir, folder), _obs(spark, data_dir))
+    write_table(trans, f"{folder}/transitions/{stamp}")
+    state_dir = f"{folder}/setting_state/{stamp}"
+    out = write_table(new_state, state_dir)
+    publish(spark, state_dir, {"transitions": f"{folder}/transitions/{stamp}"})
     return out
 
 
+def _held_state(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The state that the last successful run in ``folder`` published, else the given one."""
+    held = latest_published(spark, f"{folder}/setting_state")
+    return (spark.read.schema(schemas.SETTING_STATE).parquet(held) if held
+            else read_table(spark, data_dir, "setting_state"))
+
+
 def alert_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Notification messages for every transition of a watched domain.
 
@@ -93,10 +101,7 @@ def aspnet_setting_monitor(spark: SparkSession, data_dir: str,
     """
     folder = run_dir(spark, "aspnet_setting_monitor", out_dir)
     stamp = _stamp()
-    held = latest_published(spark, f"{folder}/setting_state")
-    state = (spark.read.schema(schemas.SETTING_STATE).parquet(held) if held
-             else read_table(spark, data_dir, "setting_state"))
-    new_state, trans = MO.advance_state(state, _obs(spark, data_dir))
+    new_state, trans = MO.advance_state(_held_state(spark, data_dir, folder), _obs(spark, data_dir))
     trans = write_table(trans, f"{folder}/transitions/{stamp}")
     msgs = MO.alert_outbox(trans, read_table(spark, data_dir, "watchlist"))
     append_new(msgs, f"{folder}/outbox", OUTBOX_KEY)

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from vhostwatch import schemas
 from vhostwatch.functions import rules as R
 from vhostwatch.operators import monitor as MO
+from vhostwatch.session import configure
 from vhostwatch.sinks.tables import read_batches, run_dir, write_batch
 from vhostwatch.sources.tables import read_table
 from vhostwatch.streaming import runner
 from vhostwatch.streaming.cookie_stream import stream_cookie_findings
 from vhostwatch.streaming.indicator_stream import (indicator_batch_writer, narrow_facts,
                                                    read_indicators)
-from vhostwatch.streaming.monitor_stream import stream_transitions
+from vhostwatch.streaming.monitor_stream import read_transitions, setting_batch_writer
 
-HOURLY_SCHEMA = "window_start timestamp, alerts bigint, resolved bigint, batch long"
+HOURLY_SCHEMA = "window_start timestamp, alerts bigint, resolved bigint"
 
 
 def _source(spark, data_dir, name, source, files_per_batch):
@@ -32,15 +33,21 @@ def _source(spark, data_dir, name, source, files_per_batch):
     return runner.read_stream(spark, folder, schemas.INPUTS[name], only, files_per_batch)
 
 
+def _follow_settings(spark, data_dir, folder, source, files_per_batch, then=None):
+    """Fold all polls the source holds into the steps under ``folder``/settings."""
+    configure(spark)
+    polls = _source(spark, data_dir, "observations", source, files_per_batch)
+    runner.run(runner.to_batches(polls, setting_batch_writer(f"{folder}/settings", then),
+                                 f"{folder}/_checkpoints/settings"))
+
+
 def aspnet_setting_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           source: str | None = None,
                           files_per_batch: int | None = None) -> DataFrame:
     """Transitions of the ASP.NET setting from the stream of polls, each once."""
     folder = run_dir(spark, "aspnet_setting_stream", out_dir)
-    polls = _source(spark, data_dir, "observations", source, files_per_batch)
-    runner.run(runner.to_files(stream_transitions(polls), f"{folder}/transitions",
-                               f"{folder}/_checkpoints/transitions"))
-    return spark.read.schema(schemas.TRANSITIONS).parquet(f"{folder}/transitions")
+    _follow_settings(spark, data_dir, folder, source, files_per_batch)
+    return read_transitions(spark, f"{folder}/settings")
 
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -48,13 +55,16 @@ def stream_alert_outbox(spark: SparkSession, data_dir: str, out_dir: str | None
                         files_per_batch: int | None = None) -> DataFrame:
     """Notification outbox filled from the streamed transitions, each message once.
 
-    The watchlist is a static table joined without state.
+    Each micro-batch's messages are published once, for the watchlist as it is then.
     """
     folder = run_dir(spark, "stream_alert_outbox", out_dir)
-    polls = _source(spark, data_dir, "observations", source, files_per_batch)
-    msgs = MO.alert_outbox(stream_transitions(polls), read_table(spark, data_dir, "watchlist"))
-    runner.run(runner.to_files(msgs, f"{folder}/outbox", f"{folder}/_checkpoints/outbox"))
-    return spark.read.schema(schemas.OUTBOX).parquet(f"{folder}/outbox")
+
+    def write(trans: DataFrame, batch_id: int) -> None:
+        watchlist = read_table(trans.sparkSession, data_dir, "watchlist")
+        write_batch(MO.alert_outbox(trans, watchlist), f"{folder}/outbox", batch_id)
+
+    _follow_settings(spark, data_dir, folder, source, files_per_batch, write)
+    return read_batches(spark, f"{folder}/outbox", schemas.OUTBOX)
 
 
 def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
@@ -62,30 +72,21 @@ def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Hourly ALERT and RESOLVED counts, kept current from the stream of polls.
 
-    Two chained queries: the transitions stream writes its file sink, and a
-    windowed aggregation streams from that sink. The aggregation runs in
-    update mode: each micro-batch writes the hours it changed once, to its own
-    published folder; an hour's current value is the one from the latest batch. The
-    state is one small row per hour and has no watermark, so a transition
-    counts however late its polls arrive.
+    Each micro-batch publishes the counts of its own transitions once, and an
+    hour's value is their sum, so a transition counts however late its polls
+    arrive.
     """
     folder = run_dir(spark, "setting_alerts_hourly_stream", out_dir)
-    aspnet_setting_stream(spark, data_dir, folder, source, files_per_batch)
-    trans = spark.readStream.schema(schemas.TRANSITIONS).parquet(f"{folder}/transitions")
-    hourly = (trans.groupBy(F.window("observed_at", "1 hour").alias("w"))
-              .agg(F.count_if(F.col("alert_type") == R.ALERT).alias("alerts"),
-                   F.count_if(F.col("alert_type") == R.RESOLVED).alias("resolved"))
-              .select(F.col("w.start").alias("window_start"), "alerts", "resolved"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch", F.lit(batch_id).cast("long")),
-                    f"{folder}/hourly", batch_id)
-
-    runner.run(runner.to_batches(hourly, write, f"{folder}/_checkpoints/hourly", mode="update"))
-    rows = read_batches(spark, f"{folder}/hourly", HOURLY_SCHEMA)
-    latest = F.max_by(F.struct("alerts", "resolved"), "batch")
-    return rows.groupBy("window_start").agg(latest.alias("v")).select(
-        "window_start", F.col("v.alerts").alias("alerts"), F.col("v.resolved").alias("resolved"))
+
+    def write(trans: DataFrame, batch_id: int) -> None:
+        hourly = trans.groupBy(F.window("observed_at", "1 hour").start.alias("window_start")).agg(
+            F.count_if(F.col("alert_type") == R.ALERT).alias("alerts"),
+            F.count_if(F.col("alert_type") == R.RESOLVED).alias("resolved"))
+        write_batch(hourly, f"{folder}/hourly", batch_id)
+
+    _follow_settings(spark, data_dir, folder, source, files_per_batch, write)
+    return read_batches(spark, f"{folder}/hourly", HOURLY_SCHEMA).groupBy("window_start").agg(
+        F.sum("alerts").alias("alerts"), F.sum("resolved").alias("resolved"))
 
 
 def streaming_cookie_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None,

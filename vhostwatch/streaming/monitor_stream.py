@@ -1,105 +1,51 @@
 """The setting monitor as a Structured Streaming job.
 
-State: one row per (server, domain) holding the last accepted poll
-(status, observed_at, seq). It never expires: a domain polled once a month
-must still compare against its last status. Each micro-batch's polls of a
-domain are folded into that state by a vectorised pandas function:
-
-* repeats are dropped (a seq not above the last accepted one was seen),
-* a poll older than the last accepted one is late and dropped,
-* the remaining polls, in seq order, are compared with the previous one.
-
-Output is append-only transitions; with a checkpointed file sink each
-transition is written exactly once across micro-batches and restarts.
+Each micro-batch of polls is folded into the state of the batch before it, in
+built-in functions that split a busy domain over many tasks. The new state
+(one row per server and domain, which never expires) and the batch's
+transitions are published together as one table. A batch replayed after a
+restart finds its table and changes nothing, so each transition is kept once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from vhostwatch.functions import columns as C
-from vhostwatch.functions import rules as R
 
-STATE_SCHEMA = "status string, observed_us long, seq long"
+from vhostwatch.operators import monitor as MO
+from vhostwatch.sinks.tables import published_batches, read_batches, write_batch
 
-# The state function runs in Python workers. Its module is shipped by value
-# and refers only to these plain values, so workers need numpy and pandas
-# but not this package.
-_ENABLED, _DISABLED, _ALERT, _RESOLVED = R.ENABLED, R.DISABLED, R.ALERT, R.RESOLVED
+STATE_COLUMNS = ["server", "domain", "status", "observed_at", "seq"]
+STEP_SCHEMA = ("part string, server string, domain string, observed_at timestamp, seq bigint, "
+               "previous string, status string, alert_type string")
 
 
-def fold_polls(prev_status, prev_us, prev_seq, polls: pd.DataFrame) -> tuple[pd.DataFrame, tuple]:
-    """Fold one key's valid polls into its state.
+def setting_batch_writer(folder: str, then: Callable[[DataFrame, int], object] | None = None):
+    """A ``foreachBatch`` function that keeps the steps under ``folder``.
 
-    ``polls`` has columns ``at_us`` (poll time in microseconds), ``seq`` and
-    ``status``. Returns the transition rows (with ``previous`` and
-    ``alert_type``) and the new state ``(status, at_us, seq)``.
+    ``then`` gets each batch's published transitions and the batch id, to
+    write what follows from them; it is called again when a batch is replayed.
     """
-    p = polls.drop_duplicates("seq")
-    if prev_seq is not None:
-        p = p[p["seq"] > prev_seq]
-    p = p.sort_values("seq", kind="stable")
-    keep = (prev_status, prev_us, prev_seq)
-    if p.empty:
-        return p.iloc[0:0], keep
-    at = p["at_us"].to_numpy(dtype="int64")
-    # Accepted polls never go back in time, so the last accepted time before a
-    # poll is the running maximum of all earlier times (late ones are lower).
-    lowest = np.iinfo("int64").min
-    before = np.concatenate([[lowest], np.maximum.accumulate(at)[:-1]])
-    if prev_us is not None:
-        before = np.maximum(before, prev_us)
-    acc = p[~(at < before)]
-    if acc.empty:
-        return acc.iloc[0:0], keep
-    previous = acc["status"].shift(1).astype(object)
-    previous.iloc[0] = prev_status
-    cur = acc["status"]
-    alert = (cur == _DISABLED) & (previous.isna() | (previous == _ENABLED))
-    resolved = (cur == _ENABLED) & (previous == _DISABLED)
-    out = acc.assign(previous=previous,
-                     alert_type=np.where(alert, _ALERT, np.where(resolved, _RESOLVED, None)))
-    out = out[(alert | resolved).to_numpy()]
-    last = acc.iloc[-1]
-    return out, (last["status"], int(last["at_us"]), int(last["seq"]))
-
-
-def _fold_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    server, domain = key
-    prev = state.get if state.exists else (None, None, None)
-    polls = pd.concat(list(pdfs), ignore_index=True)
-    out, new_state = fold_polls(prev[0], prev[1], prev[2], polls)
-    if new_state[2] is not None:
-        state.update(new_state)
-    if not out.empty:
-        yield pd.DataFrame({
-            "server": server, "domain": domain, "at_us": out["at_us"].astype("int64").values,
-            "seq": out["seq"].astype("int64").values, "previous": out["previous"].values,
-            "status": out["status"].values, "alert_type": out["alert_type"].values})
-
-
-_OUT_SCHEMA = ("server string, domain string, at_us long, seq long, previous string, "
-               "status string, alert_type string")
-
-
-def stream_transitions(polls: DataFrame) -> DataFrame:
-    """Streaming transitions from a (streaming) DataFrame of raw polls."""
-    valid = (polls.select("server", "domain", F.unix_micros("observed_at").alias("at_us"), "seq",
-                          C.setting_status("raw_value").alias("status"))
-             .filter(F.col("status").isNotNull()))
-    out = valid.groupBy("server", "domain").applyInPandasWithState(
-        _fold_group, outputStructType=_OUT_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return out.select("server", "domain", F.timestamp_micros("at_us").alias("observed_at"),
-                      "seq", "previous", "status", "alert_type")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = {i: path for i, path in published_batches(spark, folder).items() if i < batch_id}
+        held = (spark.read.schema(STEP_SCHEMA).parquet(before[max(before)]) if before
+                else spark.createDataFrame([], STEP_SCHEMA))
+        state, trans = MO.advance_in_sequence(held.where("part = 'state'").select(*STATE_COLUMNS),
+                                              batch)
+        write_batch(trans.select(F.lit("transition").alias("part"), *MO.TRANSITION_COLUMNS)
+                    .unionByName(state.select(F.lit("state").alias("part"), *STATE_COLUMNS),
+                                 allowMissingColumns=True), folder, batch_id)
+        if then:
+            step = spark.read.schema(STEP_SCHEMA).parquet(published_batches(spark, folder)[batch_id])
+            then(step.where("part = 'transition'").select(*MO.TRANSITION_COLUMNS), batch_id)
+
+    return write
+
+
+def read_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """All transitions of the steps published under ``folder``."""
+    return (read_batches(spark, folder, STEP_SCHEMA).where("part = 'transition'")
+            .select(*MO.TRANSITION_COLUMNS))
