@@ -30,7 +30,7 @@ def build_session(app_name: str = "vhostwatch", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Streaming state (one status per domain, one key per capture) can
+        # Streaming state (one key per capture) can
         # outgrow executor memory; RocksDB keeps it on local disk, while the
         # checkpoint holds the durable copy.
         .config("spark.sql.streaming.stateStore.providerClass",
