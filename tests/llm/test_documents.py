@@ -170,6 +170,29 @@ def test_one_group_larger_than_a_shard_is_split_evenly(spark):
         12, 12, 13, 13]
 
 
+def test_small_groups_stay_whole_beside_a_group_of_a_third(spark):
+    texts = ["same"] * 800 + [f"pair {i // 2}" for i in range(1000)] + [f"single {i}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows, where = shards.balanced_shards(docs, 24).collect(), defaultdict(set)
+    for r in rows:
+        where[texts[r.doc_id]].add(r.shard)
+    assert len(rows) == 2400 and set(Counter(r.shard for r in rows).values()) == {100}
+    assert len(where.pop("same")) == 8 and all(len(s) == 1 for s in where.values())
+
+
+def test_groups_ask_again_until_all_that_fit_are_placed():
+    def splits(wishes, capacity, **how):
+        pieces, first_split, room, broken = shards.grant(wishes, capacity, **how)
+        assert sum(room) == sum(capacity) - sum(n * count for (n, _), count in wishes.items()) and min(room) >= 0
+        assert all(max(pieces[k])[0] == k[0] * count for k, count in wishes.items())
+        return broken, first_split
+
+    assert splits({(2, 0): 10, (3, 0): 4}, [11, 11, 11]) == (0, {})
+    assert splits({(50, 0): 1, (50, 1): 1, (34, 0): 1, (33, 0): 2}, [100, 100], follow=False) == (0, {})
+    assert splits({(2, 0): 3}, [3, 3]) == (1, {(2, 0): 2})
+    assert splits({(25, 1): 2, (5, 1): 2}, [20, 20, 20]) == (0, {(25, 1): 0})
+
+
 def test_language_of_unseen_texts(spark, empty):
     """Invented languages with their own syllables; held-out texts are recognised."""
     rng = random.Random(8)

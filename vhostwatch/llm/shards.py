@@ -1,13 +1,17 @@
 """Deal documents into shards of equal count that keep linked documents together.
 
-Balanced label propagation with built-in functions only: in every round,
-documents of a linked group ask to move to the shard where most of their
-group lies, and as many moves are granted as the shards' quotas allow. Groups
-enter as counts per shard, never as pairs, so a group of any size is cheap.
+Balanced label propagation with built-in functions only: every linked group
+asks for the shard where most of it lies. Large groups are served first, and a
+group whose shard is full asks again among the shards that still have room for
+all of it. Groups enter as counts per size and shard, never as pairs, so a
+group of any size is cheap.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from vhostwatch.sinks.tables import write_table
 ROWS_PER_BUCKET = 50_000
 
 
-def numbered(df: DataFrame, group: list[str], order: Column, total: int, name: str) -> DataFrame:
+def numbered(df: DataFrame, group: list[str], order: Column, total: int, name: str,
+             tie: str = "doc_id") -> DataFrame:
     """Add gapless numbers from 0 within each group, ordered by a 64-bit hash.
 
     Rows are numbered inside buckets of the hash and shifted by the sizes of
@@ -29,35 +34,66 @@ def numbered(df: DataFrame, group: list[str], order: Column, total: int, name: s
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select(*group, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
                           .alias("_shift"))
-    inside = Window.partitionBy(*group, "_bucket").orderBy("_order", "doc_id")
+    inside = Window.partitionBy(*group, "_bucket").orderBy("_order", tie)
     return (rows.withColumn("_nth", F.row_number().over(inside))
             .join(shifts, [*group, "_bucket"])
             .withColumn(name, F.col("_shift") + F.col("_nth") - 1)
             .drop("_order", "_bucket", "_nth", "_shift"))
 
 
-def grant(flows: dict[tuple[int, int], int], free: list[int]) -> list[tuple[int, int, int]]:
-    """How many documents may move from one shard to another.
+def grant(wishes: dict[tuple[int, int], int], capacity: list[int], follow: bool = True):
+    """Give every linked group its places.
 
-    Two shards may always swap equal numbers; beyond that a shard takes in
-    what it has room for. ``free`` is the room of each shard.
+    ``wishes`` counts the groups by size and wished shard. The members of such
+    a class stand in one row, group after group. Returned are each class's
+    ``(end, shard)`` pieces of that row, the number of its first group that is
+    split, the room left in each shard, and how many groups are split although
+    a shard could hold them. Without ``follow``, groups go where they fit most
+    tightly, whatever they wish.
     """
-    room, quotas = list(free), []
-    for (here, there), wanted in sorted(flows.items(), key=lambda x: (-x[1], x[0])):
-        swap = min(wanted, flows.get((there, here), 0))
-        extra = min(wanted - swap, room[there])
-        room[there] -= extra
-        if swap + extra:
-            quotas.append((here, there, swap + extra))
-    return quotas
-
-
-def balanced_shards(docs: DataFrame, n_shards: int = 24, rounds: int = 3) -> DataFrame:
+    room, pieces, first_split = list(capacity), defaultdict(list), {}
+    waiting, late, broken = [], [], 0
+
+    def take(key, at, amount, shard):
+        room[shard] -= amount
+        pieces[key].append((at + amount, shard))
+        return at + amount
+
+    for (n, wish), count in sorted(wishes.items(), reverse=True):
+        if n <= max(capacity):
+            waiting.append((n, (n, wish), 0, count))
+            continue
+        first_split[n, wish] = 0
+        for end in range(n, n * count + 1, n):  # larger than a shard: whole shards, then the rest
+            at = end - n
+            while end - at > max(capacity):
+                shard = max(range(len(room)), key=room.__getitem__)
+                at = take((n, wish), at, room[shard], shard)
+            waiting.append((end - at, (n, wish), at, 1))
+    for size, key, at, count in sorted(waiting, key=lambda x: (-x[0], x[1:])):
+        while count and max(room) >= size:
+            shard = key[1] if follow and room[key[1]] >= size else min(
+                (s for s in range(len(room)) if room[s] >= size), key=room.__getitem__)
+            some = min(count, room[shard] // size)
+            at, count = take(key, at, some * size, shard), count - some
+        if count:
+            late.append((key, at, at + count * size))
+            first_split.setdefault(key, at // key[0])
+            broken += count
+    for key, at, end in late:
+        while at < end:
+            shard = max(range(len(room)), key=room.__getitem__)
+            at = take(key, at, min(end - at, room[shard]), shard)
+    return pieces, first_split, room, broken
+
+
+def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     """Place every document: ``doc_id, size, text_crc32, shard, slot``.
 
     Shards hold equal numbers of documents, at most one apart. Documents with
-    equal texts are linked and end in one shard as far as the quotas allow; a
-    group larger than a shard is split. ``size`` is the text's UTF-8 bytes
+    equal texts are linked and end in one shard. Only a group larger than a
+    shard is split, over as few shards as have room for it, and a group for
+    which no shard has enough room left. ``size`` is the text's UTF-8 bytes
     plus 8, a null text counts as empty, and ``slot`` numbers each shard's
     documents from 0 without gaps. An empty table gives an empty result.
     """
@@ -69,43 +105,37 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24, rounds: int = 3) -> Dat
         F.xxhash64(F.lit(1), text).alias("g2")), f"{folder}/facts")
     total = facts.count()
     capacity = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
-    placed = numbered(facts, [], F.xxhash64("doc_id"), total, "nth").withColumn(
-        "shard", (F.col("nth") % n_shards).cast("int")).drop("nth")
-    groups = facts.groupBy("g1", "g2").agg(F.count("*").alias("n")).where("n > 1")
-    placed = write_table(placed.join(groups, ["g1", "g2"], "left"), f"{folder}/placed")
-    linked, single = placed.where("n is not null"), placed.where("n is null")
-
-    for step in range(rounds):
-        held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        votes = linked.groupBy("g1", "g2", "shard").agg(F.count("*").alias("votes"))
-        wish = votes.groupBy("g1", "g2").agg(
-            F.max(F.struct("votes", F.xxhash64("g1", "shard").alias("tie"), "shard")).alias("best"))
-        asked = linked.join(wish.select("g1", "g2", F.col("best.shard").alias("wish")), ["g1", "g2"])
-        asked = write_table(asked, f"{folder}/asked-{step}")
-        flows = {(r["shard"], r["wish"]): r["count"] for r in
-                 asked.where("shard <> wish").groupBy("shard", "wish").count().collect()}
-        quotas = grant(flows, [capacity[s] - held.get(s, 0) for s in range(n_shards)])
-        if not quotas:
-            break
-        quota = F.coalesce(*[F.when((F.col("shard") == a) & (F.col("wish") == b), n)
-                             for a, b, n in quotas], F.lit(0))
-        # Members of a group follow each other, in runs short enough to spread a large group.
-        run = F.xxhash64("g1", F.pmod(F.xxhash64("doc_id"), F.expr(f"n div {ROWS_PER_BUCKET} + 1")))
-        moving = numbered(asked.where("shard <> wish"), ["shard", "wish"], run, total, "nth")
-        moving = moving.withColumn("shard", F.when(F.col("nth") < quota, F.col("wish"))
-                                   .otherwise(F.col("shard"))).drop("nth")
-        linked = write_table(asked.where("shard = wish").unionByName(moving).drop("wish"),
-                             f"{folder}/linked-{step}")
-
-    held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-    limits, filled = [], 0
-    for s in range(n_shards):
-        filled += capacity[s] - held.get(s, 0)
-        limits.append(filled)
+    start = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")
+    votes = facts.groupBy("g1", "g2", start.alias("shard")).agg(F.count("*").alias("votes"))
+    groups = write_table(votes.groupBy("g1", "g2").agg(
+        F.sum("votes").alias("n"),
+        F.max(F.struct("votes", F.xxhash64("g1", "shard").alias("tie"), "shard")).alias("best"))
+        .where("n > 1").select("g1", "g2", "n", F.col("best.shard").alias("wish")), f"{folder}/groups")
+
+    wishes = {(r["n"], r["wish"]): r["count"] for r in groups.groupBy("n", "wish").count().collect()}
+    granted = grant(wishes, capacity)
+    if granted[-1]:
+        granted = min(granted, grant(wishes, capacity, follow=False), key=lambda x: x[-1])
+    pieces, first_split, room, _ = granted
+    plan = [{"n": n, "wish": wish, "first_split": first_split.get((n, wish), count),
+             "pieces": [{"end": end, "shard": shard} for end, shard in sorted(pieces[n, wish])]}
+            for (n, wish), count in wishes.items()]
+    plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), (
+        "array<struct<n: long, wish: int, first_split: long, pieces: array<struct<end: long, shard: int>>>>"))))
+    groups = numbered(groups, ["n", "wish"], F.xxhash64("g1", "g2"), total, "nr", "g1").join(
+        F.broadcast(plan), ["n", "wish"])
+    placed = write_table(facts.join(groups, ["g1", "g2"], "left"), f"{folder}/placed")
+    whole = placed.where("nr < first_split").withColumn("member", F.lit(0))
+    split = numbered(placed.where("nr >= first_split"), ["g1", "g2"], F.xxhash64("doc_id"), total, "member")
+    linked = whole.unionByName(split).withColumn("shard", F.filter(
+        "pieces", lambda x: x["end"] > F.col("nr") * F.col("n") + F.col("member"))[0]["shard"])
+
+    limits = [sum(room[:s + 1]) for s in range(n_shards)]
     reached = F.filter(F.array(*[F.lit(x).cast("long") for x in limits]), lambda x: x <= F.col("nth"))
-    single = numbered(single.drop("shard"), [], F.xxhash64("doc_id"), total, "nth").withColumn(
-        "shard", F.size(reached)).drop("nth")
-    final = write_table(linked.unionByName(single), f"{folder}/final")
+    single = numbered(placed.where("nr is null"), [], F.xxhash64("doc_id"), total, "nth").withColumn(
+        "shard", F.size(reached))
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    final = write_table(linked.select(columns).unionByName(single.select(columns)), f"{folder}/final")
     return numbered(final, ["shard"], F.xxhash64("doc_id"), total, "slot").select(
         "doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"), "slot")
 
