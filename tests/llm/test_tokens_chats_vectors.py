@@ -73,17 +73,32 @@ def test_crossover_keeps_every_piece_in_a_valid_sequence():
         assert a.min() == 0 and np.bincount(a, lengths).max() <= 100
 
 
-def test_scores_equal_plain_stupid_backoff(docs, texts):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_plain_stupid_backoff(docs, texts, order):
     ids = {i: ids_of(t) for i, t in texts.items()}
-    pairs = Counter(p for x in ids.values() for p in zip([-1] + x, x))
-    single = Counter(t for x in ids.values() for t in x)
-    single[-1], total = sum(map(bool, ids.values())), sum(map(len, ids.values()))
-    for r in ngram_score.score_documents(docs).collect():
-        x = ids[r.doc_id]
-        want = sum(math.log(pairs[p] / single[p[0]]) if pairs[p] >= 2 else math.log(0.4 * single[p[1]] / total)
-                   for p in zip([-1] + x, x))
-        assert r.n_tokens == len(x) and math.isclose(r.log_score, want, rel_tol=1e-9, abs_tol=1e-9)
-    assert ngram_score.score_documents(docs.limit(0)).count() == 0
+    marked = {i: (-1,) * (order - 1) + tuple(x) for i, x in ids.items()}
+    seen = Counter(x[i - k:i] for x in marked.values() for i in range(order, len(x) + 1) for k in range(1, order + 1))
+    starts, total = sum(map(bool, ids.values())), sum(map(len, ids.values()))
+
+    def log_share(gram):
+        if len(gram) == 1:
+            return math.log(seen[gram] / total)
+        if seen[gram] >= 2:
+            return math.log(seen[gram] / (starts if gram[-2] == -1 else seen[gram[:-1]]))
+        return math.log(0.4) + log_share(gram[1:])
+
+    for r in ngram_score.score_documents(docs, order=order).collect():
+        x = marked[r.doc_id]
+        want = sum(log_share(x[i - order:i]) for i in range(order, len(x) + 1))
+        assert r.n_tokens == len(ids[r.doc_id]) and math.isclose(r.log_score, want, rel_tol=1e-9, abs_tol=1e-9)
+    assert ngram_score.score_documents(docs.limit(0), order=order).count() == 0
+
+
+def test_word_order_beyond_pairs_counts(spark):
+    lines = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    score = {r.doc_id: r.log_score for r in ngram_score.score_documents(docs).collect()}
+    assert score[4] < score[0] and score[4] < score[2]
 
 
 def test_chat_text_reads_back_exactly(spark):

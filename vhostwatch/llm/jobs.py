@@ -32,7 +32,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is under the corpus's own bigrams."""
+    """How likely each document is under the corpus's own word sequences."""
     return ngram_score.score_documents(read(spark, data_dir, "documents"))
 
 

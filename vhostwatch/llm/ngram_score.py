@@ -1,13 +1,16 @@
 """Score documents with a stupid-backoff language model of the whole corpus.
 
-Texts become token ids of a public vocabulary, so a bigram is one 32-bit key
-and the table of single tokens has a fixed size. Bigram counts are kept in
-shards by hash; the bigrams of all documents meet their shard of the table in
+Texts become token ids of a public vocabulary once, so an n-gram is one 64-bit
+key and the table of single tokens has a fixed size. N-grams are dealt to
+shards by their last two tokens: there an n-gram meets all the shorter ones it
+backs off to. The n-grams of all documents meet their shard of the table in
 blocks of documents, and the scores are summed per document.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,35 +22,66 @@ from vhostwatch.session import new_run_dir
 from vhostwatch.sinks.tables import write_table
 
 GROUP_BYTES = 24 << 20
+SLICE_BYTES = 2 << 20
 SHARDS = 32
 FLUSH = 4_000_000
 
 
-def bigrams(batches, tokenizer: str):
-    """Per slice of texts: document ids, bigrams per document, and all their keys.
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers compressed, all lowest bytes first; the length stands before them."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(data: pa.Scalar | bytes) -> np.ndarray:
+    data = data.as_py() if isinstance(data, pa.Scalar) else data
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
+def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs, n, tokens``: per slice of texts, document ids, tokens per document, and all token ids."""
+    def run(batches):
+        words = WordTokenizer(tokenizer)
+        for batch in batches:
+            column = batch.column("text").fill_null("")
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for first, last, _, _ in text_slices(batch, max_bytes=SLICE_BYTES):
+                tokens = words.encode(column.slice(first, last - first).to_pylist())
+                flat = np.frombuffer(b"".join(tokens), "<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pack(x)]) for x in (ids[first:last], np.array([len(t) // 4 for t in tokens]), flat)],
+                    ["docs", "n", "tokens"])
 
-    A key is ``previous token * vocabulary + token``; the token before the
-    first one is the id just above the vocabulary.
+    return docs.select("doc_id", "text").mapInArrow(run, "docs binary, n binary, tokens binary")
+
+
+def ngrams(batches, vocabulary: int, order: int):
+    """Per slice of texts: document ids, n-grams per document, and all their keys.
+
+    A key holds the last ``order`` tokens up to each token as digits, the
+    latest lowest. Before a text stand start marks, the id just above the
+    vocabulary.
     """
-    words = WordTokenizer(tokenizer)
-    base = words.vocabulary + 1
+    base = vocabulary + 1
     for batch in batches:
-        column = batch.column("text").fill_null("")
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for first, last, _, _ in text_slices(batch):
-            tokens = words.encode(column.slice(first, last - first).to_pylist())
-            count = np.array([len(t) // 4 for t in tokens])
-            flat = np.frombuffer(b"".join(tokens), "<u4").astype(np.int64)
-            before = np.roll(flat, 1)
-            starts = (np.cumsum(count) - count)[count > 0]
-            before[starts] = base - 1
-            yield ids[first:last], count, before * base + flat
-
-
-def by_shard(keys: np.ndarray, shards: int):
-    """Order of ``keys`` by shard, and where each shard begins."""
-    shard = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(shards)
-    order = np.argsort(shard.astype(np.uint8), kind="stable")
+        for ids, count, flat in zip(*(batch.column(c) for c in ("docs", "n", "tokens"))):
+            ids, count, flat = unpack(ids), unpack(count), unpack(flat)
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(count) - count, count)
+            keys = flat.copy()
+            for k in range(1, order):
+                before = np.roll(flat, k)
+                before[place < k] = vocabulary
+                keys += before * base ** k
+            yield ids, count, keys
+
+
+def by_shard(keys: np.ndarray, base: int, shards: int):
+    """Order of ``keys`` by the shard of their last two tokens, and where each shard begins."""
+    pairs = (keys % base ** 2).astype(np.uint64)
+    shard = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(shards)
+    order = np.argsort(shard.astype(np.uint16), kind="stable")
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
@@ -58,22 +92,29 @@ def summed(keys: np.ndarray, counts: np.ndarray):
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def count_table(docs: DataFrame, tokenizer: str, shards: int) -> DataFrame:
-    """``shard, keys, counts``: one row per shard, keys ascending."""
+def count_table(tokens: DataFrame, vocabulary: int, order: int, min_count: int, shards: int) -> DataFrame:
+    """``shard, size, keys, counts``: one row per shard and n-gram size, keys ascending.
+
+    Single tokens are all there, with the number of texts as the count of the
+    start mark; longer n-grams if they occur at least ``min_count`` times.
+    Keys are stored as steps from one to the next.
+    """
+    base = vocabulary + 1
+
     def partial(batches):
         held, size = [], 0
 
         def flush():
             keys, counts = summed(*(np.concatenate(x) for x in zip(*held)))
-            order, at = by_shard(keys, shards)
+            by, at = by_shard(keys, base, shards)
             for s in range(shards):
-                some = order[at[s]:at[s + 1]]
+                some = by[at[s]:at[s + 1]]
                 if len(some):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), pa.array([keys[some].astype("<i8").tobytes()]),
-                         pa.array([counts[some].astype("<i8").tobytes()])], ["shard", "keys", "counts"])
+                        [pa.array([s], pa.int32()), pa.array([pack(np.diff(keys[some], prepend=0))]),
+                         pa.array([pack(counts[some])])], ["shard", "keys", "counts"])
 
-        for _, _, keys in bigrams(batches, tokenizer):
+        for _, _, keys in ngrams(batches, vocabulary, order):
             held.append(np.unique(keys, return_counts=True))
             size += len(held[-1][0])
             if size > FLUSH:
@@ -83,91 +124,150 @@ def count_table(docs: DataFrame, tokenizer: str, shards: int) -> DataFrame:
             yield from flush()
 
     def total(rows: pa.Table) -> pa.Table:
-        keys, counts = summed(*(np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in rows.column(c)])
-                                for c in ("keys", "counts")))
-        return pa.table({"shard": rows.column("shard")[:1].cast(pa.int32()), "keys": [keys.tobytes()],
-                         "counts": [counts.tobytes()]})
+        keys, counts = summed(np.concatenate([np.cumsum(unpack(x)) for x in rows.column("keys")]),
+                              np.concatenate([unpack(x) for x in rows.column("counts")]))
+        found = []
+        for size in range(order, 1, -1):
+            if size < order:
+                keys, counts = summed(keys % base ** size, counts)
+            found.append((size, keys[counts >= min_count], counts[counts >= min_count]))
+        texts = counts[keys // base == vocabulary].sum()
+        keys, counts = summed(keys % base, counts)
+        found.append((1, np.append(keys, vocabulary), np.append(counts, texts)))
+        return pa.table({"shard": pa.array([rows.column("shard")[0].as_py()] * order, pa.int32()),
+                         "size": pa.array([x[0] for x in found], pa.int32()),
+                         "keys": [pack(np.diff(x[1], prepend=0)) for x in found],
+                         "counts": [pack(x[2]) for x in found]})
 
-    schema = "shard int, keys binary, counts binary"
-    return (docs.select("doc_id", "text").mapInArrow(partial, schema)
-            .groupBy("shard").applyInArrow(total, schema))
+    return (tokens.mapInArrow(partial, "shard int, keys binary, counts binary")
+            .groupBy("shard").applyInArrow(total, "shard int, size int, keys binary, counts binary"))
 
 
 def single_counts(table: DataFrame, vocabulary: int) -> np.ndarray:
-    """Occurrences of every token, and last the number of texts, summed from the bigrams."""
-    def run(batches):
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                before, token = np.divmod(np.frombuffer(keys.as_py(), "<i8"), vocabulary + 1)
-                counts = np.frombuffer(counts.as_py(), "<i8")
-                n = np.bincount(token, counts, minlength=vocabulary + 1)
-                n[vocabulary] = counts[before == vocabulary].sum()
-                yield pa.RecordBatch.from_arrays([pa.array([n.astype("<i8").tobytes()])], ["n"])
-
+    """Occurrences of every token, and last the number of texts."""
     total = np.zeros(vocabulary + 1, np.int64)
-    for row in table.mapInArrow(run, "n binary").toLocalIterator():
-        total += np.frombuffer(row["n"], "<i8")
+    for row in table.where("size = 1").select("keys", "counts").toLocalIterator():
+        total[np.cumsum(unpack(row["keys"]))] += unpack(row["counts"])
     return total
 
 
+def value_table(table: DataFrame, single, vocabulary: int, shards: int) -> DataFrame:
+    """``shard, size, keys, logs``: ``ln(count(n-gram) / count(n-gram without its last token))``.
+
+    The shorter n-gram may lie in another shard, so the longer ones visit it there.
+    """
+    base = vocabulary + 1
+
+    def ask(batches):
+        for batch in batches:
+            for shard, size, keys, counts in zip(*(batch.column(c) for c in ("shard", "size", "keys", "counts"))):
+                keys, counts = np.cumsum(unpack(keys)), unpack(counts)
+                by, at = by_shard(keys // base, base, shards)
+                for s in np.flatnonzero(np.diff(at)):
+                    some = by[at[s]:at[s + 1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([s], pa.int32()), pa.array([shard.as_py()], pa.int32()),
+                         pa.array([size.as_py()], pa.int32()), pa.array([pack(np.diff(keys[some], prepend=0))]),
+                         pa.array([pack(counts[some])])], ["at", "shard", "size", "keys", "counts"])
+
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        known = {size.as_py(): (np.cumsum(unpack(keys)), np.append(unpack(counts), 0)) for size, keys, counts in
+                 zip(*(table.column(c) for c in ("size", "keys", "counts")))}
+        logs = []
+        for size, keys, counts in zip(*(asked.column(c) for c in ("size", "keys", "counts"))):
+            before = np.cumsum(unpack(keys)) // base
+            if size.as_py() == 2:
+                n = single.value[before]
+            else:
+                shorter, times = known.get(size.as_py() - 1, (np.zeros(0, np.int64), np.zeros(1, np.int64)))
+                starts = before % base == vocabulary
+                n = np.where(starts, single.value[vocabulary], times[np.searchsorted(shorter, before)])
+            logs.append(np.log(unpack(counts) / n).astype("<f8").tobytes())
+        return pa.table({"shard": asked.column("shard"), "size": asked.column("size"),
+                         "keys": asked.column("keys"), "logs": pa.array(logs, pa.binary())})
+
+    longer = table.where("size > 1")
+    asked = longer.mapInArrow(ask, "at int, shard int, size int, keys binary, counts binary")
+    return asked.groupBy("at").cogroup(longer.groupBy("shard")).applyInArrow(
+        answer, "shard int, size int, keys binary, logs binary")
+
+
 def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: float = 0.4,
-                    min_count: int = 2) -> DataFrame:
+                    min_count: int = 2, order: int = 3) -> DataFrame:
     """``doc_id, n_tokens, log_score, mean_log_score`` for every document.
 
-    Each token adds ``ln(count(previous, token) / count(previous))`` if the
-    corpus holds the bigram at least ``min_count`` times, otherwise
-    ``ln(backoff * count(token) / tokens)``; a bigram seen once is only in the
-    scored document itself. The first token follows a start mark. Counts cover
-    the whole table. A text without tokens scores 0, with a null mean.
+    Each token adds ``ln(count(n-gram) / count(n-gram without the token))`` for
+    the longest n-gram of up to ``order`` tokens ending there that the corpus
+    holds at least ``min_count`` times, plus ``ln(backoff)`` for every token
+    that it is shorter than ``order``; a single token counts as its share of
+    all tokens. An n-gram seen once is only in the scored document itself.
+    Texts follow start marks. Counts cover the whole table. A text without
+    tokens scores 0, with a null mean.
     """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
+    vocabulary = WordTokenizer(tokenizer).vocabulary
+    base = vocabulary + 1
+    if order < 2 or base ** order >= 1 << 63:
+        raise ValueError(f"order {order} is below 2 or too long for 64-bit keys of {vocabulary} tokens")
     folder = new_run_dir(docs.sparkSession, "ngrams")
     size = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
     groups = (size[0] or 0) // GROUP_BYTES + 1
     blocks = -(-groups // SHARDS)
-    table = write_table(count_table(docs, tokenizer, SHARDS), f"{folder}/counts")
-    vocabulary = WordTokenizer(tokenizer).vocabulary
+    texts = write_table(token_table(docs, tokenizer), f"{folder}/tokens")
+    table = write_table(count_table(texts, vocabulary, order, min_count, SHARDS), f"{folder}/counts")
     single = single_counts(table, vocabulary)
     tokens = int(single[:-1].sum())
     starts = docs.sparkSession.sparkContext.broadcast(single)
-    texts = docs.select("doc_id", "text")
+    values = write_table(value_table(table, starts, vocabulary, SHARDS), f"{folder}/values")
 
     def explode(batches):
-        for ids, count, keys in bigrams(batches, tokenizer):
+        for ids, count, keys in ngrams(batches, vocabulary, order):
             owner = np.repeat(np.arange(len(ids)), count)
-            order, at = by_shard(keys, SHARDS)
+            by, at = by_shard(keys, base, SHARDS)
             block = int(ids[0]) * 0x9E3779B97F4A7C15 % (1 << 64) * blocks >> 64
             for s in range(SHARDS):
-                some = order[at[s]:at[s + 1]]
-                n = np.bincount(owner[some], minlength=len(ids))
+                some = by[at[s]:at[s + 1]]
+                pairs, heads = keys[some] % base ** 2, keys[some] // base ** 2
+                near = np.argsort(pairs * base ** (order - 2) + heads)  # neighbours alike compress well
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s], pa.int32()), pa.array([block], pa.int32()),
-                     pa.array([ids[n > 0].astype("<i8").tobytes()]), pa.array([n[n > 0].astype("<i4").tobytes()]),
-                     pa.array([keys[some].astype("<u4").tobytes()])],
-                    ["shard", "block", "docs", "n", "keys"])
+                    [pa.array([s], pa.int32()), pa.array([block], pa.int32()), pa.array([pack(ids)]),
+                     pa.array([pack(owner[some][near])]), pa.array([pack(np.diff(pairs[near], prepend=0))]),
+                     pa.array([pack(heads[near])])], ["shard", "block", "docs", "owners", "pairs", "heads"])
 
     def score(rows: pa.Table, table: pa.Table) -> pa.Table:
-        known = np.frombuffer(table.column("keys")[0].as_py(), "<i8")
-        counts = np.frombuffer(table.column("counts")[0].as_py(), "<i8")
-        single, base = starts.value.astype(float), vocabulary + 1
-        before = single[known // base]
+        parts = defaultdict(list)
+        for size, keys, logs in zip(*(table.column(c) for c in ("size", "keys", "logs"))):
+            parts[size.as_py()].append((np.cumsum(unpack(keys)), np.frombuffer(logs.as_py(), "<f8")))
+        known = []
+        for size in sorted(parts):
+            keys, logs = (np.concatenate(x) for x in zip(*parts[size]))
+            by = np.argsort(keys)
+            known.append((size, np.append(keys[by], -1), logs[by] + (order - size) * np.log(backoff)))
         with np.errstate(divide="ignore"):
-            value = np.where(counts >= min_count, np.log(counts / np.where(before > 0, before, 1)),
-                             np.log(backoff * single[known % base] / tokens))
+            alone = np.log(starts.value / tokens) + (order - 1) * np.log(backoff)
         ids, n, total = [], [], []
-        for doc, count, keys in zip(rows.column("docs"), rows.column("n"), rows.column("keys")):
-            count = np.frombuffer(count.as_py(), "<i4")
-            if len(count):
-                own = value[np.searchsorted(known, np.frombuffer(keys.as_py(), "<u4").astype(np.int64))]
-                ids.append(np.frombuffer(doc.as_py(), "<i8"))
-                n.append(count.astype(np.int64))
-                total.append(np.add.reduceat(own, np.cumsum(count) - count))
+        for doc, owner, pairs, heads in zip(*(rows.column(c) for c in ("docs", "owners", "pairs", "heads"))):
+            doc, owner, keys = unpack(doc), unpack(owner), unpack(heads) * base ** 2 + np.cumsum(unpack(pairs))
+            if len(keys):
+                own = alone[keys % base]
+                left = np.arange(len(keys))  # an n-gram can only be known if the shorter one is
+                for size, some, logs in known:
+                    ends = keys[left] % base ** size
+                    at = np.searchsorted(some[:-1], ends)
+                    hit = some[at] == ends
+                    left = left[hit]
+                    own[left] = logs[at[hit]]
+                count = np.bincount(owner, minlength=len(doc))
+                ids.append(doc[count > 0])
+                n.append(count[count > 0])
+                total.append(np.bincount(owner, own, minlength=len(doc))[count > 0])
         none = [np.zeros(0, np.int64)]
         return pa.table({"doc_id": np.concatenate(ids or none), "n": np.concatenate(n or none),
                          "total": np.concatenate(total or [np.zeros(0)])})
 
-    exploded = texts.mapInArrow(explode, "shard int, block int, docs binary, n binary, keys binary")
-    spread = table.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    exploded = texts.mapInArrow(explode, (
+        "shard int, block int, docs binary, owners binary, pairs binary, heads binary"))
+    spread = values.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     parts = exploded.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block")).applyInArrow(
         score, "doc_id bigint, n bigint, total double")
     sums = parts.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
