@@ -73,8 +73,15 @@ def test_crossover_keeps_every_piece_in_a_valid_sequence():
         assert a.min() == 0 and np.bincount(a, lengths).max() <= 100
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_plain_stupid_backoff(docs, texts, order):
+def test_count_ranges_grow_with_the_text():
+    for size in (0, 10 ** 9, 10 ** 11, 10 ** 13):
+        assert ngram_score.count_ranges(size) * ngram_score.GROUP_BYTES >= size
+
+
+@pytest.mark.parametrize("order, group_bytes", [(2, ngram_score.GROUP_BYTES), (3, ngram_score.GROUP_BYTES),
+                                                (4, ngram_score.GROUP_BYTES), (3, 4000)])
+def test_scores_equal_plain_stupid_backoff(docs, texts, order, group_bytes, monkeypatch):
+    monkeypatch.setattr(ngram_score, "GROUP_BYTES", group_bytes)
     ids = {i: ids_of(t) for i, t in texts.items()}
     marked = {i: (-1,) * (order - 1) + tuple(x) for i, x in ids.items()}
     seen = Counter(x[i - k:i] for x in marked.values() for i in range(order, len(x) + 1) for k in range(1, order + 1))

@@ -81,10 +81,15 @@ def by_shard(keys: np.ndarray, base: int, shards: int):
     """Order of ``keys`` by the shard of their last two tokens, and where each shard begins."""
     pairs = (keys % base ** 2).astype(np.uint64)
     shard = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(shards)
-    order = np.argsort(shard.astype(np.uint16), kind="stable")
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
+def count_ranges(text_bytes: int) -> int:
+    """In how many hash ranges n-grams are counted: a multiple of the shards that grows with the text."""
+    return SHARDS * -(-(text_bytes // GROUP_BYTES + 1) // SHARDS)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray):
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -151,43 +156,61 @@ def single_counts(table: DataFrame, vocabulary: int) -> np.ndarray:
     return total
 
 
-def value_table(table: DataFrame, single, vocabulary: int, shards: int) -> DataFrame:
+def value_table(table: DataFrame, single, vocabulary: int, ranges: int) -> DataFrame:
     """``shard, size, keys, logs``: ``ln(count(n-gram) / count(n-gram without its last token))``.
 
-    The shorter n-gram may lie in another shard, so the longer ones visit it there.
+    The shorter n-gram may lie in another of the table's ranges, so the longer
+    ones visit it there before they go to the shard that scores with them.
     """
     base = vocabulary + 1
 
     def ask(batches):
-        for batch in batches:
-            for shard, size, keys, counts in zip(*(batch.column(c) for c in ("shard", "size", "keys", "counts"))):
-                keys, counts = np.cumsum(unpack(keys)), unpack(counts)
-                by, at = by_shard(keys // base, base, shards)
-                for s in np.flatnonzero(np.diff(at)):
-                    some = by[at[s]:at[s + 1]]
+        held, n = defaultdict(list), 0
+
+        def flush():
+            for size, some in held.items():
+                keys, counts = (np.concatenate(x) for x in zip(*some))
+                by, at = by_shard(keys // base, base, ranges)
+                for r in np.flatnonzero(np.diff(at)):
+                    some = by[at[r]:at[r + 1]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), pa.array([shard.as_py()], pa.int32()),
-                         pa.array([size.as_py()], pa.int32()), pa.array([pack(np.diff(keys[some], prepend=0))]),
-                         pa.array([pack(counts[some])])], ["at", "shard", "size", "keys", "counts"])
+                        [pa.array([r], pa.int32()), pa.array([size], pa.int32()),
+                         pa.array([pack(np.diff(keys[some], prepend=0))]), pa.array([pack(counts[some])])],
+                        ["at", "size", "keys", "counts"])
+
+        for batch in batches:
+            for size, keys, counts in zip(*(batch.column(c) for c in ("size", "keys", "counts"))):
+                held[size.as_py()].append((np.cumsum(unpack(keys)), unpack(counts)))
+                n += len(held[size.as_py()][-1][0])
+                if n > FLUSH:
+                    yield from flush()
+                    held, n = defaultdict(list), 0
+        yield from flush()
 
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         known = {size.as_py(): (np.cumsum(unpack(keys)), np.append(unpack(counts), 0)) for size, keys, counts in
                  zip(*(table.column(c) for c in ("size", "keys", "counts")))}
-        logs = []
+        parts, found = defaultdict(list), []
         for size, keys, counts in zip(*(asked.column(c) for c in ("size", "keys", "counts"))):
-            before = np.cumsum(unpack(keys)) // base
-            if size.as_py() == 2:
+            parts[size.as_py()].append((np.cumsum(unpack(keys)), unpack(counts)))
+        for size, some in parts.items():
+            keys, counts = summed(*(np.concatenate(x) for x in zip(*some)))
+            before = keys // base
+            if size == 2:
                 n = single.value[before]
             else:
-                shorter, times = known.get(size.as_py() - 1, (np.zeros(0, np.int64), np.zeros(1, np.int64)))
-                starts = before % base == vocabulary
-                n = np.where(starts, single.value[vocabulary], times[np.searchsorted(shorter, before)])
-            logs.append(np.log(unpack(counts) / n).astype("<f8").tobytes())
-        return pa.table({"shard": asked.column("shard"), "size": asked.column("size"),
-                         "keys": asked.column("keys"), "logs": pa.array(logs, pa.binary())})
+                shorter, times = known.get(size - 1, (np.zeros(0, np.int64), np.zeros(1, np.int64)))
+                n = np.where(before % base == vocabulary, single.value[vocabulary],
+                             times[np.searchsorted(shorter, before)])
+            logs = np.log(counts / n).astype("<f8")
+            by, at = by_shard(keys, base, SHARDS)
+            found += [(s, size, pack(np.diff(keys[by[at[s]:at[s + 1]]], prepend=0)),
+                       logs[by[at[s]:at[s + 1]]].tobytes()) for s in np.flatnonzero(np.diff(at))]
+        kinds = {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "logs": pa.binary()}
+        return pa.table({c: pa.array([x[i] for x in found], kind) for i, (c, kind) in enumerate(kinds.items())})
 
     longer = table.where("size > 1")
-    asked = longer.mapInArrow(ask, "at int, shard int, size int, keys binary, counts binary")
+    asked = longer.mapInArrow(ask, "at int, size int, keys binary, counts binary")
     return asked.groupBy("at").cogroup(longer.groupBy("shard")).applyInArrow(
         answer, "shard int, size int, keys binary, logs binary")
 
@@ -211,14 +234,14 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
         raise ValueError(f"order {order} is below 2 or too long for 64-bit keys of {vocabulary} tokens")
     folder = new_run_dir(docs.sparkSession, "ngrams")
     size = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
-    groups = (size[0] or 0) // GROUP_BYTES + 1
-    blocks = -(-groups // SHARDS)
+    ranges = count_ranges(size[0] or 0)
+    blocks = ranges // SHARDS
     texts = write_table(token_table(docs, tokenizer), f"{folder}/tokens")
-    table = write_table(count_table(texts, vocabulary, order, min_count, SHARDS), f"{folder}/counts")
+    table = write_table(count_table(texts, vocabulary, order, min_count, ranges), f"{folder}/counts")
     single = single_counts(table, vocabulary)
     tokens = int(single[:-1].sum())
     starts = docs.sparkSession.sparkContext.broadcast(single)
-    values = write_table(value_table(table, starts, vocabulary, SHARDS), f"{folder}/values")
+    values = write_table(value_table(table, starts, vocabulary, ranges), f"{folder}/values")
 
     def explode(batches):
         for ids, count, keys in ngrams(batches, vocabulary, order):
