@@ -6,10 +6,12 @@ Each job takes ``(spark, data_dir)`` and covers the whole table it names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vhostwatch.llm import (decontaminate, language, line_dedup, neighbours, ngram_score, packing,
-                            repeats, shards, simhash)
-from vhostwatch.session import configure, table_path
+                            quality_rules, repeats, shards, simhash, vector_codes, whitening)
+from vhostwatch.session import configure, new_run_dir, table_path
+from vhostwatch.sinks.tables import write_table
 
 BATCH_ROWS = "2000"  # rows per Arrow batch: texts are far longer than usual rows
 
@@ -64,3 +66,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that occurred before."""
     return repeats.repeat_report(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their four leading components, each with variance one.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    found = whitening.whitened_components(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings compressed to sixteen bytes each."""
+    return vector_codes.vector_codes(read(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the measurements behind it.
+
+    The ledger is written first, so policies can be compared without the texts.
+    """
+    ledger = write_table(quality_rules.rule_ledger(read(spark, data_dir, "documents")),
+                         new_run_dir(spark, "quality_rules") + "/ledger")
+    return quality_rules.apply_policy(ledger)
