@@ -13,6 +13,7 @@ from vhostwatch.plans import incident_jobs as IJ
 from vhostwatch.plans import monitor_jobs as MJ
 from vhostwatch.plans import retention_jobs as RJ
 from vhostwatch.plans import snapshot_jobs as SN
+from vhostwatch.plans import streaming_jobs as SJ
 from vhostwatch.plans import compromise_jobs as CJ
 from vhostwatch.plans import fleet_jobs as FJ
 
@@ -49,6 +50,14 @@ CASES = [
      ["target", "method", "path_index", "path", "category"]),
     ("capture_final_status", HJ.capture_final_status, HJ.CAPTURE_FINAL_STATUS_SQL,
      ["target", "method", "path", "hops", "final_status", "redirected"]),
+    ("simultaneous_outages", MJ.simultaneous_outages, MJ.SIMULTANEOUS_OUTAGES_SQL,
+     ["server", "peak_domains", "peak_from", "peak_until", "polled_domains"]),
+    ("monitoring_gaps", SJ.monitoring_gaps, MJ.MONITORING_GAPS_SQL,
+     ["server", "gap_start", "gap_end", "missed_runs"]),
+    ("tampered_plugin_files", IJ.tampered_plugin_files, IJ.TAMPERED_PLUGIN_FILES_SQL,
+     ["server", "site_dir", "slug", "rel_path", "deviation", "copies"]),
+    ("rare_site_files", IJ.rare_site_files, IJ.RARE_SITE_FILES_SQL,
+     ["server", "site_dir", "path", "holders", "folder_sites"]),
     ("discover_sites", CJ.discover_sites, CJ.DISCOVER_SITES_SQL, ["server", "site_dir"]),
     ("site_verdicts", CJ.site_verdicts, CJ.site_verdicts_sql(), VERDICT),
     ("plugin_compromise_scan", CJ.plugin_compromise_scan, CJ.site_verdicts_sql(), VERDICT),

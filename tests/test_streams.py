@@ -87,3 +87,19 @@ def test_hourly_counts_include_late_domains(spark, scratch):
     trans = SJ.aspnet_setting_stream(spark, data_dir("sf0.001"), os.path.join(scratch, "alone"),
                                      source=src, files_per_batch=2)
     assert sum(totals) == trans.count() > 0
+
+
+@pytest.mark.parametrize("order", ["forward", "reverse", "shuffled"])
+def test_monitoring_gaps_do_not_depend_on_arrival(spark, scratch, order):
+    """Late polls correct gaps found before; a restart continues where it stopped."""
+    d = data_dir("sf0.01")
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    chunks = split_files("observations", "sf0.01", src, 19, order == "reverse")
+    if order == "shuffled":
+        chunks = chunks[::3] + chunks[1::3] + chunks[2::3]
+    write_chunks(chunks[:18], src)
+    cols = ["server", "gap_start", "gap_end", "missed_runs"]
+    SJ.monitoring_gaps(spark, d, out, source=src, files_per_batch=1)
+    write_chunks(chunks[18:], src, start=18)
+    got = SJ.monitoring_gaps(spark, d, out, source=src, files_per_batch=1)
+    assert rows(got, cols) == rows(SJ.monitoring_gaps(spark, d), cols)

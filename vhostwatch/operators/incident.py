@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
+from vhostwatch.functions.graph import linked_groups
+from vhostwatch.functions.skew import join_summary
+from vhostwatch.operators.compromise import assign_to_sites
 from vhostwatch.operators.retention import backup_files, expired_condition
+from vhostwatch.sinks.tables import write_table
 
 SITE = ["server", "site_dir"]
 PAYLOAD_INDICATORS = ("dropper", "backdoor_class", "signature")
@@ -98,14 +102,74 @@ def clean_restore_points(verdicts: DataFrame, files: DataFrame, attacked: dt.dat
         "best.size_bytes", "best.mtime", "best.expires")
 
 
+def _site_groups(kind: str, rows: DataFrame, *key: str) -> DataFrame:
+    """Sites that share ``key``, as members of one group of this kind."""
+    return rows.select(_node().alias("node"), F.to_json(F.struct(F.lit(kind).alias("kind"), *key)).alias("group"))
+
+
+def _node() -> Column:
+    """A site as one text that sorts by server, then folder."""
+    return F.concat("server", F.lit("\0"), "site_dir")
+
+
+def site_links(files: DataFrame, indicators: DataFrame, accounts: DataFrame,
+               links: DataFrame) -> DataFrame:
+    """Ways from one site to another, as ``(node, group)``: all sites of a group are linked.
+
+    Sites are linked by a shared vhost folder, a shared database account, a
+    payload with the same text, or a symbolic link below one that leads into
+    the other. ``links`` holds resolved links (``server, path, real``).
+    """
+    sites = accounts.select(*SITE)
+    folders = accounts.withColumn("vhost", C.site_host("site_dir")).filter("vhost <> ''")
+    flagged = (indicators.filter(F.col("indicator").isin(*PAYLOAD_INDICATORS))
+               .select("server", "path").distinct())
+    payloads = assign_to_sites(_php_digests(files).join(flagged, ["server", "path"]), sites)
+    # A trailing '/' makes the link's own target one of the folders above it.
+    ends = links.select("server", F.col("path").alias("link"), F.explode(F.array(
+        F.struct(F.lit("from").alias("side"), "path"),
+        F.struct(F.lit("to").alias("side"), F.concat("real", F.lit("/")).alias("path")))).alias("end"))
+    ends = assign_to_sites(ends.select("server", "link", "end.*"), sites)
+    both = ends.groupBy("server", "link").agg(F.count_distinct("side").alias("sides")).filter("sides = 2")
+    return (_site_groups("folder", folders, "server", "vhost")
+            .unionByName(_site_groups("account", accounts.filter("db_user IS NOT NULL"),
+                                      "server", "db_host", "db_user"))
+            .unionByName(_site_groups("payload", payloads, "digest"))
+            .unionByName(_site_groups("link", ends.join(both, ["server", "link"], "left_semi"),
+                                      "server", "link")))
+
+
+def incident_clusters(accounts: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """Linked sites with at least one compromised site among them, one row per site.
+
+    ``accounts`` lists every site with ``is_compromised``; ``links`` comes from
+    ``site_links``. An incident is named after its first site.
+    """
+    roots = linked_groups(links, folder)
+    sites = (accounts.select(*SITE, "is_compromised", _node().alias("node")).join(roots, "node", "left")
+             .select(*SITE, "is_compromised", F.coalesce("root", "node").alias("root")))
+    sites = write_table(sites, f"{folder}/sites")
+    incidents = sites.groupBy("root").agg(
+        F.count("*").alias("sites"), F.count_if("is_compromised").alias("infected_sites"))
+    first = F.split("root", "\0")
+    return join_summary(sites, incidents.filter("infected_sites > 0"), "root", "sites").select(
+        *SITE, first[0].alias("incident_server"), first[1].alias("incident_site"), "is_compromised",
+        "sites", "infected_sites")
+
+
+def _php_digests(files: DataFrame) -> DataFrame:
+    """Every PHP file that holds text, with its SHA-256."""
+    php = F.col("path").endswith(".php") & (F.col("kind") == "file") & (F.col("content") != "")
+    return files.filter(php).select(
+        "server", "path", F.unhex(F.sha2("content", 256)).alias("digest")).distinct()
+
+
 def payload_copies(files: DataFrame, indicators: DataFrame) -> DataFrame:
     """PHP files that are not flagged but hold exactly the text of a flagged one.
 
     Texts are compared by SHA-256, so only digests are shuffled.
     """
-    php = (files.filter((F.col("kind") == "file") & F.col("path").endswith(".php")
-                        & (F.col("content") != ""))
-           .select("server", "path", F.unhex(F.sha2("content", 256)).alias("digest")).distinct())
+    php = _php_digests(files)
     flagged = (indicators.filter(F.col("indicator").isin(*PAYLOAD_INDICATORS))
                .groupBy("server", "path").agg(F.collect_set("indicator").alias("names")))
     payloads = php.join(flagged, ["server", "path"]).groupBy("digest").agg(

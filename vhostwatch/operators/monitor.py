@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
 from vhostwatch.functions.sequence import chunked_lag, hour_bucket
+from vhostwatch.functions.skew import join_summary
 from vhostwatch.sources.tables import unique_by_key
 
 KEY = ["server", "domain"]
@@ -31,6 +32,8 @@ TRANSITION_COLUMNS = ["server", "domain", "observed_at", "seq", "previous", "sta
                       "alert_type"]
 OUTBOX_COLUMNS = ["server", "domain", "observed_at", "seq", "alert_type", "recipient",
                   "sender", "subject", "body"]
+MONITOR_INTERVAL = 15 * 60  # seconds between two runs of a server's monitor
+MONITOR_SILENCE = 2 * MONITOR_INTERVAL
 
 
 def valid_polls(observations: DataFrame) -> DataFrame:
@@ -111,7 +114,9 @@ def advance_state(state: DataFrame, observations: DataFrame,
 
 def advance_in_sequence(state: DataFrame, observations: DataFrame,
                         chunk: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Fold polls that arrive in ``seq`` order into the state: (new_state, transitions).
+    """Fold polls that arrive in ``seq`` order into the state: (changed_state, transitions).
+
+    Only domains with an accepted poll have a row in the changed state.
 
     A poll whose ``seq`` is not above the stored one was seen before. A poll
     older than an earlier accepted one of its domain is late and dropped.
@@ -136,7 +141,7 @@ def advance_in_sequence(state: DataFrame, observations: DataFrame,
                 .select(*KEY, "observed_at", "seq", "status", "_bucket"))
     trans = _alerts(chunked_lag(accepted, KEY, "_bucket", ["seq"], ["status"], prefix="previous_",
                                 seed=state.select(*KEY, "status")))
-    return _newer_state(state, latest_status(accepted)), trans
+    return latest_status(accepted), trans
 
 
 def _newer_state(state: DataFrame, newest: DataFrame) -> DataFrame:
@@ -273,3 +278,74 @@ def flapping_domains(trans: DataFrame, min_transitions: int = 4) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"),
         F.count_if(F.col("alert_type") == R.ALERT).alias("alerts"))
     return per.filter(F.col("transitions") >= min_transitions)
+
+
+def simultaneous_outages(outages: DataFrame, polls: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per server the largest number of domains that were disabled at once, and when.
+
+    Starts and ends of outages are added up per instant, then over time. A busy
+    server's history is summed within hours first, so only one row per hour
+    meets in one task. ``peak_until`` is null while the peak lasts.
+    """
+    ever = outages.filter("resolved_at IS NULL OR resolved_at > alert_at")
+    steps = (ever.select("server", F.explode(F.array(
+        F.struct(F.col("alert_at").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("resolved_at").alias("at"), F.lit(-1).alias("step")))).alias("s"))
+        .filter("s.at IS NOT NULL").groupBy("server", F.col("s.at").alias("at"))
+        .agg(F.sum("s.step").alias("step")).filter("step <> 0")
+        .withColumn("bucket", hour_bucket("at", bucket_seconds)))
+    before = Window.partitionBy("server").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (steps.groupBy("server", "bucket").agg(F.sum("step").alias("total"))
+             .select("server", "bucket", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carry")))
+    inside = Window.partitionBy("server", "bucket").orderBy("at")
+    open_at = (steps.withColumn("open", F.sum("step").over(inside)).join(carry, ["server", "bucket"])
+               .select("server", "at", (F.col("open") + F.col("carry")).alias("open")))
+    # With one row per instant and level, the first instant at the top has the largest key.
+    peaks = open_at.groupBy("server").agg(
+        F.max(F.struct("open", (-F.unix_micros("at")).alias("_"), "at")).alias("peak"), F.count("*").alias("n"))
+    later = join_summary(open_at, peaks, "server", "n").filter(
+        (F.col("at") > F.col("peak.at")) & (F.col("open") < F.col("peak.open")))
+    domains = polls.select(*KEY).distinct().groupBy("server").agg(F.count("*").alias("polled_domains"))
+    return (peaks.join(later.groupBy("server").agg(F.min("at").alias("peak_until")), "server", "left")
+            .join(domains, "server")
+            .select("server", F.col("peak.open").alias("peak_domains"), F.col("peak.at").alias("peak_from"),
+                    "peak_until", "polled_domains"))
+
+
+def polling_sessions(polls: DataFrame, silence: int = MONITOR_SILENCE) -> DataFrame:
+    """Stretches ``first_poll`` to ``last_poll`` in which a server was never silent.
+
+    ``silence`` is the number of seconds between polls that ends a stretch. All
+    polls of a server count, and repeats change nothing.
+    """
+    times = (polls.select("server", "observed_at").distinct()
+             .withColumn("_bucket", hour_bucket("observed_at")))
+    lagged = chunked_lag(times, ["server"], "_bucket", ["observed_at"], ["observed_at"])
+    silent = (F.unix_micros("observed_at") - F.unix_micros("prev_observed_at")) >= silence * 1_000_000
+    # A stretch runs from the end of one silence to the start of the next.
+    edges = lagged.filter(F.col("prev_observed_at").isNull() | silent)
+    ends = polls.groupBy("server").agg(F.max("observed_at").alias("end"))
+    following = F.lead("prev_observed_at").over(Window.partitionBy("server").orderBy("observed_at"))
+    return (edges.withColumn("until", following).join(ends, "server")
+            .select("server", F.col("observed_at").alias("first_poll"),
+                    F.coalesce("until", "end").alias("last_poll")))
+
+
+def merge_sessions(sessions: DataFrame, silence: int = MONITOR_SILENCE) -> DataFrame:
+    """Join stretches of one server that overlap or lie less than ``silence`` apart."""
+    by_start = Window.partitionBy("server").orderBy("first_poll", "last_poll")
+    reached = F.max("last_poll").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("first_poll") - F.unix_micros("_reached") >= silence * 1_000_000
+    numbered = sessions.withColumn("_reached", reached).withColumn(
+        "_no", F.sum(F.when(apart, 1).otherwise(0)).over(by_start))
+    return numbered.groupBy("server", "_no").agg(
+        F.min("first_poll").alias("first_poll"), F.max("last_poll").alias("last_poll")).drop("_no")
+
+
+def monitoring_gaps(sessions: DataFrame, interval: int = MONITOR_INTERVAL) -> DataFrame:
+    """The silences between a server's merged stretches, and how many runs they lack."""
+    before = F.lag("last_poll").over(Window.partitionBy("server").orderBy("first_poll"))
+    length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (sessions.select("server", before.alias("gap_start"), F.col("first_poll").alias("gap_end"))
+            .filter("gap_start IS NOT NULL")
+            .withColumn("missed_runs", F.floor(length / F.lit(interval * 1_000_000)).cast("bigint") - 1))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vhostwatch.operators import compromise as M
-from vhostwatch.operators import incident, plugins
+from vhostwatch.operators import deviations, incident, plugins
 from vhostwatch.plans.compromise_jobs import indicator_sql, site_verdicts_sql
 from vhostwatch.plans.retention_jobs import AS_OF, BACKUP_RETENTION_PLAN_SQL
 from vhostwatch.session import new_run_dir
@@ -49,6 +49,17 @@ def credential_rotation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(incident.exposed_accounts(accounts), f"{folder}/plan")
 
 
+def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infected sites and all sites that an attacker can reach from them, as incidents."""
+    folder = new_run_dir(spark, "incident_clusters")
+    files, indicators, verdicts = _scan(spark, data_dir, folder)
+    accounts = write_table(incident.site_accounts(files, verdicts), f"{folder}/accounts")
+    details = read_table(spark, data_dir, "file_details")
+    links = plugins.resolve(details.select("server", "path").limit(0), details, f"{folder}/links")
+    return incident.incident_clusters(
+        accounts, incident.site_links(files, indicators, accounts, links), f"{folder}/groups")
+
+
 def clean_restore_points(spark: SparkSession, data_dir: str, attacked: dt.datetime = ATTACKED,
                          as_of: dt.datetime = AS_OF) -> DataFrame:
     """Newest backup from before the attack per compromised site, and whether it expires."""
@@ -77,7 +88,67 @@ def symlinked_plugin_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                                   new_run_dir(spark, "symlinked_plugin_scan"))
 
 
+def tampered_plugin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in which one copy of a plugin differs from most copies in the fleet."""
+    files = read_table(spark, data_dir, "file_inventory")
+    sites = M.discover_sites(M.file_facts(files, deduplicate=False))
+    return deviations.tampered_plugin_files(deviations.plugin_files(files, sites),
+                                            new_run_dir(spark, "tampered_plugin_files"))
+
+
+def rare_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PHP files that hardly any site has, in folders that many sites have."""
+    files = read_table(spark, data_dir, "file_inventory")
+    return deviations.rare_site_files(files, M.discover_sites(M.file_facts(files, deduplicate=False)),
+                                      new_run_dir(spark, "rare_site_files"))
+
+
 # Reference SQL (DuckDB), used by the tests.
+_SITES_SQL = """SELECT DISTINCT server, left(path, length(path) - 14) AS site_dir FROM file_inventory
+    WHERE starts_with(path, '/var/www/vhosts/') AND ends_with(path, '/wp-config.php')
+      AND NOT regexp_matches(path, '/(wp-admin|wp-includes|\\.cache|cache|backup[^/]*)/')"""
+
+TAMPERED_PLUGIN_FILES_SQL = f"""
+WITH s AS ({_SITES_SQL}),
+e AS (SELECT DISTINCT s.server, s.site_dir, kind, content,
+             string_split(substr(path, length(s.site_dir) + 21), '/') AS parts
+      FROM file_inventory f JOIN s ON f.server = s.server
+           AND starts_with(f.path, s.site_dir || '/wp-content/plugins/')),
+p AS (SELECT server, site_dir, parts[1] AS slug, kind, content,
+             array_to_string(parts[2:], '/') AS rel_path
+      FROM e WHERE parts[1] <> '' AND (len(parts) > 1 OR kind = 'dir')),
+c AS (SELECT server, site_dir, slug, count(*) OVER (PARTITION BY slug) AS copies
+      FROM (SELECT DISTINCT server, site_dir, slug FROM p)),
+f AS (SELECT * FROM p WHERE kind = 'file' AND rel_path <> ''),
+n AS (SELECT slug, rel_path, count(*) AS holders FROM f GROUP BY ALL),
+t AS (SELECT slug, rel_path, content, count(*) AS same FROM f WHERE content IS NOT NULL GROUP BY ALL),
+d AS (SELECT c.*, n.rel_path, CASE
+        WHEN f.rel_path IS NULL AND 2 * holders > copies THEN 'missing'
+        WHEN f.rel_path IS NOT NULL AND 2 * (copies - holders) > copies THEN 'added'
+        WHEN f.content <> t.content THEN 'changed' END AS deviation
+      FROM c JOIN n USING (slug) LEFT JOIN f USING (server, site_dir, slug, rel_path)
+      LEFT JOIN t ON t.slug = c.slug AND t.rel_path = n.rel_path AND 2 * same > copies)
+SELECT server, site_dir, slug, rel_path, deviation, copies FROM d WHERE deviation IS NOT NULL
+"""
+
+RARE_SITE_FILES_SQL = f"""
+WITH s AS ({_SITES_SQL}),
+e AS (SELECT DISTINCT s.server, s.site_dir, path, kind, substr(path, length(s.site_dir) + 2) AS rel
+      FROM file_inventory f JOIN s ON f.server = s.server AND starts_with(f.path, s.site_dir || '/')),
+p AS (SELECT server, site_dir, path, rel,
+             array_to_string(string_split(rel, '/')[:-2], '/') AS dir,
+             count(*) OVER (PARTITION BY rel) AS holders
+      FROM e WHERE kind = 'file' AND ends_with(rel, '.php')
+                   AND NOT regexp_matches(rel, '(^|/)\\.?cache/')),
+d AS (SELECT DISTINCT dir FROM p),
+n AS (SELECT dir, count(DISTINCT (server, site_dir)) AS folder_sites
+      FROM d JOIN e ON (e.kind = 'dir' AND rel = dir) OR starts_with(rel, dir || '/')
+      WHERE dir <> '' GROUP BY dir UNION ALL SELECT '', count(*) FROM s)
+SELECT server, site_dir, path, holders, folder_sites FROM p JOIN n USING (dir)
+WHERE 100 * holders <= folder_sites
+"""
+
+
 def compromise_cleanup_plan_sql() -> str:
     return f"""
 WITH i AS ({indicator_sql()}), v AS ({site_verdicts_sql()}),

@@ -126,6 +126,13 @@ def open_setting_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.open_outages(polls, MO.transitions(polls))
 
 
+def simultaneous_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many domains of a server were disabled at the same time at most, and when."""
+    polls = MO.valid_polls(_obs(spark, data_dir))
+    outages = MO.outage_durations(MO.transitions(polls))
+    return MO.simultaneous_outages(outages, polls)
+
+
 def unmonitored_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched domains that never produced a usable poll."""
     return MO.unmonitored_watchlist(read_table(spark, data_dir, "watchlist"),
@@ -235,6 +242,28 @@ SELECT server, domain, seq AS alert_seq, observed_at AS alert_at, next_at AS res
 FROM n WHERE alert_type = 'ALERT'
 """
 
+SIMULTANEOUS_OUTAGES_SQL = f"""
+WITH o AS (SELECT * FROM ({SETTING_OUTAGE_DURATIONS_SQL}) x WHERE resolved_at IS NULL OR resolved_at > alert_at),
+e AS (SELECT server, alert_at AS t FROM o UNION SELECT server, resolved_at FROM o WHERE resolved_at IS NOT NULL),
+n AS (SELECT e.server, e.t, count(o.server) AS open
+      FROM e LEFT JOIN o ON o.server = e.server AND o.alert_at <= e.t
+           AND (o.resolved_at IS NULL OR o.resolved_at > e.t) GROUP BY ALL),
+p AS (SELECT server, max(open) AS peak, arg_max(t, (open, -epoch_us(t))) AS since FROM n GROUP BY server),
+d AS (SELECT server, count(DISTINCT domain) AS polled FROM observations
+      WHERE {_NORMALISE.format(v="raw_value")} IS NOT NULL GROUP BY server)
+SELECT p.server, p.peak AS peak_domains, p.since AS peak_from,
+       (SELECT min(n.t) FROM n WHERE n.server = p.server AND n.t > p.since AND n.open < p.peak) AS peak_until,
+       d.polled AS polled_domains
+FROM p JOIN d USING (server)
+"""
+
+MONITORING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT server, observed_at AS gap_end FROM observations),
+g AS (SELECT server, lag(gap_end) OVER (PARTITION BY server ORDER BY gap_end) AS gap_start, gap_end FROM t)
+SELECT *, CAST(floor(date_diff('microsecond', gap_start, gap_end) / 9e8) AS BIGINT) - 1 AS missed_runs
+FROM g WHERE date_diff('microsecond', gap_start, gap_end) >= 1800000000
+"""
+
 OPEN_SETTING_OUTAGES_SQL = f"""
 WITH p AS (
     SELECT server, domain, observed_at, seq, {_NORMALISE.format(v="raw_value")} AS status

@@ -1,10 +1,9 @@
 """Database snapshot export, nightly backup run, catalog load and report export.
 
-The export is one distributed write: all rows of all user databases go to a
-new run folder, clustered by server. Its log then compares what was written
-with the row counts that the servers report, table by table, and is published
-last; a database counts as saved only if the log says so, so an incomplete
-copy never replaces an earlier good one.
+An export compares the rows that can be read with the counts that the servers
+report, table by table, and copies the complete databases in one distributed
+write. Its manifest is published last, so an incomplete copy never replaces an
+earlier good one.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from vhostwatch.operators import compromise as M
 from vhostwatch.operators import databases as DB
 from vhostwatch.operators import http_audit as H
 from vhostwatch.session import new_run_dir
+from vhostwatch.sinks import backup_store
 from vhostwatch.sinks import report as rep
 from vhostwatch.sinks.tables import publish, run_dir, write_table
 from vhostwatch.sources.tables import read_table, read_tables, unique_by_key
@@ -26,29 +26,13 @@ def export_snapshots(databases: DataFrame, tables: DataFrame, rows: DataFrame,
     """Copy the rows of every database in ``databases`` to ``folder`` and log the outcome.
 
     Returns one row per database: ``server, db_name, n_tables, n_rows, ok,
-    error``. A database fails when a table holds fewer or more rows than
-    reported; one without tables succeeds. Repeated input rows count once.
+    error``. A database fails when a table holds fewer rows than reported, and
+    none of its rows are copied; one without tables succeeds.
     """
-    key = ["server", "db_name"]
-    databases = databases.select(*key).distinct()
-    copied = rows.dropDuplicates(["row_id"]).join(databases, key, "left_semi")
-    saved = write_table(copied, f"{folder}/rows", partition_by=["server"])
-    written = saved.groupBy(*key, "table_name").agg(F.count("*").alias("written"))
-    checked = (tables.distinct().join(written, [*key, "table_name"], "left")
-               .select(*key, "table_name", "row_count", F.coalesce("written", F.lit(0)).alias("written")))
-    bad = F.when(~F.col("written").eqNullSafe(F.col("row_count")),
-                 F.format_string("%s: %d of %d rows", "table_name", "written", "row_count"))
-    outcome = checked.groupBy(*key).agg(
-        F.count("*").alias("n_tables"), F.sum("written").alias("n_rows"),
-        F.array_join(F.sort_array(F.collect_list(bad)), "; ").alias("error"))
-    log = databases.join(outcome, key, "left").select(
-        *key, F.coalesce("n_tables", F.lit(0)).alias("n_tables"),
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        (F.coalesce("error", F.lit("")) == "").alias("ok"),
-        F.when(F.col("error") != "", F.col("error")).alias("error"))
-    log = write_table(log, f"{folder}/log")
-    publish(databases.sparkSession, folder, {"tables": ["rows", "log"]})
-    return log
+    spark = databases.sparkSession
+    run = backup_store.export_run(databases, tables, rows, folder)
+    publish(spark, folder, {"run": run})
+    return backup_store.run_log(spark, folder, run)
 
 
 def export_db_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +42,16 @@ def export_db_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                             new_run_dir(spark, "export_db_snapshots"))
 
 
+def nightly_export(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Add tonight's backup of all user databases to ``store``; returns its manifest.
+
+    Only tables whose content the store lacks are written.
+    """
+    catalog, tables, rows = read_tables(spark, data_dir, "db_catalog", "db_tables", "db_rows")
+    run = backup_store.export_run(DB.user_databases(catalog), tables, rows, store)
+    return backup_store.manifest(spark, store, run)
+
+
 def backup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server: databases exported, succeeded and failed, and orphan dumps."""
     catalog, backups = read_tables(spark, data_dir, "db_catalog", "db_backups")

@@ -21,6 +21,7 @@ from vhostwatch.sinks.tables import read_batches, run_dir, write_batch
 from vhostwatch.sources.tables import read_table
 from vhostwatch.streaming import runner
 from vhostwatch.streaming.cookie_stream import stream_cookie_findings
+from vhostwatch.streaming.gap_stream import gap_batch_writer, read_gaps
 from vhostwatch.streaming.indicator_stream import (indicator_batch_writer, narrow_facts,
                                                    read_indicators)
 from vhostwatch.streaming.monitor_stream import read_transitions, setting_batch_writer
@@ -89,6 +90,17 @@ def setting_alerts_hourly_stream(spark: SparkSession, data_dir: str,
         F.sum("alerts").alias("alerts"), F.sum("resolved").alias("resolved"))
 
 
+def monitoring_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Times without any poll of a server, kept right however late its polls arrive."""
+    configure(spark)
+    folder = run_dir(spark, "monitoring_gaps", out_dir)
+    polls = _source(spark, data_dir, "observations", source, files_per_batch)
+    runner.run(runner.to_batches(polls, gap_batch_writer(f"{folder}/stretches"),
+                                 f"{folder}/_checkpoints/gaps"))
+    return read_gaps(spark, f"{folder}/stretches")
+
+
 def streaming_cookie_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               source: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:

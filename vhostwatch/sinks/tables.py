@@ -81,11 +81,15 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return fresh
 
 
+def published_runs(spark: SparkSession, root: str) -> list[str]:
+    """The published run folders directly under ``root``, sorted."""
+    pattern, fs = _fs(spark, f"{root}/*/_PUBLISHED")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+
+
 def latest_published(spark: SparkSession, root: str) -> str | None:
     """The published run folder directly under ``root`` with the greatest name."""
-    pattern, fs = _fs(spark, f"{root}/*/_PUBLISHED")
-    found = [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
-    return max(found, default=None)
+    return max(published_runs(spark, root), default=None)
 
 
 def _fs(spark: SparkSession, path: str):

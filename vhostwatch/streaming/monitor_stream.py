@@ -1,9 +1,9 @@
 """The setting monitor as a Structured Streaming job.
 
 Each micro-batch of polls is folded into the state of the batch before it, in
-built-in functions that split a busy domain over many tasks. The new state
-(one row per server and domain, which never expires) and the batch's
-transitions are published together as one table. A batch replayed after a
+built-in functions that split a busy domain over many tasks. The new state of
+the domains it changed (which never expires) and the batch's transitions are
+published together as one table. A batch replayed after a
 restart finds its table and changes nothing, so each transition is kept once.
 """
 
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from vhostwatch.operators import monitor as MO
 from vhostwatch.sinks.tables import published_batches, read_batches, write_batch
+from vhostwatch.streaming.steps import held_state, next_state
 
 STATE_COLUMNS = ["server", "domain", "status", "observed_at", "seq"]
 STEP_SCHEMA = ("part string, server string, domain string, observed_at timestamp, seq bigint, "
-               "previous string, status string, alert_type string")
+               "previous string, status string, alert_type string, step bigint")
 
 
 def setting_batch_writer(folder: str, then: Callable[[DataFrame, int], object] | None = None):
@@ -30,14 +31,13 @@ def setting_batch_writer(folder: str, then: Callable[[DataFrame, int], object] |
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = {i: path for i, path in published_batches(spark, folder).items() if i < batch_id}
-        held = (spark.read.schema(STEP_SCHEMA).parquet(before[max(before)]) if before
-                else spark.createDataFrame([], STEP_SCHEMA))
-        state, trans = MO.advance_in_sequence(held.where("part = 'state'").select(*STATE_COLUMNS),
-                                              batch)
-        write_batch(trans.select(F.lit("transition").alias("part"), *MO.TRANSITION_COLUMNS)
-                    .unionByName(state.select(F.lit("state").alias("part"), *STATE_COLUMNS),
-                                 allowMissingColumns=True), folder, batch_id)
+        held = held_state(spark, folder, STEP_SCHEMA, MO.KEY, batch_id).select(*STATE_COLUMNS)
+        changed, trans = MO.advance_in_sequence(held, batch)
+        state = next_state(held, changed, MO.KEY, batch_id)
+        step = (trans.select(F.lit("transition").alias("part"), *MO.TRANSITION_COLUMNS)
+                .unionByName(state.select(F.lit("state").alias("part"), *STATE_COLUMNS),
+                             allowMissingColumns=True))
+        write_batch(step.withColumn("step", F.lit(batch_id).cast("bigint")), folder, batch_id)
         if then:
             step = spark.read.schema(STEP_SCHEMA).parquet(published_batches(spark, folder)[batch_id])
             then(step.where("part = 'transition'").select(*MO.TRANSITION_COLUMNS), batch_id)
