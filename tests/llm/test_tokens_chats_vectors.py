@@ -38,6 +38,7 @@ def test_word_by_word_ids_equal_the_tokenizers():
     rng = random.Random(1)
     parts = ["a", "B", "'s", "'", "É", "ß", "µ", "²", "1", "_", "\xa0", "\x85", "\x1c", "Σ", "é", "\n", " ", "<"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    texts += ["a<|endoftext|> B", "<|startoftext|>", "x <|EndOfText|> y", "<|endoftext |>é"]
     want = [np.array(e.ids, "<u4").tobytes()
             for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
     assert WordTokenizer(FILE).encode(texts) == want
@@ -157,3 +158,10 @@ def test_vector_search_recall_and_scores(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(got)
     assert neighbours.nearest_neighbours(table.limit(0)).count() == 0
     assert neighbours.nearest_neighbours(table.where("vec_id = 0")).count() == 0
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(8)
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [0.5, *(rng.permutation([3.0, float(i)]) / 64).tolist()]) for i in range(1, 61)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=100)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(1, 21))

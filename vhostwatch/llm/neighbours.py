@@ -184,7 +184,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) ->
             for own, vector, found in zip(query_ids, q, near):
                 found = found[found >= 0]
                 score = (points[found] * vector).sum(axis=1)
-                best = np.argsort(-score, kind="stable")[:k + 1]
+                # Every point that ties with the last place stays: ids decide later.
+                best = np.flatnonzero(score >= np.sort(score)[-min(k + 1, len(score))])
                 members = [order[first[p]:first[p + 1]][:k + 1] for p in found[best]]
                 value = np.repeat(score[best], [len(m) for m in members])
                 members = ids[np.concatenate(members)]
@@ -206,8 +207,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) ->
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """The ``k`` nearest other vectors of every row whose id is divisible by ``every``.
 
-    All usable rows are indexed. An empty table, or one vector alone, gives no
-    rows; columns other than ``vec_id`` and ``embedding`` are ignored.
+    All usable rows are indexed; vectors of another length than most are left
+    out. An empty table, or one vector alone, gives no rows; columns other than ``vec_id`` and ``embedding`` are ignored.
     """
     folder = new_run_dir(vectors.sparkSession, "neighbours")
     usable = usable_vectors(vectors)

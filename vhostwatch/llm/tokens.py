@@ -24,7 +24,8 @@ class WordTokenizer:
     A tokenizer that drops white space gives every word the same ids wherever
     it stands; the constructor checks that, and other tokenizers encode whole
     texts. Latin-1 texts are lower-cased and cut into the tokenizer's own
-    pieces if it does so itself, which leaves far fewer words to encode. The
+    pieces if it does so itself, which leaves far fewer words to encode. Texts
+    that hold one of the tokenizer's added tokens are encoded whole. The
     words held are limited; they only save time.
     """
 
@@ -32,7 +33,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         a, b, both, led, upper = self._encode(["a", "b", "a b", " \n a", "A"])
         self.by_word = both == a + b and led == a
@@ -63,7 +64,7 @@ class WordTokenizer:
             self.words = {}
         pieces, others, split = [], [], []
         for text in texts:
-            if SEPARATORS.search(text):
+            if SEPARATORS.search(text) or any(mark in text for mark in self.marks):
                 others.append([text])
             elif self.cut and is_latin(text):
                 pieces.append(self.cut(text.lower()))
