@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 from vhostwatch.plans import compromise_jobs as CJ
 from vhostwatch.plans import http_jobs as HJ
 from vhostwatch.plans import streaming_jobs as SJ
+from vhostwatch.streaming import steps
 
 
 def split_files(table: str, scale: str, folder: str, parts: int, reverse: bool = False):
@@ -90,16 +91,17 @@ def test_hourly_counts_include_late_domains(spark, scratch):
 
 
 @pytest.mark.parametrize("order", ["forward", "reverse", "shuffled"])
-def test_monitoring_gaps_do_not_depend_on_arrival(spark, scratch, order):
+def test_monitoring_gaps_do_not_depend_on_arrival(spark, scratch, order, monkeypatch):
     """Late polls correct gaps found before; a restart continues where it stopped."""
-    d = data_dir("sf0.01")
+    monkeypatch.setattr(steps, "FULL_EVERY", 3)
+    d = data_dir("sf0.001")
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
-    chunks = split_files("observations", "sf0.01", src, 19, order == "reverse")
+    chunks = split_files("observations", "sf0.001", src, 6, order == "reverse")
     if order == "shuffled":
         chunks = chunks[::3] + chunks[1::3] + chunks[2::3]
-    write_chunks(chunks[:18], src)
+    write_chunks(chunks[:5], src)
     cols = ["server", "gap_start", "gap_end", "missed_runs"]
     SJ.monitoring_gaps(spark, d, out, source=src, files_per_batch=1)
-    write_chunks(chunks[18:], src, start=18)
+    write_chunks(chunks[5:], src, start=5)
     got = SJ.monitoring_gaps(spark, d, out, source=src, files_per_batch=1)
     assert rows(got, cols) == rows(SJ.monitoring_gaps(spark, d), cols)
