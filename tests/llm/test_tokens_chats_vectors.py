@@ -102,6 +102,15 @@ def test_scores_equal_plain_stupid_backoff(docs, texts, order, group_bytes, monk
     assert ngram_score.score_documents(docs.limit(0), order=order).count() == 0
 
 
+def test_repeated_rows_score_like_one(spark):
+    lines = [(1, "a b c"), (2, "a b c d"), (2, "a b c d"), (3, None)]
+    rows = ngram_score.score_documents(spark.createDataFrame(lines, "doc_id long, text string"), min_count=1).collect()
+    found = sorted((r.doc_id, r.n_tokens) for r in rows)
+    assert found == [(1, 3), (2, 4), (2, 4), (3, 0)]
+    c_d = 2 * math.log(1.0) + math.log(2 / 3)  # all texts start with a b c, two of three go on
+    assert all(math.isclose(r.log_score, c_d, abs_tol=1e-9) for r in rows if r.doc_id == 2)
+
+
 def test_word_order_beyond_pairs_counts(spark):
     lines = ["a b c", "a b c", "x b d", "x b d", "a b d"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")

@@ -92,8 +92,15 @@ def line_dedup_report(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
-    """The documents without their repeated lines; ``n_chars`` follows the text."""
-    kept = apply_keep(docs, line_keep_bitmaps(docs.select("doc_id", "text"), min_documents))
-    return kept.select(*[F.col("kept").alias(c) if c == "text" else
-                         F.length("kept").cast("long").alias(c) if c == "n_chars" else F.col(c)
-                         for c in docs.columns])
+    """The documents without their repeated lines; ``n_chars`` follows the text.
+
+    All other columns keep their values, whatever their names. A null text
+    stays null; a document without any line left has an empty text.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    texts = docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    kept = apply_keep(texts, line_keep_bitmaps(docs.select("doc_id", "text"), min_documents))
+    has_text, row = F.col("text").isNotNull(), F.col("row")
+    return kept.select(*[F.when(has_text, F.col("kept")).alias(c) if c == "text" else
+                         F.when(has_text, F.length("kept")).otherwise(row[c]).cast("long").alias(c)
+                         if c == "n_chars" else row[c].alias(c) for c in docs.columns])

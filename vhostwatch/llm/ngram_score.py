@@ -1,10 +1,11 @@
 """Score documents with a stupid-backoff language model of the whole corpus.
 
 Texts become token ids of a public vocabulary once, so an n-gram is one 64-bit
-key and the table of single tokens has a fixed size. N-grams are dealt to
-shards by their last two tokens: there an n-gram meets all the shorter ones it
-backs off to. The n-grams of all documents meet their shard of the table in
-blocks of documents, and the scores are summed per document.
+key and the table of single tokens has a fixed size. N-grams are dealt to hash
+ranges by their last two tokens: there an n-gram meets all the shorter ones it
+backs off to. The number of ranges grows with the text. The n-grams of all
+documents meet the table in their own range only, and the scores are summed per
+document.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from vhostwatch.sinks.tables import write_table
 
 GROUP_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
-SHARDS = 32
+MIN_RANGES = 32
 FLUSH = 4_000_000
 
 
@@ -86,8 +87,8 @@ def by_shard(keys: np.ndarray, base: int, shards: int):
 
 
 def count_ranges(text_bytes: int) -> int:
-    """In how many hash ranges n-grams are counted: a multiple of the shards that grows with the text."""
-    return SHARDS * -(-(text_bytes // GROUP_BYTES + 1) // SHARDS)
+    """In how many hash ranges n-grams are counted and scored: in proportion to the text."""
+    return max(MIN_RANGES, text_bytes // GROUP_BYTES + 1)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray):
@@ -203,7 +204,7 @@ def value_table(table: DataFrame, single, vocabulary: int, ranges: int) -> DataF
                 n = np.where(before % base == vocabulary, single.value[vocabulary],
                              times[np.searchsorted(shorter, before)])
             logs = np.log(counts / n).astype("<f8")
-            by, at = by_shard(keys, base, SHARDS)
+            by, at = by_shard(keys, base, ranges)
             found += [(s, size, pack(np.diff(keys[by[at[s]:at[s + 1]]], prepend=0)),
                        logs[by[at[s]:at[s + 1]]].tobytes()) for s in np.flatnonzero(np.diff(at))]
         kinds = {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "logs": pa.binary()}
@@ -225,7 +226,8 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     that it is shorter than ``order``; a single token counts as its share of
     all tokens. An n-gram seen once is only in the scored document itself.
     Texts follow start marks. Counts cover the whole table. A text without
-    tokens scores 0, with a null mean.
+    tokens scores 0, with a null mean. Repeated rows are counted as often as
+    they occur, and each is scored like one document.
     """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
     vocabulary = WordTokenizer(tokenizer).vocabulary
@@ -235,7 +237,6 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     folder = new_run_dir(docs.sparkSession, "ngrams")
     size = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
     ranges = count_ranges(size[0] or 0)
-    blocks = ranges // SHARDS
     texts = write_table(token_table(docs, tokenizer), f"{folder}/tokens")
     table = write_table(count_table(texts, vocabulary, order, min_count, ranges), f"{folder}/counts")
     single = single_counts(table, vocabulary)
@@ -246,16 +247,16 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
     def explode(batches):
         for ids, count, keys in ngrams(batches, vocabulary, order):
             owner = np.repeat(np.arange(len(ids)), count)
-            by, at = by_shard(keys, base, SHARDS)
-            block = int(ids[0]) * 0x9E3779B97F4A7C15 % (1 << 64) * blocks >> 64
-            for s in range(SHARDS):
+            by, at = by_shard(keys, base, ranges)
+            for s in np.flatnonzero(np.diff(at)):
                 some = by[at[s]:at[s + 1]]
+                mine, rows = np.unique(owner[some], return_inverse=True)
                 pairs, heads = keys[some] % base ** 2, keys[some] // base ** 2
                 near = np.argsort(pairs * base ** (order - 2) + heads)  # neighbours alike compress well
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s], pa.int32()), pa.array([block], pa.int32()), pa.array([pack(ids)]),
-                     pa.array([pack(owner[some][near])]), pa.array([pack(np.diff(pairs[near], prepend=0))]),
-                     pa.array([pack(heads[near])])], ["shard", "block", "docs", "owners", "pairs", "heads"])
+                    [pa.array([s], pa.int32()), pa.array([pack(ids[mine])]), pa.array([pack(rows[near])]),
+                     pa.array([pack(np.diff(pairs[near], prepend=0))]), pa.array([pack(heads[near])])],
+                    ["shard", "docs", "owners", "pairs", "heads"])
 
     def score(rows: pa.Table, table: pa.Table) -> pa.Table:
         parts = defaultdict(list)
@@ -288,12 +289,13 @@ def score_documents(docs: DataFrame, tokenizer: str | None = None, backoff: floa
         return pa.table({"doc_id": np.concatenate(ids or none), "n": np.concatenate(n or none),
                          "total": np.concatenate(total or [np.zeros(0)])})
 
-    exploded = texts.mapInArrow(explode, (
-        "shard int, block int, docs binary, owners binary, pairs binary, heads binary"))
-    spread = values.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    parts = exploded.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block")).applyInArrow(
+    exploded = texts.mapInArrow(explode, "shard int, docs binary, owners binary, pairs binary, heads binary")
+    parts = exploded.groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
         score, "doc_id bigint, n bigint, total double")
     sums = parts.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    copies = docs.groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").alias("copies"))
+    sums = sums.join(copies, "_doc").select("_doc", F.expr("n div copies").alias("n"),
+                                            (F.col("total") / F.col("copies")).alias("total"))
     return docs.select("doc_id").join(sums, F.col("doc_id") == F.col("_doc"), "left").select(
         "doc_id", F.coalesce("n", F.lit(0)).alias("n_tokens"),
         F.coalesce("total", F.lit(0.0)).alias("log_score"), (F.col("total") / F.col("n")).alias("mean_log_score"))

@@ -299,7 +299,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    kept = (near_duplicates(docs, shingle, distance)
-            .where("doc_id = component_id").select("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Of a repeated id one row stays; only such rows are shuffled with their text.
+    """
+    found = near_duplicates(docs, shingle, distance).where("doc_id = component_id")
+    kept = found.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    kept = write_table(kept, f"{new_run_dir(docs.sparkSession, 'simhash-kept')}/ids")
+    again = docs.join(kept.where("copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept.where("copies = 1"), "doc_id", "left_semi").unionByName(again)
