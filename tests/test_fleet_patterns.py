@@ -12,6 +12,7 @@ import pytest
 
 from vhostwatch import schemas
 from vhostwatch.functions import graph, skew
+from vhostwatch.functions.sequence import latest_before
 from vhostwatch.operators import incident, monitor, signatures
 from vhostwatch.sinks import backup_store as store
 
@@ -165,3 +166,35 @@ def test_outages_that_touch_count_as_one_level(spark):
     utc = lambda t: t.replace(tzinfo=dt.timezone.utc)
     assert [(r.server, r.peak_domains, utc(r.peak_from), utc(r.peak_until), r.polled_domains) for r in rows] == [
         ("s", 2, hour(1), hour(5), 6)]
+
+
+def test_latest_before_equals_a_plain_search(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2026, 12, 1)
+    when = lambda: rng.choice([None, *[start + dt.timedelta(hours=6 * rng.randrange(60))] * 20])
+    history = [(rng.choice(["a", "b", None]), when(), i % 7) for i in range(400)]
+    events = [(i, rng.choice(["a", "b", "c", None]), when()) for i in range(300)]
+    got = latest_before(spark.createDataFrame(events, "id int, k string, t timestamp"),
+                        spark.createDataFrame(history, "k string, t timestamp, v int"), ["k"], "t").collect()
+    assert sorted(r.id for r in got) == list(range(300))
+    for r in got:
+        earlier = [(t, v) for k, t, v in history if k and k == r.k and t and r.t and t < r.t]
+        assert (r.before and (r.before.t, r.before.v)) == max(earlier, default=None)
+
+
+def test_clean_snapshots_are_older_than_the_infection(spark):
+    at = lambda h: dt.datetime(2026, 12, 24) + dt.timedelta(hours=h)
+    accounts = spark.createDataFrame([("s", "/a", True, "db"), ("s", "/b", True, "db"), ("s", "/c", True, None),
+                                      ("s", "/d", False, "db")],
+                                     "server string, site_dir string, is_compromised boolean, db_name string")
+    marks = [("/a", "dropper", "/a/x.php"), ("/a", "config_c2", "/a/wp-config.php"), ("/b", "dropper", "/b/x.php"),
+             ("/b", "affected_plugin", "/b/old"), ("/c", "dropper", "/c/x.php")]
+    indicators = spark.createDataFrame([("s", d, i, None, p, None) for d, i, p in marks], schemas.INDICATORS)
+    times = {"/a/x.php": 60, "/a/wp-config.php": 48, "/b/x.php": 24, "/b/old": 90, "/c/x.php": 60}
+    files = spark.createDataFrame([("s", p, "file", 1, at(h), None) for p, h in times.items()], schemas.FILE_INVENTORY)
+    log = spark.createDataFrame([("s", "db", at(24), "success", 1), ("s", "db", at(47), "success", 2),
+                                 ("s", "db", at(47.5), "failed", None), ("s", "db", at(48), "success", 3),
+                                 ("t", "db", at(1), "success", 4)], schemas.SNAPSHOT_LOG)
+    rows = incident.clean_database_snapshots(accounts, indicators, files, log).collect()
+    assert {(r.site_dir, r.infected_at, r.run_at, r.size_bytes) for r in rows} == {
+        ("/a", at(48), at(47), 2), ("/b", at(24), None, None), ("/c", at(60), None, None)}

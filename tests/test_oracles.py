@@ -58,6 +58,8 @@ CASES = [
      ["server", "site_dir", "slug", "rel_path", "deviation", "copies"]),
     ("rare_site_files", IJ.rare_site_files, IJ.RARE_SITE_FILES_SQL,
      ["server", "site_dir", "path", "holders", "folder_sites"]),
+    ("orphaned_vhost_folders", IJ.orphaned_vhost_folders, IJ.orphaned_vhost_folders_sql(),
+     ["server", "folder", "files", "size_bytes", "last_change", "infected"]),
     ("discover_sites", CJ.discover_sites, CJ.DISCOVER_SITES_SQL, ["server", "site_dir"]),
     ("site_verdicts", CJ.site_verdicts, CJ.site_verdicts_sql(), VERDICT),
     ("plugin_compromise_scan", CJ.plugin_compromise_scan, CJ.site_verdicts_sql(), VERDICT),

@@ -3,12 +3,14 @@ and snapshot sinks. File names and contents are made up for the tests."""
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vhostwatch import schemas
 from vhostwatch.operators import compromise as M
 from vhostwatch.plans import snapshot_jobs as S
 from vhostwatch.sinks import report as rep
+from vhostwatch.sources import files
 from vhostwatch.sources.files import read_files
 from vhostwatch.sources.loaders import load_file_inventory, load_observations
 
@@ -30,18 +32,34 @@ def test_read_files_lists_everything_and_feeds_the_scan(spark, scratch):
     write(root + site + "/big.bin", "0" * 1000)
     os.symlink(root + site, root + site + "/loop")
     roots = spark.createDataFrame([("web-1", root)], "server string, root string")
-    files = read_files(roots, os.path.join(scratch, "rounds"))
-    got = {r.path: r for r in files.collect()}
+    found = read_files(roots, os.path.join(scratch, "rounds"))
+    got = {r.path: r for r in found.collect()}
     assert got[module].kind == "dir" and got[site + "/loop"].kind == "symlink"
     assert not any(path.startswith(site + "/loop/") for path in got)
     assert (got[site + "/big.bin"].size_bytes, got[site + "/big.bin"].content) == (1000, None)
     assert got[site + "/wp-comments-posts.php"].content == ""
     assert len(got[site + "/.cache/.h.php"].content) == 20_000_000
-    kinds = {r.indicator for r in M.compromise_indicators(M.file_facts(files)).collect()}
+    kinds = {r.indicator for r in M.compromise_indicators(M.file_facts(found)).collect()}
     assert kinds == {"affected_plugin", "backdoor_module", "signature", "config_c2", "dropper",
                      "c2_reference"}
 
 
+def test_a_walk_goes_on_past_odd_names_and_lost_files(spark, scratch):
+    """Names that are not UTF-8, unreadable files, and folders deleted during the walk."""
+    root = os.path.join(scratch, "tree")
+    write(root + "/a/ok.php", "fine")
+    write(os.fsencode(root) + b"/a/caf\xe9/men\xfc.php", "latin")
+    os.symlink("/nowhere", root + "/a/gone.php")
+    roots = spark.createDataFrame([("s", root), ("t", root + "/missing")], "server string, root string")
+    rows = {(r.server, r.path): r for r in read_files(roots, os.path.join(scratch, "rounds")).collect()}
+    assert rows["s", "/a/caf\ufffd/men\ufffd.php"].content == "latin" and rows["s", "/a/ok.php"].content == "fine"
+    assert rows["s", "/a/gone.php"].kind == "symlink"
+    assert (rows["t", ""].kind, rows["t", ""].error) == ("unreadable", "No such file or directory")
+    lost = pa.RecordBatch.from_pydict({"root": [root] * 2, "at": [b"/a/lost.php", b"/a/ok.php"], "error": ["", ""]})
+    read = pa.Table.from_batches(files._read_texts([lost])).to_pylist()
+    assert [(r["content"], r["error"]) for r in read] == [(None, "No such file or directory"), ("fine", None)]
+
+
 def test_loaders_quarantine_with_reason(spark):
     raw = spark.createDataFrame(
         [("s", "/a", "file", 1, None, None), ("s", "/a", "file", 1, None, None),

@@ -55,3 +55,30 @@ def chunked_lag(df: DataFrame, keys: list[str], bucket: str, order: list[str],
 def hour_bucket(ts_col: str, seconds: int = 3600):
     """Time bucket number of a timestamp column (whole ``seconds`` since epoch)."""
     return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(seconds)).cast("long")
+
+
+def latest_before(events: DataFrame, history: DataFrame, keys: list[str], at: str,
+                  bucket_seconds: int = 86400) -> DataFrame:
+    """Each event with ``before``: the latest row of ``history`` with its keys and an earlier time.
+
+    Both tables have the columns ``keys`` and ``at``; of history rows with equal
+    times the largest counts. ``before`` is null if there is none, or if a key
+    or the event's time is null. Long histories are split by day: within a day
+    the rows are walked in order, and only its last row is passed on.
+    """
+    kind = history.schema.simpleString()
+    rows = (events.select(*keys, at, F.struct(*events.columns).alias("event"), F.lit(None).cast(kind).alias("row"))
+            .unionByName(history.dropna(subset=[*keys, at]).select(
+                *keys, at, F.lit(None).cast(events.schema.simpleString()).alias("event"),
+                F.struct(*history.columns).alias("row")))
+            .withColumn("_bucket", hour_bucket(at, bucket_seconds)))
+    # At equal times events sort first, so they see earlier rows only.
+    so_far = (Window.partitionBy(*keys, "_bucket").orderBy(at, F.col("row").isNotNull(), "row")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    days_before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("row").isNotNull(), F.struct(at, "row"))).alias("_last")
+    carry = rows.groupBy(*keys, "_bucket").agg(last).select(
+        *keys, "_bucket", F.last("_last", ignorenulls=True).over(days_before)["row"].alias("_carry"))
+    found = rows.withColumn("_inner", F.last("row", ignorenulls=True).over(so_far)).filter("event IS NOT NULL")
+    return found.join(carry, [*keys, "_bucket"], "left").select(
+        "event.*", F.coalesce("_inner", "_carry").alias("before"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
+from vhostwatch.sources.loaders import each_key_once
 from vhostwatch.sources.tables import sites_from_targets
 
 FINDING_COLUMNS = ["target", "rule", "method", "path", "ordinal", "severity", "detail"]
@@ -146,13 +147,16 @@ def _status_lines(lines: Column) -> Column:
 
 def parse_headers(captures: DataFrame) -> DataFrame:
     """Numbered header lines of every distinct capture, across all hops."""
-    distinct = captures.select("target", "method", "path", "raw_headers") \
-        .dropDuplicates(["target", "method", "path"])
+    distinct = each_key_once(captures.select("target", "method", "path", "raw_headers"),
+                             "target", "method", "path")
     lines = C.header_lines(F.coalesce(F.col("raw_headers"), F.lit("")))
-    exploded = distinct.select("target", "method", "path", lines.alias("lines"),
-                               F.posexplode(lines).alias("line_no", "line"))
     is_status = F.startswith(F.col("line"), F.lit("HTTP/"))
-    hop = F.size(_status_lines(F.slice("lines", 1, F.col("line_no") + 1))) - 1
+    starts = F.filter(F.transform("lines", lambda l, i: F.when(F.startswith(l, F.lit("HTTP/")), i)),
+                      lambda i: i.isNotNull())
+    exploded = (distinct.select("target", "method", "path", lines.alias("lines"))
+                .select("target", "method", "path", starts.alias("starts"),
+                        F.posexplode("lines").alias("line_no", "line")))
+    hop = F.size(F.filter("starts", lambda i: i <= F.col("line_no"))) - 1
     return exploded.select(
         "target", "method", "path", F.col("line_no").cast("int"), hop.cast("int").alias("hop"),
         F.when(is_status, F.lit(None).cast("string")).otherwise(header_name(F.col("line")))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
 from vhostwatch.functions.graph import linked_groups
+from vhostwatch.functions.sequence import latest_before
 from vhostwatch.functions.skew import join_summary
-from vhostwatch.operators.compromise import assign_to_sites
+from vhostwatch.operators.compromise import PLUGIN_INDICATORS, assign_to_sites
 from vhostwatch.operators.retention import backup_files, expired_condition
 from vhostwatch.sinks.tables import write_table
 
@@ -102,6 +103,24 @@ def clean_restore_points(verdicts: DataFrame, files: DataFrame, attacked: dt.dat
         "best.size_bytes", "best.mtime", "best.expires")
 
 
+def clean_database_snapshots(accounts: DataFrame, indicators: DataFrame, files: DataFrame,
+                             log: DataFrame) -> DataFrame:
+    """The last database export from before each compromised site's infection.
+
+    A site is infected from the earliest change of a file that marks it as
+    compromised. ``run_at`` and ``size_bytes`` are null if no export is older,
+    or if the site's database or the time of infection isn't known.
+    """
+    marks = indicators.filter(~F.col("indicator").isin(*PLUGIN_INDICATORS)).select(*SITE, "path").distinct()
+    since = (marks.join(files.select("server", "path", "mtime"), ["server", "path"])
+             .groupBy(*SITE).agg(F.min("mtime").alias("infected_at")))
+    sites = (accounts.filter("is_compromised").select(*SITE, "db_name").join(since, SITE, "left")
+             .withColumn("run_at", F.col("infected_at")))
+    good = log.filter("status = 'success'").select("server", "db_name", "run_at", "size_bytes")
+    return latest_before(sites, good, ["server", "db_name"], "run_at").select(
+        *SITE, "db_name", "infected_at", "before.run_at", "before.size_bytes")
+
+
 def _site_groups(kind: str, rows: DataFrame, *key: str) -> DataFrame:
     """Sites that share ``key``, as members of one group of this kind."""
     return rows.select(_node().alias("node"), F.to_json(F.struct(F.lit(kind).alias("kind"), *key)).alias("group"))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vhostwatch.functions import columns as C
 from vhostwatch.functions import rules as R
 from vhostwatch.sources.tables import unique_by_key
 
@@ -157,3 +158,27 @@ def stale_backups(files: DataFrame, as_of: dt.datetime, max_age_days: int = 7) -
     age = age_days(as_of, "newest")
     return per.select("server", "vhost", "backup_files", "newest", age.alias("age_days"),
                       F.coalesce(age > max_age_days, F.lit(True)).alias("stale"))
+
+
+def orphaned_folders(files: DataFrame, domains: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Web folders whose domain the control panel no longer has, with what they hold.
+
+    A folder named like a domain counts if its server has any domain at all.
+    Repeated listings count once.
+    """
+    vhost = C.site_host("path")
+    entry = files.select("server", "path", "kind", "size_bytes", "mtime", vhost.alias("folder")).filter(
+        F.col("folder").rlike(r"^[^.].*\."))
+    below = F.length("path") > F.length("folder") + len(R.VHOSTS_ROOT) + 1
+    is_file = below & (F.col("kind") == "file")
+    held = (entry.distinct().filter(below | (F.col("kind") == "dir")).groupBy("server", "folder").agg(
+        F.count_if(is_file).alias("files"), F.coalesce(F.sum(F.when(is_file, F.col("size_bytes"))), F.lit(0))
+        .alias("size_bytes"), F.max(F.when(is_file, F.col("mtime"))).alias("last_change")))
+    names = domains.select("server", F.lower("name").alias("name")).distinct()
+    infected = verdicts.filter("is_compromised").select(
+        "server", C.site_host("site_dir").alias("folder"), F.lit(True).alias("infected")).distinct()
+    return (held.withColumn("name", F.lower("folder")).join(names, ["server", "name"], "left_anti")
+            .join(names.select("server").distinct(), "server", "left_semi")
+            .join(infected, ["server", "folder"], "left")
+            .select("server", "folder", "files", "size_bytes", "last_change",
+                    F.coalesce("infected", F.lit(False)).alias("infected")))

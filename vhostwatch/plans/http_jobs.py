@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vhostwatch.functions import rules as R
 from vhostwatch.operators import http_audit as H
+from vhostwatch.operators.page_scripts import page_scripts
+from vhostwatch.operators.script_policy import script_policy_findings
 from vhostwatch.sinks import report as rep
 from vhostwatch.sinks.tables import publish, run_dir, write_table
 from vhostwatch.sources.loaders import load_http_captures
@@ -243,3 +245,20 @@ def http_capture_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(bad, f"{folder}/captures_quarantine")
     publish(spark, folder, {"tables": ["captures", "captures_quarantine"]})
     return out
+
+
+def csp_script_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's Content-Security-Policy stops inline scripts, eval and foreign hosts."""
+    return script_policy_findings(sites_from_targets(read_table(spark, data_dir, "targets")),
+                                  read_table(spark, data_dir, "http_captures"))
+
+
+def payment_page_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every script on the payment pages; sites without a captured page are written beside it."""
+    folder = run_dir(spark, "payment_page_scripts", out_dir)
+    targets, captures, scripts = _inputs(spark, data_dir)
+    found, uncaptured = page_scripts(sites_from_targets(targets), captures, scripts)
+    write_table(uncaptured, f"{folder}/not_captured")
+    found = write_table(found, f"{folder}/scripts")
+    publish(spark, folder, {"tables": ["scripts", "not_captured"]})
+    return found

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vhostwatch.operators import compromise as M
 from vhostwatch.operators import deviations, incident, plugins
+from vhostwatch.operators.retention import orphaned_folders
 from vhostwatch.plans.compromise_jobs import indicator_sql, site_verdicts_sql
 from vhostwatch.plans.retention_jobs import AS_OF, BACKUP_RETENTION_PLAN_SQL
 from vhostwatch.session import new_run_dir
@@ -67,6 +68,13 @@ def clean_restore_points(spark: SparkSession, data_dir: str, attacked: dt.dateti
     return incident.clean_restore_points(verdicts, files, attacked, as_of)
 
 
+def clean_database_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last database export from before each compromised site's infection."""
+    files, indicators, verdicts = _scan(spark, data_dir, new_run_dir(spark, "clean_database_snapshots"))
+    return incident.clean_database_snapshots(incident.site_accounts(files, verdicts), indicators, files,
+                                             read_table(spark, data_dir, "snapshot_log"))
+
+
 def payload_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """PHP files anywhere in the fleet with the text of a flagged file."""
     files, indicators, _ = _scan(spark, data_dir, new_run_dir(spark, "payload_copies"))
@@ -103,6 +111,12 @@ def rare_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                       new_run_dir(spark, "rare_site_files"))
 
 
+def orphaned_vhost_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web folders left behind by removed domains, and whether they hold an infected site."""
+    files, _, verdicts = _scan(spark, data_dir, new_run_dir(spark, "orphaned_vhost_folders"))
+    return orphaned_folders(files, read_table(spark, data_dir, "domains"), verdicts)
+
+
 # Reference SQL (DuckDB), used by the tests.
 _SITES_SQL = """SELECT DISTINCT server, left(path, length(path) - 14) AS site_dir FROM file_inventory
     WHERE starts_with(path, '/var/www/vhosts/') AND ends_with(path, '/wp-config.php')
@@ -209,3 +223,19 @@ FROM f c JOIN f p ON p.content = c.content JOIN i ON i.server = p.server AND i.p
 WHERE NOT EXISTS (SELECT 1 FROM i j WHERE j.server = c.server AND j.path = c.path)
 GROUP BY c.server, c.path
 """
+
+
+def orphaned_vhost_folders_sql() -> str:
+    return f"""
+WITH v AS ({site_verdicts_sql()}),
+f AS (SELECT DISTINCT server, path, kind, size_bytes, mtime, string_split(path, '/') AS p FROM file_inventory
+      WHERE starts_with(path, '/var/www/vhosts/')),
+g AS (SELECT server, p[5] AS folder, count(*) FILTER (kind = 'file' AND len(p) > 5) AS files,
+             coalesce(sum(size_bytes) FILTER (kind = 'file' AND len(p) > 5), 0)::BIGINT AS size_bytes,
+             max(mtime) FILTER (kind = 'file' AND len(p) > 5) AS last_change
+      FROM f WHERE p[5][1] <> '.' AND contains(p[5][2:], '.') AND (len(p) > 5 OR kind = 'dir') GROUP BY ALL)
+SELECT *, EXISTS (FROM v WHERE is_compromised AND v.server = g.server
+                  AND string_split(v.site_dir, '/')[5] = g.folder) AS infected
+FROM g WHERE server IN (SELECT server FROM domains)
+  AND NOT EXISTS (FROM domains d WHERE d.server = g.server AND lower(d.name) = lower(g.folder))
+"""

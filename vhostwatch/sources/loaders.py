@@ -18,20 +18,24 @@ FILE_KINDS = ("file", "dir", "symlink")
 HTTP_METHODS = ("HEAD", "GET", "POST")
 
 
-def _split(raw: DataFrame, reason: Column, *key: str) -> tuple[DataFrame, DataFrame]:
-    """Clean rows, each key once, and rejected rows with their reason.
+def each_key_once(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows without their copies, where rows with an equal key are copies.
 
     Only rows whose key repeats are grouped; all others pass straight through,
     so their text is not shuffled. The repeated keys, few in a sound listing,
     are written first: the planner then knows their size and broadcasts them
     only when they are small.
     """
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1").select(*key)
+    repeated = write_table(repeated, new_run_dir(rows.sparkSession, "repeated_keys"))
+    return rows.join(repeated, list(key), "left_anti").unionByName(
+        unique_by_key(rows.join(repeated, list(key), "left_semi"), *key))
+
+
+def _split(raw: DataFrame, reason: Column, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Clean rows, each key once, and rejected rows with their reason."""
     tagged = raw.withColumn("_reason", reason)
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    repeated = valid.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1").select(*key)
-    repeated = write_table(repeated, new_run_dir(raw.sparkSession, "repeated_keys"))
-    clean = valid.join(repeated, list(key), "left_anti").unionByName(
-        unique_by_key(valid.join(repeated, list(key), "left_semi"), *key))
+    clean = each_key_once(tagged.filter(F.col("_reason").isNull()).drop("_reason"), *key)
     quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return clean, quarantine
 
