@@ -1,6 +1,7 @@
 """Document operators against brute force, on small made-up tables with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -45,7 +46,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_contamination_equals_brute_force(spark, docs, texts, empty):
+@pytest.mark.parametrize("items_per_block", [2, 20_000])
+def test_contamination_equals_brute_force(spark, docs, texts, empty, items_per_block, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", items_per_block)
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     items = [(1, texts[9]), (2, texts[20]), (2, texts[20]), (10, "Été delta"), (11, "?"), (12, None), (None, texts[30])]
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -193,6 +196,56 @@ def test_groups_ask_again_until_all_that_fit_are_placed():
     assert splits({(25, 1): 2, (5, 1): 2}, [20, 20, 20]) == (0, {(25, 1): 0})
 
 
+def plain_kneser_ney(texts, asked):
+    """Bits per symbol of ``asked`` under an interpolated model of four letters."""
+    clean = lambda t: "   " + re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in t)).lstrip(" ")
+    seen = {n: Counter(c[i - n + 1:i + 1] for c in map(clean, texts) for i in range(3, len(c))) for n in (1, 2, 3, 4)}
+    count = {4: seen[4]} | {n: {g: len({h[0] for h in seen[n + 1] if h[1:] == g}) for g in seen[n]} for n in (1, 2, 3)}
+    discount, context = {}, {n: defaultdict(list) for n in count}
+    for n, grams in count.items():
+        ones, twos = (sum(c == k for c in grams.values()) for k in (1, 2))
+        discount[n] = ones / (ones + 2 * twos) if ones and twos else 0.5
+        for g, c in grams.items():
+            context[n][g[:-1]].append(c)
+
+    def chance(g):
+        if not g:
+            return 1 / 1000
+        n, before = len(g), context[len(g)].get(g[:-1])
+        if not before:
+            return chance(g[1:])
+        own = max(count[n].get(g, 0) - discount[n], 0)
+        return (own + discount[n] * len(before) * chance(g[1:])) / sum(before)
+
+    asked = clean(asked)
+    return -sum(math.log2(chance(asked[i - 3:i + 1])) for i in range(3, len(asked))) / max(len(asked) - 3, 1)
+
+
+def test_models_equal_plain_kneser_ney():
+    rng = random.Random(7)
+    text = lambda: "".join(rng.choices("aabcÄé .1", k=rng.randint(0, 60)))
+    one, two = ([text() for _ in range(20)] for _ in range(2))
+    models = language.LanguageModels(["x", "y"], [language.fit(one), language.fit(two)])
+    asked = [text() for _ in range(40)] + ["", "zzz", " a"]
+    bits, _ = models.cross_entropy(asked, language.fold_table())
+    for t, (x, y) in zip(asked, bits):
+        assert math.isclose(x, plain_kneser_ney(one, t), abs_tol=1e-4), t
+        assert math.isclose(y, plain_kneser_ney(two, t), abs_tol=1e-4), t
+
+
+def test_held_out_documents_are_recognised(spark):
+    """The report learns from two thirds of the ids only, and from languages with few letters too."""
+    rng = random.Random(3)
+    parts = {"aa": "ka lo mi tu", "bb": "sch wur ost end"}
+    rows = [(i, " ".join(rng.choices(parts[lang].split(), k=40)), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    rows += [(1000 + i, "12 34" if i % 50 else "qq xx qq", "cc") for i in range(3000)]
+    found = language.language_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    held = [r for r in found if r.held_out]
+    assert len(found) == len(rows) and all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in found)
+    lang = {i: ("und" if text == "12 34" else lang) for i, text, lang in rows}
+    assert sum(r.lang_pred == lang[r.doc_id] for r in held) >= 0.95 * len(held)
+
+
 def test_language_of_unseen_texts(spark, empty):
     """Invented languages with their own syllables; held-out texts are recognised."""
     rng = random.Random(8)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from vhostwatch.llm.text import (SpanHasher, byte_table, find_words, lower_table, mix,
                                  text_slices)
+from vhostwatch.session import new_run_dir
+from vhostwatch.sinks.tables import write_table
 
 NOT_WORD = [(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)]
 TABLE_BITS = 20
@@ -107,22 +109,20 @@ class PatternGroup:
 
 
 class Scanner:
-    """Searches the texts of Arrow batches for every block of patterns."""
+    """Searches the texts of Arrow batches for the windows of one block of items."""
 
-    def __init__(self, blocks):
+    def __init__(self, items: list[tuple], window: int):
         self.is_word, self.lower, self.hasher = byte_table(NOT_WORD), lower_table(), SpanHasher()
-        self.tables = []
-        for shared in blocks:
-            by_size = defaultdict(list)
-            for pattern in shared.value:
-                by_size[len(pattern)].append(pattern)
-            self.tables.append((shared.value, [PatternGroup(p, self.hasher)
-                                               for p in by_size.values()]))
+        self.patterns = windows_of(items, window)
+        by_size = defaultdict(list)
+        for pattern in self.patterns:
+            by_size[len(pattern)].append(pattern)
+        self.groups = [PatternGroup(p, self.hasher) for p in by_size.values()]
 
     def scan(self, batch: pa.RecordBatch):
-        """Per row: number of words, number of hit words, matching item ids."""
+        """Per row: number of words, runs ``(begin, end)`` of hit words, matching item ids."""
         n_words = np.zeros(batch.num_rows, np.int64)
-        n_hit = np.zeros(batch.num_rows, np.int64)
+        runs: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
         items: list[list[str]] = [[] for _ in range(batch.num_rows)]
         for first, last, data, offsets in text_slices(batch):
             data = self.lower[data]
@@ -132,39 +132,51 @@ class Scanner:
             hashes = self.hasher.words(data, starts, ends)
             edges = np.zeros(len(starts) + 1, np.int64)
             matched = defaultdict(set)
-            for patterns, groups in self.tables:
-                for group in groups:
-                    for end, k in zip(*group.search(hashes, word_at[row])):
-                        begin, pattern = end - group.size + 1, group.patterns[k]
-                        if all(data[starts[begin + i]:ends[begin + i]].tobytes() == word
-                               for i, word in enumerate(pattern)):
-                            edges[begin] += 1
-                            edges[end + 1] -= 1
-                            matched[row[end]] |= patterns[pattern]
-            if matched:
-                hit = np.cumsum(edges[:-1]) > 0
-                n_hit[first:last] = np.bincount(row[hit], minlength=last - first)
-                for r, ids in matched.items():
-                    items[first + r] = sorted(i for i in ids if i is not None)
-        return n_words, n_hit, items
-
-
-def pattern_blocks(benchmark: DataFrame, window: int) -> list:
-    """Broadcasts of at most ``ITEMS_PER_BLOCK`` items each.
-
-    The benchmark is read in blocks and each is broadcast by itself, so no
-    single broadcast and no driver memory grows with the benchmark.
-    """
-    context = benchmark.sparkSession.sparkContext
-    blocks, held = [], []
+            for group in self.groups:
+                for end, k in zip(*group.search(hashes, word_at[row])):
+                    begin, pattern = end - group.size + 1, group.patterns[k]
+                    if all(data[starts[begin + i]:ends[begin + i]].tobytes() == word
+                           for i, word in enumerate(pattern)):
+                        edges[begin] += 1
+                        edges[end + 1] -= 1
+                        matched[row[end]] |= self.patterns[pattern]
+            hit = np.cumsum(edges) > 0
+            for r, ids in matched.items():
+                mine = hit[word_at[r]:word_at[r + 1]]
+                turns = np.flatnonzero(np.diff(np.concatenate([[False], mine, [False]])))
+                runs[first + r] = list(zip(turns[::2].tolist(), turns[1::2].tolist()))
+                items[first + r] = sorted(i for i in ids if i is not None)
+        return n_words, runs, items
+
+
+def item_blocks(benchmark: DataFrame):
+    """The benchmark's items in blocks of at most ``ITEMS_PER_BLOCK``, read one at a time."""
+    held = []
     for item in benchmark.select("item_id", "text").toLocalIterator():
         held.append((item["item_id"], item["text"]))
         if len(held) == ITEMS_PER_BLOCK:
-            blocks.append(context.broadcast(windows_of(held, window)))
+            yield held
             held = []
     if held:
-        blocks.append(context.broadcast(windows_of(held, window)))
-    return blocks
+        yield held
+
+
+def scan_block(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
+    """``doc_id, n_words, runs, items``: what one block of items finds in every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def run(batches):
+        scanner = Scanner(shared.value, window)
+        for batch in batches:
+            n_words, runs, found = scanner.scan(batch)
+            runs = [[{"begin": b, "end": e} for b, e in r] for r in runs]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(n_words),
+                 pa.array(runs, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "runs", "items"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id bigint, n_words bigint, runs array<struct<begin: bigint, end: bigint>>, items array<string>")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -176,19 +188,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     item without words matches nothing, an item without an id hits words but
     is not listed, and repeated rows of an item count once. Other columns of
     either table are ignored. An empty benchmark leaves every document clean.
-    """
-    blocks = pattern_blocks(benchmark, window)
 
-    def run(batches):
-        scanner = Scanner(blocks)
-        for batch in batches:
-            n_words, n_hit, items = scanner.scan(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words), pa.array(n_hit),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>")
+    The documents are searched for one block of items at a time, so neither
+    the driver nor a worker ever holds more than one block.
+    """
+    blocks = item_blocks(benchmark)
+    found, more = scan_block(docs, next(blocks, []), window), next(blocks, None)
+    if more:
+        folder, paths = new_run_dir(docs.sparkSession, "contamination"), []
+        found = write_table(found, f"{folder}/block-0")
+        while more:
+            paths.append(f"{folder}/block-{len(paths) + 1}")
+            write_table(scan_block(docs, more, window).where("size(runs) > 0"), paths[-1])
+            more = next(blocks, None)
+        others = docs.sparkSession.read.schema(found.schema).parquet(*paths).groupBy("doc_id").agg(
+            F.flatten(F.collect_set("runs")).alias("more_runs"), F.flatten(F.collect_set("items")).alias("more_items"))
+        found = found.join(others, "doc_id", "left").select(
+            "doc_id", "n_words", F.concat("runs", F.coalesce("more_runs", F.array())).alias("runs"),
+            F.array_sort(F.array_union("items", F.coalesce("more_items", F.array()))).alias("items"))
+    hit = F.expr("aggregate(array_sort(runs), struct(0L AS n, 0L AS upto), (a, r) -> struct("
+                 "a.n + greatest(r.end - greatest(r.begin, a.upto), 0L) AS n, greatest(a.upto, r.end) AS upto), a -> a.n)")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), "items")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -200,12 +220,21 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that share no window with the benchmark, all columns kept."""
-    blocks = pattern_blocks(benchmark, window)
+    """The documents that share no window with the benchmark, all columns kept.
 
-    def run(batches):
-        scanner = Scanner(blocks)
-        for batch in batches:
-            yield batch.filter(pa.array(scanner.scan(batch)[1] == 0))
-
-    return docs.mapInArrow(run, docs.schema)
+    Each block of items takes out its own matches before the next one is read.
+    """
+    folder, blocks = new_run_dir(docs.sparkSession, "decontaminated"), item_blocks(benchmark)
+    items, step = next(blocks, []), 0
+    while True:
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches, shared=shared):
+            scanner = Scanner(shared.value, window)
+            for batch in batches:
+                yield batch.filter(pa.array([not r for r in scanner.scan(batch)[1]], pa.bool_()))
+
+        docs, items = docs.mapInArrow(run, docs.schema), next(blocks, None)
+        if not items:
+            return docs
+        docs, step = write_table(docs, f"{folder}/block-{step}"), step + 1

@@ -23,7 +23,7 @@ from vhostwatch.llm.text import text_slices
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 600
-SPARE = 8  # labelled texts looked at for each one wanted, as some hold no letter
+SPARE = 8  # texts looked at for each one wanted, as hashes don't fall evenly
 UNSEEN = 1 / 1000
 SPACE = 32
 STEP = 0x9E3779B97F4A7C15
@@ -157,10 +157,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE):
     """Fit all languages of ``labelled(doc_id, text, lang)``; None without usable rows.
 
     At most ``per_language`` texts of each language are read, chosen by a hash
-    of their id; every fifth of them only calibrates the rejection limit.
+    of their id; every fifth of them only calibrates the language's own limit
+    of rejection.
     """
     usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-    counts = labelled.where("lang is not null").groupBy("lang").count().collect()
+    counts = usable.groupBy("lang").count().collect()
     if not counts:
         return None
     # Low hashes alone can be among the first; the rest never leaves its task.
@@ -182,12 +183,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE):
     if not fitted:
         return None
     models = LanguageModels([r["lang"] for r in fitted], [pickle.loads(r["model"]) for r in fitted])
-    fold, excess = fold_table(), [0.0]
+    fold, models.limit = fold_table(), np.ones(len(fitted))
     for k, r in enumerate(fitted):
         if r["held"]:
             bits, size = models.cross_entropy(r["held"], fold)
-            excess.append(float((bits[:, k] - slack(size)).max()))
-    models.limit = max(excess) + 1.0
+            models.limit[k] += max(0.0, float((bits[:, k] - slack(size)).max()))
     return models
 
 
@@ -233,7 +233,7 @@ def predict(batch: pa.RecordBatch, known, fold: np.ndarray) -> list[pa.Array]:
         letters = np.array([known is not None and any(map(str.isalpha, t)) for t in texts], bool)
         names += [known.languages[b] if ok else "und" for b, ok in zip(best, letters)]
         scores.append(np.where(letters, share, 0.0))
-        rejected.append(~letters | (least - slack(size) > (known.limit if known else 0)))
+        rejected.append(~letters | (least - slack(size) > (known.limit[best] if known else 0)))
     return [pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)])),
             pa.array(np.concatenate(rejected or [np.zeros(0, bool)]))]
 

@@ -275,20 +275,21 @@ def split_buckets(probes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, parts: int = PARTS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
     Documents are linked when their fingerprints differ in at most
     ``distance`` bits; ``component_id`` is the smallest ``doc_id`` reachable
     over links, the document's own included. Documents without words share
     fingerprint zero and are linked like any others. Other columns are
-    ignored; an empty table gives an empty result.
+    ignored; an empty table gives an empty result. ``parts`` changes only the
+    cost: with fewer parts, buckets stay small for billions of documents.
     """
     folder = new_run_dir(docs.sparkSession, "simhash")
     prints = write_table(fingerprints(docs, shingle, seed), f"{folder}/fingerprints")
     classes = write_table(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")),
                           f"{folder}/classes")
-    roots = connected_components(links(classes, distance))
+    roots = connected_components(links(classes, distance, parts))
     labelled = classes.join(roots, classes.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
