@@ -196,6 +196,34 @@ def test_groups_ask_again_until_all_that_fit_are_placed():
     assert splits({(25, 1): 2, (5, 1): 2}, [20, 20, 20]) == (0, {(25, 1): 0})
 
 
+def test_labels_spread_until_no_group_finds_room(spark, scratch):
+    """Groups keep the label of most members, within the quotas; larger ones go first."""
+    votes = lambda *shards: [(len(shards) - i, 0, s) for i, s in enumerate(shards)]
+    rows = [(1, 1, 6, votes(0, 1)), (2, 1, 5, votes(0, 1)), (3, 1, 4, votes(0)), (4, 1, 3, votes(1)), (5, 1, 9, votes(2))]
+    groups = spark.createDataFrame(rows, "g1 long, g2 long, n long, votes array<struct<votes: long, tie: long, shard: int>>")
+    placed, room = shards.propagate(groups, [10, 9, 8], 27, f"{scratch}/rounds")
+    where = {r.g1: r.shard for r in placed.collect()}
+    used = Counter()
+    for g1, _, n, _ in rows:
+        if g1 in where:
+            used[where[g1]] += n
+    assert [c - used[s] for s, c in enumerate([10, 9, 8])] == room and min(room) >= 0
+    left = [n for g1, _, n, _ in rows if g1 not in where]
+    assert all(n > max(room) for n in left)
+    assert shards.propagate(groups.limit(0), [3, 3], 6, f"{scratch}/none") == (None, [3, 3])
+
+
+def test_many_small_groups_stay_whole(spark):
+    texts = [f"group {i // 3}" for i in range(3000)] + [f"single {i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where = defaultdict(set)
+    rows = shards.balanced_shards(docs, 5).collect()
+    for r in rows:
+        where[texts[r.doc_id]].add(r.shard)
+    assert len(rows) == 3300 and set(Counter(r.shard for r in rows).values()) == {660}
+    assert all(len(s) == 1 for s in where.values())
+
+
 def plain_kneser_ney(texts, asked):
     """Bits per symbol of ``asked`` under an interpolated model of four letters."""
     clean = lambda t: "   " + re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in t)).lstrip(" ")

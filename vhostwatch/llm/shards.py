@@ -1,10 +1,11 @@
 """Deal documents into shards of equal count that keep linked documents together.
 
-Balanced label propagation with built-in functions only: every linked group
-asks for the shard where most of it lies. Large groups are served first, and a
-group whose shard is full asks again among the shards that still have room for
-all of it. Groups enter as counts per size and shard, never as pairs, so a
-group of any size is cheap.
+Balanced label propagation with built-in functions only. Every document starts
+with a shard as its label, and in each round linked documents take the label
+that most of them have. A shard's free places are its quota: it takes what asks
+for it until they are used up, and the others ask again where room is left.
+The few groups that fill a good part of a shard are placed first. Groups enter
+as counts, never as pairs, so a group of any size is cheap.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from vhostwatch.session import new_run_dir
 from vhostwatch.sinks.tables import write_table
 
 ROWS_PER_BUCKET = 50_000
+LARGE_SHARE = 64  # a group is large from this fraction of a shard; there are few such groups
 
 
 def numbered(df: DataFrame, group: list[str], order: Column, total: int, name: str,
@@ -41,8 +43,45 @@ def numbered(df: DataFrame, group: list[str], order: Column, total: int, name: s
             .drop("_order", "_bucket", "_nth", "_shift"))
 
 
+def propagate(groups: DataFrame, room: list[int], total: int, folder: str) -> tuple[DataFrame | None, list[int]]:
+    """Let groups take the label of most of their members while the shards have room.
+
+    ``groups`` has ``g1, g2, n`` and ``votes``, the members per shard, most
+    first. A group asks for the first of these with room for all of it, else
+    for any shard with room. Each round grants every shard's wishes up to its
+    free places, larger groups first. Returned are the placed groups with their
+    ``shard``, and the room left; a group is missing if no shard could hold it.
+    """
+    waiting, paths, buckets = groups, [], total // ROWS_PER_BUCKET + 1
+    while True:
+        places = F.array(*[F.lit(r).cast("long") for r in room])
+        fits = F.filter("votes", lambda v: F.get(places, v["shard"]) >= F.col("n"))
+        roomy = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), lambda s: F.get(places, s) >= F.col("n"))
+        other = F.get(roomy, F.pmod(F.xxhash64("g1", "g2", F.lit(len(paths))), F.greatest(F.size(roomy), F.lit(1))).cast("int"))
+        asked = (waiting.withColumn("shard", F.coalesce(F.get(fits, F.lit(0))["shard"], other))
+                 .where("shard is not null").withColumn("_bucket", (64 - F.floor(F.log2("n"))) * buckets
+                                                        + F.pmod(F.xxhash64("g1", "g2"), F.lit(buckets))))
+        before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = asked.groupBy("shard", "_bucket").agg(F.sum("n").alias("_sum")).select(
+            "shard", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+        inside = Window.partitionBy("shard", "_bucket").orderBy(F.desc("n"), "g1", "g2")
+        reached = asked.withColumn("_sum", F.sum("n").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        granted = F.col("_before") + F.col("_sum") <= F.get(places, F.col("shard"))
+        answers = write_table(reached.join(earlier, ["shard", "_bucket"]).select(
+            "g1", "g2", "n", "votes", "shard", granted.alias("granted")), f"{folder}/round-{len(paths)}")
+        taken = answers.where("granted").groupBy("shard").agg(F.sum("n").alias("n")).collect()
+        if not taken:
+            placed = groups.sparkSession.read.schema(answers.schema).parquet(*paths) if paths else None
+            return placed and placed.where("granted").select("g1", "g2", "shard"), room
+        room = list(room)
+        for r in taken:
+            room[r["shard"]] -= r["n"]
+        paths.append(f"{folder}/round-{len(paths)}")
+        waiting = answers.where("not granted").drop("shard", "granted")
+
+
 def grant(wishes: dict[tuple[int, int], int], capacity: list[int], follow: bool = True):
-    """Give every linked group its places.
+    """Give every large group its places.
 
     ``wishes`` counts the groups by size and wished shard. The members of such
     a class stand in one row, group after group. Returned are each class's
@@ -108,11 +147,12 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     start = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")
     votes = facts.groupBy("g1", "g2", start.alias("shard")).agg(F.count("*").alias("votes"))
     groups = write_table(votes.groupBy("g1", "g2").agg(
-        F.sum("votes").alias("n"),
-        F.max(F.struct("votes", F.xxhash64("g1", "shard").alias("tie"), "shard")).alias("best"))
-        .where("n > 1").select("g1", "g2", "n", F.col("best.shard").alias("wish")), f"{folder}/groups")
+        F.sum("votes").alias("n"), F.sort_array(F.collect_list(F.struct(
+            "votes", F.xxhash64("g1", "shard").alias("tie"), "shard")), asc=False).alias("votes"))
+        .where("n > 1").withColumn("wish", F.col("votes")[0]["shard"]), f"{folder}/groups")
+    large = groups.where(F.col("n") > max(capacity) // LARGE_SHARE)
 
-    wishes = {(r["n"], r["wish"]): r["count"] for r in groups.groupBy("n", "wish").count().collect()}
+    wishes = {(r["n"], r["wish"]): r["count"] for r in large.groupBy("n", "wish").count().collect()}
     granted = grant(wishes, capacity)
     if granted[-1]:
         granted = min(granted, grant(wishes, capacity, follow=False), key=lambda x: x[-1])
@@ -122,9 +162,14 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
             for (n, wish), count in wishes.items()]
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), (
         "array<struct<n: long, wish: int, first_split: long, pieces: array<struct<end: long, shard: int>>>>"))))
-    groups = numbered(groups, ["n", "wish"], F.xxhash64("g1", "g2"), total, "nr", "g1").join(
+    large = numbered(large.drop("votes"), ["n", "wish"], F.xxhash64("g1", "g2"), total, "nr", "g1").join(
         F.broadcast(plan), ["n", "wish"])
-    placed = write_table(facts.join(groups, ["g1", "g2"], "left"), f"{folder}/placed")
+    small, room = propagate(groups.where(F.col("n") <= max(capacity) // LARGE_SHARE).drop("wish"), room, total,
+                            f"{folder}/rounds")
+    labels = large.withColumn("label", F.lit(None).cast("int"))
+    if small:
+        labels = labels.unionByName(small.withColumnRenamed("shard", "label"), allowMissingColumns=True)
+    placed = write_table(facts.join(labels, ["g1", "g2"], "left"), f"{folder}/placed")
     whole = placed.where("nr < first_split").withColumn("member", F.lit(0))
     split = numbered(placed.where("nr >= first_split"), ["g1", "g2"], F.xxhash64("doc_id"), total, "member")
     linked = whole.unionByName(split).withColumn("shard", F.filter(
@@ -132,10 +177,11 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
 
     limits = [sum(room[:s + 1]) for s in range(n_shards)]
     reached = F.filter(F.array(*[F.lit(x).cast("long") for x in limits]), lambda x: x <= F.col("nth"))
-    single = numbered(placed.where("nr is null"), [], F.xxhash64("doc_id"), total, "nth").withColumn(
+    moved = placed.where("label is not null").withColumn("shard", F.col("label"))
+    single = numbered(placed.where("nr is null and label is null"), [], F.xxhash64("doc_id"), total, "nth").withColumn(
         "shard", F.size(reached))
     columns = ["doc_id", "size", "text_crc32", "shard"]
-    final = write_table(linked.select(columns).unionByName(single.select(columns)), f"{folder}/final")
+    final = write_table(linked.select(columns).unionByName(moved.select(columns)).unionByName(single.select(columns)), f"{folder}/final")
     return numbered(final, ["shard"], F.xxhash64("doc_id"), total, "slot").select(
         "doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"), "slot")
 
