@@ -4,7 +4,6 @@ and snapshot sinks. File names and contents are made up for the tests."""
 import os
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from vhostwatch import schemas
 from vhostwatch.operators import compromise as M
