@@ -59,6 +59,17 @@ def test_a_walk_goes_on_past_odd_names_and_lost_files(spark, scratch):
     assert [(r["content"], r["error"]) for r in read] == [(None, "No such file or directory"), ("fine", None)]
 
 
+def test_small_folders_are_passed_on_together(scratch):
+    """A tree has about as many folders as files, so a batch for each would take most of the time."""
+    for i in range(300):
+        write(f"{scratch}/{i}/a.php", "")
+    folders = pa.RecordBatch.from_pydict({"server": ["s"] * 300, "root": [scratch] * 300,
+                                          "at": [f"/{i}".encode() for i in range(300)]})
+    found = list(files._list_folders(iter([folders, folders.slice(0, 0)])))
+    assert len(found) == 1
+    assert found[0]["path"].to_pylist() == [f"/{i}/a.php" for i in range(300)]
+
+
 def test_loaders_quarantine_with_reason(spark):
     raw = spark.createDataFrame(
         [("s", "/a", "file", 1, None, None), ("s", "/a", "file", 1, None, None),
